@@ -9,6 +9,7 @@ from ledgerline.functions.sizing import broadcast_if_small
 from ledgerline.jobs import sql as _sql
 from ledgerline.jobs.transactions import latest_snapshot
 from ledgerline.operators import cleaning
+from ledgerline.plans.ingest import write_quarantine
 from ledgerline.schemas import TXN_FIELDS
 from ledgerline.session import new_run_dir
 from ledgerline.sources import landing
@@ -20,12 +21,6 @@ def judged(spark: SparkSession, folder: str) -> DataFrame:
     return landing.judged_lines(t.landing_lines(spark))
 
 
-def write_quarantine(rows: DataFrame, path: str) -> None:
-    """Write bad lines (batch_id, line_no, verdict, line), replacing each batch's earlier rows."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
-
-
 def validate_landing_rows(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
     """A verdict for every non-blank landing data line; bad lines go to quarantine."""
     j = judged(spark, folder)

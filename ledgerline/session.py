@@ -33,6 +33,7 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerline",
     """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**RUNTIME_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
