@@ -81,14 +81,21 @@ class ServingTable:
         clustered(shape(rows)).write.mode("overwrite").partitionBy("transaction_date").parquet(self.path)
         return self
 
-    def upsert(self, rows: DataFrame) -> "ServingTable":
-        """Upsert ``rows`` by key, rewriting only the dates they touch."""
+    def upsert(self, rows: DataFrame, delete_keys: DataFrame | None = None) -> "ServingTable":
+        """Upsert ``rows`` by key, rewriting only the dates they touch.
+
+        ``delete_keys`` (optional) are keys to remove in the same write; a date
+        left without rows keeps its folder as it was.
+        """
         new = shape(rows)
         check_keys(new)
         self.create()
-        touched = broadcast_if_small(new.select("transaction_date").distinct())
+        keys = new.select(*KEY)
+        if delete_keys is not None:
+            keys = keys.unionByName(delete_keys.select(*KEY))
+        touched = broadcast_if_small(keys.select("transaction_date").distinct())
         old = self.read().join(touched, "transaction_date", "left_semi")
-        merged = old.join(new.select(*KEY), KEY, "left_anti").unionByName(new)
+        merged = old.join(keys, KEY, "left_anti").unionByName(new)
         (clustered(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("transaction_date").parquet(self.path))
         return self

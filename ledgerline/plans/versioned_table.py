@@ -80,6 +80,10 @@ class VersionedTable:
 
     # --- reads -------------------------------------------------------------
 
+    def log_paths(self) -> list[str]:
+        """Every dataset holding audit rows: the base logs, then the table's own."""
+        return self.base_logs + [self.log_dir]
+
     def stored_rows(self) -> DataFrame:
         """Every stored row, committed or not, with its ``load_version``."""
         parts = [self.spark.read.parquet(p).select(

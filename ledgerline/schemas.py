@@ -51,3 +51,14 @@ DAILY_TOTAL = T.StructType([
     T.StructField("transaction_date", T.DateType()),
     T.StructField("daily_total", T.DoubleType()),
 ])
+
+# A typed landing row, keyed by its file (batch) and line number.
+ACCEPTED_ROW = T.StructType([T.StructField("batch_id", T.LongType()),
+                             T.StructField("line_no", T.IntegerType())] + TRANSACTION.fields)
+
+QUARANTINE_ROW = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("verdict", T.StringType()),
+    T.StructField("line", T.StringType()),
+])

@@ -1,0 +1,36 @@
+"""Epoch-versioned state tables for ``foreachBatch`` sinks.
+
+Each micro-batch writes its state to ``<root>/epoch=<id>/``, computed from the
+latest complete epoch before it. A micro-batch replayed after a failure
+recomputes the same epoch from the same input and replaces its folder, so
+the state never counts a micro-batch twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerline.plans import fsutil
+
+
+def complete_epochs(spark: SparkSession, root: str) -> list[int]:
+    out = []
+    for v in fsutil.partition_values(spark, root, "epoch"):
+        if fsutil.exists(spark, f"{root}/epoch={v}/_SUCCESS"):
+            out.append(int(v))
+    return sorted(out)
+
+
+def latest_before(spark: SparkSession, root: str, epoch: int | None = None) -> int | None:
+    done = [e for e in complete_epochs(spark, root) if epoch is None or e < epoch]
+    return done[-1] if done else None
+
+
+def read_epoch(spark: SparkSession, root: str, epoch: int | None, schema) -> DataFrame:
+    if epoch is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/epoch={epoch}")
+
+
+def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
+    df.write.mode("overwrite").parquet(f"{root}/epoch={epoch}")
