@@ -7,7 +7,7 @@ another copy would pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import is_positive
@@ -29,24 +29,15 @@ def dedup(df: DataFrame, key: str = "transaction_id", order: list[str] | None =
     """Keep one row per ``key`` (NULL keys form one group).
 
     The survivor is the least row by ``order`` (default: :data:`SURVIVOR_ORDER`
-    restricted to the columns present); rows equal in every column are
-    interchangeable. Planned as a partial + final aggregate of ``min(struct)``,
-    so a hot key (or the NULL key) is reduced map-side before the shuffle.
+    restricted to the columns present), ascending with NULLs last in each;
+    rows equal in every column are interchangeable. Planned as ``row_number()
+    = 1`` over the key, which Spark runs with a partial group limit before the
+    shuffle, so a hot key (or the NULL key) is cut to one row per map task.
     """
     cols = df.columns
     order = [c for c in (order or SURVIVOR_ORDER) if c in cols and c != key]
-    rest = [c for c in cols if c != key and c not in order]
-    packed = F.struct(*survivor_key(order), *[F.col(c).alias(f"r_{c}") for c in rest])
-    best = df.groupBy(key).agg(F.min(packed).alias("_s"))
-    out = []
-    for c in cols:
-        if c == key:
-            out.append(F.col(key))
-        elif c in order:
-            out.append(F.col(f"_s.v_{c}").alias(c))
-        else:
-            out.append(F.col(f"_s.r_{c}").alias(c))
-    return best.select(*out)
+    w = Window.partitionBy(key).orderBy(*[F.asc_nulls_last(c) for c in order])
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)
 
 
 def keep_positive(df: DataFrame, amount: str = "amount") -> DataFrame:

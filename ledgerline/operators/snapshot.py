@@ -37,18 +37,50 @@ class UnknownVersionError(ValueError):
 
 @dataclass(frozen=True)
 class SnapshotBounds:
-    """Version ``version`` shows committed loads in ``[base, version]``."""
+    """Version ``version`` shows committed loads in ``[base, version]``.
+
+    ``versions`` lists those committed versions when the log is small enough
+    to have been read whole (at most :data:`SMALL_LOG_ROWS` rows), else None.
+    ``log_rows`` is the number of audit rows.
+    """
 
     version: int
     base: int
+    versions: tuple[int, ...] | None = None
+    log_rows: int | None = None
+
+
+# A log with at most this many audit rows is read whole on the driver.
+SMALL_LOG_ROWS = 1000
+
+
+def _bounds_from_rows(rows, version: int | None) -> SnapshotBounds:
+    if not rows:
+        raise UnknownVersionError("the load log is empty: the table has no committed version")
+    all_versions = sorted(int(r["version"]) for r in rows)
+    target = all_versions[-1] if version is None else int(version)
+    if target not in set(all_versions):
+        raise UnknownVersionError(f"version {version} is not a committed version")
+    overwrites = [int(r["version"]) for r in rows if r["mode"] == OVERWRITE and int(r["version"]) <= target]
+    base = max(overwrites) if overwrites else all_versions[0]
+    inside = tuple(v for v in all_versions if base <= v <= target)
+    return SnapshotBounds(version=target, base=base, versions=inside, log_rows=len(rows))
 
 
 def resolve(load_log: DataFrame, version: int | None = None) -> SnapshotBounds:
-    """Find the bounds of the snapshot at ``version`` (the latest if None)."""
+    """Find the bounds of the snapshot at ``version`` (the latest if None).
+
+    One action: a small log is fetched whole (bounded by SMALL_LOG_ROWS);
+    a larger one is summarised by a single aggregate.
+    """
+    rows = load_log.select("version", "mode").limit(SMALL_LOG_ROWS + 1).collect()
+    if len(rows) <= SMALL_LOG_ROWS:
+        return _bounds_from_rows(rows, version)
     is_over = F.col("mode") == OVERWRITE
     if version is None:
         row = load_log.agg(F.max("version").alias("v"), F.min("version").alias("lo"),
-                           F.max(F.when(is_over, F.col("version"))).alias("ow")).first()
+                           F.max(F.when(is_over, F.col("version"))).alias("ow"),
+                           F.count(F.lit(1)).alias("n")).first()
         if row is None or row["v"] is None:
             raise UnknownVersionError("the load log is empty: the table has no committed version")
         target = row["v"]
@@ -56,13 +88,13 @@ def resolve(load_log: DataFrame, version: int | None = None) -> SnapshotBounds:
         v = int(version)
         row = load_log.agg(F.max(F.when(F.col("version") == v, F.lit(1))).alias("found"),
                            F.min("version").alias("lo"),
-                           F.max(F.when(is_over & (F.col("version") <= v), F.col("version"))).alias("ow")
-                           ).first()
+                           F.max(F.when(is_over & (F.col("version") <= v), F.col("version"))).alias("ow"),
+                           F.count(F.lit(1)).alias("n")).first()
         if row is None or row["found"] is None:
             raise UnknownVersionError(f"version {version} is not a committed version")
         target = v
     base = row["ow"] if row["ow"] is not None else row["lo"]
-    return SnapshotBounds(version=int(target), base=int(base))
+    return SnapshotBounds(version=int(target), base=int(base), log_rows=int(row["n"]))
 
 
 def least_version(load_log: DataFrame) -> int:
@@ -73,15 +105,24 @@ def least_version(load_log: DataFrame) -> int:
 
 
 def restrict_to_committed(rows: DataFrame, load_log: DataFrame, lo: int, hi: int,
-                          version_col: str = "load_version") -> DataFrame:
-    """Keep rows whose version is a committed version in ``[lo, hi]``."""
+                          version_col: str = "load_version",
+                          known: tuple[int, ...] | None = None, log_rows: int | None = None) -> DataFrame:
+    """Keep rows whose version is a committed version in ``[lo, hi]``.
+
+    With the committed versions ``known`` (few), they become a literal IN
+    list that Parquet uses to skip row groups; otherwise the rows are
+    semi-joined with the log, broadcasting it only when its size is bounded.
+    """
     in_range = rows.where(F.col(version_col).between(lo, hi))
-    committed = load_log.where(F.col("version").between(lo, hi)).select("version")
-    few = [r[0] for r in committed.limit(MAX_LITERAL_VERSIONS + 1).collect()]
-    if len(few) <= MAX_LITERAL_VERSIONS:
-        return in_range.where(F.col(version_col).isin(few))
-    keys = committed.withColumnRenamed("version", version_col)
-    if committed.count() <= MAX_BROADCAST_VERSIONS:
+    if known is None and log_rows is None:
+        committed = load_log.where(F.col("version").between(lo, hi)).select("version")
+        few = [r[0] for r in committed.limit(MAX_LITERAL_VERSIONS + 1).collect()]
+        if len(few) <= MAX_LITERAL_VERSIONS:
+            known = tuple(few)
+    if known is not None and len(known) <= MAX_LITERAL_VERSIONS:
+        return in_range.where(F.col(version_col).isin(list(known)))
+    keys = load_log.where(F.col("version").between(lo, hi)).select(F.col("version").alias(version_col))
+    if log_rows is not None and log_rows <= MAX_BROADCAST_VERSIONS:
         keys = F.broadcast(keys)
     return in_range.join(keys, version_col, "left_semi")
 
@@ -89,7 +130,8 @@ def restrict_to_committed(rows: DataFrame, load_log: DataFrame, lo: int, hi: int
 def read_snapshot(txn: DataFrame, load_log: DataFrame, version: int | None = None) -> DataFrame:
     """Stored rows visible at ``version`` (latest if None), all six columns."""
     b = resolve(load_log, version)
-    return restrict_to_committed(txn, load_log, b.base, b.version).select(*STORED_FIELDS)
+    return restrict_to_committed(txn, load_log, b.base, b.version, known=b.versions,
+                                 log_rows=b.log_rows).select(*STORED_FIELDS)
 
 
 def rows_per_version(txn: DataFrame) -> DataFrame:
