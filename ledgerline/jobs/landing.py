@@ -11,7 +11,7 @@ from ledgerline.jobs.transactions import latest_snapshot
 from ledgerline.operators import cleaning
 from ledgerline.plans.ingest import write_quarantine
 from ledgerline.schemas import TXN_FIELDS
-from ledgerline.session import new_run_dir
+from ledgerline.session import new_run_dir, shared_root
 from ledgerline.sources import landing
 from ledgerline.sources.tables import open_folder
 
@@ -55,11 +55,13 @@ def landing_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def landing_vs_table_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Landing rows whose id is already stored, and whether they agree with it.
 
-    The snapshot is first cut down to the ids that occur in landing (a semi
-    join), so the dedup only shuffles those ids; the dedup's partitioning by
-    id is then reused by the final join.
+    The landing rows are parsed once (checkpointed); the snapshot is cut down
+    to the ids that occur in landing (a semi join) before the dedup, so only
+    those ids are shuffled.
     """
-    rows = read_landing_csv(spark, folder).where(F.col("transaction_id").isNotNull())
+    shared_root(spark)
+    rows = read_landing_csv(spark, folder).where(F.col("transaction_id").isNotNull()) \
+        .checkpoint(eager=True)
     ids = broadcast_if_small(rows.select("transaction_id").distinct())
     stored = cleaning.dedup(latest_snapshot(spark, folder).join(ids, "transaction_id", "left_semi"))
     s = stored.select("transaction_id", *[F.col(c).alias(f"s_{c}") for c in TXN_FIELDS[1:]])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.functions.sizing import broadcast_if_small
 from ledgerline.plans import fsutil
+from ledgerline.session import shared_root
 
 KEY = schemas.SERVED_KEY
 COLUMNS = [f.name for f in schemas.SERVED_TOTAL.fields]
@@ -87,7 +88,9 @@ class ServingTable:
         ``delete_keys`` (optional) are keys to remove in the same write; a date
         left without rows keeps its folder as it was.
         """
-        new = shape(rows)
+        # The new rows feed three checks and the write: compute them once.
+        shared_root(self.spark)  # a reliable checkpoint folder must be set
+        new = shape(rows).checkpoint(eager=True)
         check_keys(new)
         self.create()
         keys = new.select(*KEY)

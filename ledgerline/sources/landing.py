@@ -65,7 +65,7 @@ def unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     value = F.when(quoted, F.regexp_replace(F.regexp_replace(field, '^"|"$', ""), '""', '"')
                    ).otherwise(field)
-    return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
+    return F.nullif(value, F.lit(""))
 
 
 def field_values(text: Column) -> Column:
@@ -116,34 +116,40 @@ def judged_lines(lines: DataFrame) -> DataFrame:
 
     Columns: batch_id, file_name, arrived_at, line_no, line (as stored),
     verdict, and the five typed transaction columns (NULL unless ``ok``).
+    The line is split once into a column and every later step reads that
+    column, so the splitting expression runs once per line.
     """
     head = headers(lines)
-    data = data_lines(lines)
-    joined = data.join(head, "batch_id", "left")
-    values = field_values(F.col("text"))
-    amount_txt = _field(values, F.col("pos_amount"))
-    ts_txt = _field(values, F.col("pos_timestamp"))
-    ts_value = parse_timestamp(ts_txt)
-    amount_ok = amount_txt.isNull() | F.trim(amount_txt).rlike(DECIMAL_PATTERN)
-    ts_ok = ts_txt.isNull() | (F.trim(ts_txt).rlike(TIMESTAMP_PATTERN) & ts_value.isNotNull())
+    split = (data_lines(lines)
+             .select("batch_id", "file_name", "arrived_at", "line_no", "line",
+                     raw_fields(F.col("text")).alias("_raw"))
+             .select("*", F.transform("_raw", unquote).alias("_vals"), F.size("_raw").alias("_n")))
+    joined = split.join(head, "batch_id", "left")
+    vals = F.col("_vals")
+    picked = joined.select(
+        "batch_id", "file_name", "arrived_at", "line_no", "line", "_n", "status", "n_fields",
+        *[_field(vals, F.col(f"pos_{c}")).alias(f"_{c}") for c in TXN_FIELDS])
+    parsed = picked.select("*", parse_timestamp(F.col("_timestamp")).alias("_ts"),
+                           F.trim(F.col("_amount")).alias("_amount_trim"))
+    amount_ok = F.col("_amount").isNull() | F.col("_amount_trim").rlike(DECIMAL_PATTERN)
+    ts_ok = F.col("_timestamp").isNull() | (F.trim("_timestamp").rlike(TIMESTAMP_PATTERN)
+                                            & F.col("_ts").isNotNull())
     verdict = (F.when(F.col("status").isNull() | (F.col("status") == REFUSED), F.lit(BATCH_REFUSED))
-               .when(F.size(raw_fields(F.col("text"))) != F.col("n_fields"), F.lit(FIELD_COUNT))
+               .when(F.col("_n") != F.col("n_fields"), F.lit(FIELD_COUNT))
                .when(~amount_ok, F.lit(BAD_AMOUNT))
                .when(~ts_ok, F.lit(BAD_TIMESTAMP))
                .otherwise(F.lit(OK)))
+    judged = parsed.select("*", verdict.alias("verdict"))
+    is_ok = F.col("verdict") == OK
     typed = {
-        "transaction_id": _field(values, F.col("pos_transaction_id")),
-        "customer_id": _field(values, F.col("pos_customer_id")),
-        "amount": F.trim(amount_txt).try_cast("double"),
-        "timestamp": ts_value,
-        "merchant": _field(values, F.col("pos_merchant")),
+        "transaction_id": F.col("_transaction_id"),
+        "customer_id": F.col("_customer_id"),
+        "amount": F.col("_amount_trim").try_cast("double"),
+        "timestamp": F.col("_ts"),
+        "merchant": F.col("_merchant"),
     }
-    judged = joined.select("batch_id", "file_name", "arrived_at", "line_no", "line",
-                           verdict.alias("verdict"),
-                           *[e.alias(c) for c, e in typed.items()])
-    is_ok = F.col("verdict") == OK
     return judged.select("batch_id", "file_name", "arrived_at", "line_no", "line", "verdict",
-                         *[F.when(is_ok, F.col(c)).alias(c) for c in TXN_FIELDS])
+                         *[F.when(is_ok, e).alias(c) for c, e in typed.items()])
 
 
 def verdicts(judged: DataFrame) -> DataFrame:

@@ -24,6 +24,21 @@ def read_fixed(spark: SparkSession, path: str, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread_few_splits(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan yields too few splits.
+
+    A table stored as one small file (or one row group) is read by a single
+    task, which then also does all per-row work before the first shuffle. If
+    the scan has fewer than half as many partitions as the cluster has cores,
+    the rows are spread round-robin over all cores; a large table has many
+    splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass(frozen=True)
 class DataFolder:
     """The tables of one data folder (``<folder>/<table>.parquet``)."""
@@ -40,7 +55,9 @@ class DataFolder:
         return read_fixed(spark, self.path("load_log"), schemas.LOAD_LOG)
 
     def landing_lines(self, spark: SparkSession) -> DataFrame:
-        return read_fixed(spark, self.path("landing_lines"), schemas.LANDING_LINE)
+        # Parsing a line is CPU-heavy (regular expressions), so a landing table
+        # stored in one split is spread before it is parsed.
+        return spread_few_splits(read_fixed(spark, self.path("landing_lines"), schemas.LANDING_LINE))
 
     def served_totals(self, spark: SparkSession) -> DataFrame:
         return read_fixed(spark, self.path("served_totals"), schemas.SERVED_TOTAL)
