@@ -18,7 +18,7 @@ from ledgerline.jobs.transactions import latest_snapshot
 from ledgerline.plans import ingest as ingest_plan
 from ledgerline.plans.versioned_table import VersionedTable, clone_of_folder
 from ledgerline.session import new_run_dir
-from ledgerline.sources import csv_files, landing
+from ledgerline.sources import csv_files, landing, synthetic
 from ledgerline.sources.tables import open_folder
 
 
@@ -136,6 +136,17 @@ def merge_new_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return merged
 
 
+def generate_transactions(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """A seeded synthetic batch the size of the newest committed load, ending at
+    its commit time, with copies of its first 20 rows planted as the daily
+    generator does."""
+    t = open_folder(spark, folder)
+    log = t.load_log(spark)
+    newest = log.orderBy(F.desc("version")).select("version", "committed_at").first()
+    n = t.txn_loads(spark).where(F.col("load_version") == newest["version"]).count()
+    return synthetic.with_copies(synthetic.generate_transactions(spark, n, seed, newest["committed_at"]))
+
+
 def write_transactions_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Write the latest snapshot as header CSV (replacing earlier output) and read it back."""
     out = path or f"{new_run_dir(spark, 'write_transactions_csv')}/csv"

@@ -1,0 +1,68 @@
+"""Seeded synthetic transaction batches, generated by Spark from a row range.
+
+Each column is drawn from a 32-bit hash of ``'<seed>:<tag>:<row>'`` (md5), so
+a row's values depend only on the seed and its row number, never on how the
+range is partitioned. The distributions follow the batch generator the
+pipeline was built around:
+
+* ``transaction_id``: UUID version 4 text built from the row's md5 digest
+* ``customer_id``: ``C10000`` to ``C99999``
+* ``amount``: whole cents from -50.00 to 500.00 (about 9% negative)
+* ``timestamp``: whole seconds in the ``days`` days up to ``end``
+* ``merchant``: ``STORE_1`` to ``STORE_50``
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerline.schemas import TXN_FIELDS
+
+CUSTOMERS = (10000, 99999)
+CENTS = (-5000, 50000)
+STORES = 50
+
+
+def seeded_hash(seed: int, tag: str, row: Column) -> Column:
+    """A 32-bit unsigned hash of the row number for one column tag."""
+    text = F.concat(F.lit(f"{seed}:{tag}:"), row.cast("string"))
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
+
+
+def uuid4_text(seed: int, row: Column) -> Column:
+    """UUID version 4 text (8-4-4-4-12) from the row's md5 digest."""
+    h = F.md5(F.concat(F.lit(f"{seed}:id:"), row.cast("string")))
+    variant = F.element_at(F.array(*[F.lit(c) for c in "89ab"]),
+                           (F.conv(F.substring(h, 17, 1), 16, 10).cast("int") % 4) + 1)
+    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4),
+                       F.concat(F.lit("4"), F.substring(h, 14, 3)),
+                       F.concat(variant, F.substring(h, 18, 3)), F.substring(h, 21, 12))
+
+
+def generate_transactions(spark: SparkSession, n: int, seed: int, end: dt.datetime,
+                          days: int = 5, partitions: int | None = None) -> DataFrame:
+    """``n`` seeded transactions ending at ``end`` (UTC), spread over ``partitions``."""
+    rows = spark.range(0, n, 1, partitions) if partitions else spark.range(0, n)
+    row = F.col("id")
+    span = days * 86400 + 1
+    end_epoch = int(end.replace(tzinfo=end.tzinfo or dt.timezone.utc).timestamp())
+    lo_c, hi_c = CUSTOMERS
+    lo_a, hi_a = CENTS
+    return rows.select(
+        uuid4_text(seed, row).alias("transaction_id"),
+        F.concat(F.lit("C"), (F.lit(lo_c) + seeded_hash(seed, "c", row) % (hi_c - lo_c + 1))
+                 .cast("string")).alias("customer_id"),
+        ((seeded_hash(seed, "a", row) % (hi_a - lo_a + 1) + lo_a) / F.lit(100.0)).alias("amount"),
+        F.timestamp_seconds(F.lit(end_epoch) - seeded_hash(seed, "t", row) % span).alias("timestamp"),
+        F.concat(F.lit("STORE_"), (F.lit(1) + seeded_hash(seed, "m", row) % STORES).cast("string"))
+        .alias("merchant"),
+    ).select(*TXN_FIELDS)
+
+
+def with_copies(df: DataFrame, k: int = 20, order: list[str] | None = None) -> DataFrame:
+    """The batch plus exact copies of its first ``k`` rows in ``order``."""
+    order = order or TXN_FIELDS
+    return df.unionByName(df.orderBy(*[F.asc_nulls_last(c) for c in order]).limit(k))

@@ -1,0 +1,41 @@
+"""The seeded generator: same rows at any partitioning, checked against plain Python."""
+
+from __future__ import annotations
+
+import datetime as dt
+import hashlib
+
+from pyspark.sql import functions as F
+
+from ledgerline.sources import synthetic
+
+
+def h(seed, tag, i):
+    return int(hashlib.md5(f"{seed}:{tag}:{i}".encode()).hexdigest()[:8], 16)
+
+
+def python_row(seed, i, end_epoch, days=5):
+    d = hashlib.md5(f"{seed}:id:{i}".encode()).hexdigest()
+    uid = "-".join([d[0:8], d[8:12], "4" + d[13:16], "89ab"[int(d[16], 16) % 4] + d[17:20], d[20:32]])
+    return (uid, f"C{10000 + h(seed, 'c', i) % 90000}", (h(seed, "a", i) % 55001 - 5000) / 100.0,
+            end_epoch - h(seed, "t", i) % (days * 86400 + 1), f"STORE_{1 + h(seed, 'm', i) % 50}")
+
+
+def test_generated_rows_match_python_and_ignore_partitioning(spark):
+    end = dt.datetime(2026, 3, 10, 18, 5, 55, tzinfo=dt.timezone.utc)
+    cols = ["transaction_id", "customer_id", "amount", F.unix_seconds("timestamp"), "merchant"]
+    a = synthetic.generate_transactions(spark, 500, 42, end, partitions=1).select(*cols).collect()
+    b = synthetic.generate_transactions(spark, 500, 42, end, partitions=7).select(*cols).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    expected = [python_row(42, i, int(end.timestamp())) for i in range(500)]
+    assert sorted(map(tuple, a)) == sorted(expected)
+    amounts = [r[2] for r in a]
+    assert min(amounts) >= -50 and max(amounts) <= 500 and any(x < 0 for x in amounts)
+
+
+def test_with_copies_adds_first_k_rows(spark):
+    end = dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc)
+    base = synthetic.generate_transactions(spark, 100, 7, end)
+    out = synthetic.with_copies(base, 20)
+    assert out.count() == 120
+    assert out.distinct().count() == 100
