@@ -37,7 +37,10 @@ def read_csv(spark: SparkSession, path: str, schema=schemas.TRANSACTION,
              infer: bool = False) -> DataFrame:
     """Read header CSV files; with ``infer`` the column types come from the text
     (an extra pass over the files), otherwise from ``schema``."""
-    reader = spark.read.options(**_COMMON).option("multiLine", "true")
+    # An unquoted empty field reads as the parser's null text, a quoted one
+    # ("") as the empty string; a null text that never occurs (NUL) keeps
+    # NULL and "" apart.
+    reader = spark.read.options(**_COMMON).option("multiLine", "true").option("nullValue", "\u0000")
     if infer:
         return reader.option("inferSchema", "true").csv(path)
     return reader.option("mode", "FAILFAST").schema(schema).csv(path)
