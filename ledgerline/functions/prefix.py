@@ -29,6 +29,9 @@ def running_aggregates(df: DataFrame, order_col: str, sums: list[str] = (),
     ``order_col`` must be unique. NULL values are skipped, as aggregates do.
     """
     spark = df.sparkSession
+    shared_root(spark)  # makes sure a reliable checkpoint folder is set
+    # The input is read by the size check and by the scan: compute it once.
+    df = df.checkpoint(eager=True)
     if df.count() <= small_rows:
         w = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         out = df
@@ -42,7 +45,6 @@ def running_aggregates(df: DataFrame, order_col: str, sums: list[str] = (),
 
 def _two_level(spark: SparkSession, df: DataFrame, order_col: str, sums: list[str],
                maxes: list[str], suffix: str, partitions: int | None) -> DataFrame:
-    shared_root(spark)  # makes sure a reliable checkpoint folder is set
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Checkpoint so that both passes see the same range boundaries.
     ranged = (df.repartitionByRange(n, order_col)

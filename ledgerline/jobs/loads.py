@@ -126,7 +126,8 @@ def merge_new_transactions(spark: SparkSession, folder: str) -> DataFrame:
     first = (good.groupBy("transaction_id")
              .agg(F.min(F.struct("batch_id", "line_no", *schemas.TXN_FIELDS[1:])).alias("r"))
              .select("r.batch_id", "r.line_no", "transaction_id",
-                     *[F.col(f"r.{c}").alias(c) for c in schemas.TXN_FIELDS[1:]]))
+                     *[F.col(f"r.{c}").alias(c) for c in schemas.TXN_FIELDS[1:]])
+             .checkpoint(eager=True))
     ids = broadcast_if_small(first.select("transaction_id"))
     present = table.snapshot().select("transaction_id").join(ids, "transaction_id", "left_semi") \
         .distinct()

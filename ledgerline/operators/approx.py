@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.sizing import broadcast_if_small
+from ledgerline.session import shared_root
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
@@ -36,12 +37,12 @@ def heavy_customers(kept: DataFrame, share: float = 0.01) -> DataFrame:
     """Customers holding at least ``share`` of all kept rows, with their row counts.
 
     Counts per customer are a partial + final aggregate (exact, so the
-    estimate has no error); the total comes from the same counts.
+    estimate has no error), computed once; the total is their sum.
     """
-    per = (kept.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-           .agg(F.count(F.lit(1)).alias("n")))
-    total = kept.agg(F.count(F.lit(1))).first()[0]
-    return (per.where(F.col("n") >= F.lit(share * total))
+    shared_root(kept.sparkSession)
+    per = kept.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    total = per.agg(F.sum("n")).first()[0] or 0
+    return (per.where(F.col("customer_id").isNotNull() & (F.col("n") >= F.lit(share * total)))
             .select("customer_id", F.col("n").cast("double").alias("approx_rows")))
 
 

@@ -60,8 +60,10 @@ def load_fingerprints(rows: DataFrame) -> DataFrame:
 
 def _confirm_same(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """Keep the (a, b) version pairs whose loads hold exactly the same row multiset."""
-    counts = rows.groupBy("load_version", *CONTENT).agg(F.count(F.lit(1)).alias("n"))
     p = broadcast_if_small(pairs.select("a", "b"))
+    candidates = p.select(F.col("a").alias("load_version")).union(p.select(F.col("b").alias("load_version")))
+    counts = (rows.join(candidates.distinct(), "load_version", "left_semi")
+              .groupBy("load_version", *CONTENT).agg(F.count(F.lit(1)).alias("n")))
     left = counts.join(p.withColumnRenamed("a", "load_version"), "load_version").select(
         F.col("load_version").alias("la"), F.col("b").alias("lb"),
         *[F.col(c).alias(f"l_{c}") for c in CONTENT], F.col("n").alias("na"))

@@ -15,8 +15,10 @@ trimmed, is not a real ISO date-time with optional fraction and offset), else
 ``ok``. Timestamps without an offset are UTC.
 
 Everything is a column expression (regular expressions, higher-order array
-functions, casts), so parsing runs in the JVM inside generated code. The only
-shuffle joins each line to its batch's header (one row per file).
+functions, casts), so parsing runs in the JVM inside generated code. Each
+line meets its batch's header (one row per file) in a join that broadcasts
+the headers when their number is under a checked bound, so the lines
+themselves are not shuffled.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.sizing import broadcast_if_small
 from ledgerline.schemas import TXN_FIELDS
 
 BOM = "\ufeff"  # byte-order mark at the start of a file
@@ -119,7 +122,7 @@ def judged_lines(lines: DataFrame) -> DataFrame:
     The line is split once into a column and every later step reads that
     column, so the splitting expression runs once per line.
     """
-    head = headers(lines)
+    head = broadcast_if_small(headers(lines))
     split = (data_lines(lines)
              .select("batch_id", "file_name", "arrived_at", "line_no", "line",
                      raw_fields(F.col("text")).alias("_raw"))
