@@ -23,7 +23,7 @@ from ledgerline.plans import ingest as ingest_plan
 from ledgerline.plans.serving_table import ServingTable, copy_of
 from ledgerline.plans.versioned_table import clone_of_folder
 from ledgerline.schemas import SERVED_KEY
-from ledgerline.session import new_run_dir
+from ledgerline.session import new_run_dir, shared_root
 from ledgerline.sources.tables import open_folder
 
 
@@ -82,7 +82,8 @@ def serve_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     never to the table itself.
     """
     served, run = served_copy(spark, folder, "serve_daily_totals")
-    fresh = latest_totals(spark, folder)
+    shared_root(spark)
+    fresh = latest_totals(spark, folder).checkpoint(eager=True)
     fresh.where(F.col("customer_id").isNull() | F.col("transaction_date").isNull()) \
         .write.mode("overwrite").parquet(f"{run}/null_key_totals")
     served.upsert(totals.serving_rows(fresh))
@@ -267,7 +268,7 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     table = clone_of_folder(spark, folder, f"{run}/table")
     ingest_plan.ingest(table, t.landing_lines(spark), f"{run}/quarantine", skip_done=False)
     served = copy_of(spark, t.served_totals(spark), f"{run}/served_totals")
-    fresh = totals.daily_totals(cleaning.kept_rows(table.snapshot()))
+    fresh = totals.daily_totals(cleaning.kept_rows(table.snapshot())).checkpoint(eager=True)
     fresh.where(F.col("customer_id").isNull() | F.col("transaction_date").isNull()) \
         .write.mode("overwrite").parquet(f"{run}/null_key_totals")
     served.upsert(totals.serving_rows(fresh))

@@ -43,9 +43,12 @@ def clustered(rows: DataFrame) -> DataFrame:
     """Range-partition by (date, customer) before a date-partitioned write.
 
     Each task then holds a contiguous run of dates, so a date folder gets few
-    files, while a very large date is still split over several tasks.
+    files, while a very large date is still split over several tasks. One
+    range per core: the writers run in parallel, and on a large cluster each
+    file holds about 1/cores of the table.
     """
-    return rows.repartitionByRange("transaction_date", "customer_id")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(cores, "transaction_date", "customer_id")
 
 
 def shape(rows: DataFrame) -> DataFrame:

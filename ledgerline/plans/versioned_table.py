@@ -137,7 +137,8 @@ class VersionedTable:
 
     def _write_rows(self, rows: DataFrame) -> None:
         """Write rows that carry ``load_version``; each version's folder is replaced whole."""
-        (rows.select(*schemas.STORED_FIELDS).repartitionByRange("load_version", "transaction_id")
+        cores = self.spark.sparkContext.defaultParallelism
+        (rows.select(*schemas.STORED_FIELDS).repartitionByRange(cores, "load_version", "transaction_id")
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_version").parquet(self.data_dir))
