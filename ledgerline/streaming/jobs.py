@@ -28,6 +28,7 @@ from ledgerline.plans.serving_table import ServingTable
 from ledgerline.plans.versioned_table import VersionedTable
 from ledgerline.sources import landing
 from ledgerline.streaming import epochs
+from ledgerline.session import shared_root
 from ledgerline.streaming.sources import parquet_stream
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -82,14 +83,29 @@ def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
 # --- committed loads -----------------------------------------------------------
 
 def fold_versions(table: VersionedTable, new_log: DataFrame, state: DataFrame) -> DataFrame:
-    """Dedup state after the committed versions in ``new_log`` (one micro-batch)."""
+    """Dedup state after the committed versions in ``new_log`` (one micro-batch).
+
+    Only ids that occur in the new rows can change survivor: the rest of the
+    state passes through a filter (the new ids are broadcast when their
+    number is under a checked bound), and only the affected ids are
+    deduplicated again. An Overwrite in the micro-batch starts from empty.
+    """
     bounds = new_log.agg(F.max(F.when(F.col("mode") == OVERWRITE, F.col("version"))).alias("ow")).first()
     versions = new_log.select(F.col("version").alias("load_version"))
     if bounds["ow"] is not None:
         versions = versions.where(F.col("load_version") >= bounds["ow"])
         state = state.limit(0)
     rows = table.stored_rows().join(broadcast_if_small(versions), "load_version", "left_semi")
-    return cleaning.dedup(state.unionByName(rows)).select(*schemas.STORED_FIELDS)
+    shared_root(table.spark)
+    rows = rows.checkpoint(eager=True)
+    ids = broadcast_if_small(rows.select("transaction_id").distinct())
+    # NULL ids form one group: keep them in the affected part explicitly.
+    has_null = rows.where(F.col("transaction_id").isNull()).limit(1).count() > 0
+    null_part = F.col("transaction_id").isNull() if has_null else F.lit(False)
+    untouched = state.join(ids, "transaction_id", "left_anti").where(~null_part)
+    touched = state.join(ids, "transaction_id", "left_semi").unionByName(state.where(null_part))
+    refreshed = cleaning.dedup(touched.unionByName(rows)).select(*schemas.STORED_FIELDS)
+    return untouched.select(*schemas.STORED_FIELDS).unionByName(refreshed)
 
 
 def totals_stream(spark: SparkSession, table: VersionedTable, root: str, serving: ServingTable | None = None,

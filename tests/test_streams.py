@@ -50,3 +50,40 @@ def test_landing_stream_file_by_file_with_restart(spark, duck, sf001):
     # one committed version per accepted file, none twice
     own = table.log().where(F.col("writer") == "ledgerline-ingest")
     assert own.count() == own.select("source_file").distinct().count()
+
+
+def test_log_stream_over_several_micro_batches(spark):
+    """Versions are committed between stream runs, including an Overwrite and a replay."""
+    import datetime as dt
+
+    from ledgerline.operators import cleaning, totals
+    from ledgerline.plans.versioned_table import VersionedTable
+
+    utc = dt.timezone.utc
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = VersionedTable(spark, f"{work}/table")
+
+    def batch(rows):
+        # Made-up transactions: (id, customer, amount, hour of 2026-03-10)
+        return spark.createDataFrame(
+            [(i, c, a, dt.datetime(2026, 3, 10, h, tzinfo=utc), "S") for i, c, a, h in rows],
+            schemas.TRANSACTION)
+
+    def check():
+        S.totals_stream(spark, table, f"{work}/stream", max_files=1)
+        state = S.latest_epoch(spark, f"{work}/stream/state", schemas.STORED_TRANSACTION)
+        got = sorted(map(tuple, state.collect()), key=str)
+        want = sorted(map(tuple, cleaning.dedup(table.snapshot()).collect()), key=str)
+        assert got == want
+        sums = S.latest_epoch(spark, f"{work}/stream/totals", schemas.DAILY_TOTAL)
+        want_t = totals.daily_customer_totals(table.snapshot())
+        assert sorted(map(tuple, sums.collect()), key=str) == sorted(map(tuple, want_t.collect()), key=str)
+
+    table.append(batch([("a", "C1", 5.0, 1), ("b", "C2", -1.0, 2), (None, "C3", 2.0, 3)]))
+    check()
+    table.append(batch([("b", "C2", 4.0, 1), ("c", "C1", 1.5, 4), (None, "C4", 7.0, 0)]))
+    table.append(batch([("b", "C2", 4.0, 1), ("c", "C1", 1.5, 4), (None, "C4", 7.0, 0)]))
+    check()
+    table.overwrite(batch([("z", "C9", 9.0, 5)]))
+    table.append(batch([("z", "C9", 1.0, 2), ("y", "C8", 3.0, 6)]))
+    check()
