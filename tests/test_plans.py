@@ -9,6 +9,14 @@ import pytest
 from ledgerline.jobs import landing, reports, transactions
 
 
+@pytest.fixture(autouse=True)
+def full_metadata(spark):
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    yield
+    spark.conf.set("spark.sql.maxMetadataStringLength", old)
+
+
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
