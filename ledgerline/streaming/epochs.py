@@ -13,17 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.plans import fsutil
 
 
-def complete_epochs(spark: SparkSession, root: str) -> list[int]:
-    out = []
-    for v in fsutil.partition_values(spark, root, "epoch"):
-        if fsutil.exists(spark, f"{root}/epoch={v}/_SUCCESS"):
-            out.append(int(v))
-    return sorted(out)
-
-
 def latest_before(spark: SparkSession, root: str, epoch: int | None = None) -> int | None:
-    done = [e for e in complete_epochs(spark, root) if epoch is None or e < epoch]
-    return done[-1] if done else None
+    """The newest complete epoch (below ``epoch`` if given); one listing, then
+    completion markers checked from the newest down."""
+    found = sorted((int(v) for v in fsutil.partition_values(spark, root, "epoch")), reverse=True)
+    for e in found:
+        if (epoch is None or e < epoch) and fsutil.exists(spark, f"{root}/epoch={e}/_SUCCESS"):
+            return e
+    return None
 
 
 def read_epoch(spark: SparkSession, root: str, epoch: int | None, schema) -> DataFrame:

@@ -105,3 +105,33 @@ def test_verdicts_and_values_match_python_csv(spark, request, which):
         assert r.verdict == verdict, (key, r, verdict, value)
         if verdict == "ok":
             assert {f: r[f] for f in FIELDS} == value, (key, r, value)
+
+
+def test_inferred_types_agree_with_spark_csv_inference(spark, sf001):
+    """For each accepted batch, write its well-formed lines as a CSV file and let
+    Spark infer the types; the per-column types must agree."""
+    import tempfile
+
+    from pyspark.sql import types as T
+
+    from ledgerline.sources import landing
+
+    names = {"int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(),
+             "boolean": T.BooleanType(), "timestamp": T.TimestampType(), "string": T.StringType()}
+    inferred = J.infer_landing_schema(spark, sf001).collect()
+    lines = spark.read.parquet(f"{sf001}/landing_lines.parquet")
+    judged = landing.judged_lines(lines)
+    batches = [r.batch_id for r in J.check_batch_schema(spark, sf001).where("status = 'exact'")
+               .orderBy("batch_id").limit(3).collect()]
+    for b in batches:
+        keep = judged.where((F.col("batch_id") == b) & F.col("verdict").isin("ok", "bad_amount",
+                                                                              "bad_timestamp"))
+        text = (lines.where((F.col("batch_id") == b) & (F.col("line_no") == 0)).select("line")
+                .unionByName(lines.join(keep.select("batch_id", "line_no"), ["batch_id", "line_no"])
+                             .where(F.col("batch_id") == b).select("line")))
+        path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/batch.csv"
+        text.coalesce(1).write.text(path)
+        spark_types = {f.name: f.dataType for f in spark.read.option("header", True)
+                       .option("inferSchema", True).csv(path).schema.fields}
+        mine = {r.column_name: names[r.data_type] for r in inferred if r.batch_id == b}
+        assert mine == spark_types, (b, mine, spark_types)
