@@ -325,3 +325,17 @@ def load_column_stats(spark: SparkSession, folder: str) -> DataFrame:
     for c in TXN_FIELDS:
         cols += [f"min_{c}", f"max_{c}", f"nulls_{c}"]
     return out.select(*cols)
+
+
+CUSTOMER_ROLLING_SPEND_SQL = LATEST_TOTALS + """
+SELECT customer_id, transaction_date, daily_total,
+       CAST(sum(CAST(daily_total AS DECIMAL(18, 2))) OVER (
+         PARTITION BY customer_id ORDER BY transaction_date
+         RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS DOUBLE) AS rolling_7d_total
+FROM totals WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+"""
+
+
+def customer_rolling_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's daily total and trailing seven-day total."""
+    return totals.rolling_spend(latest_totals(spark, folder))

@@ -103,3 +103,17 @@ def float_precision_loss(totals: DataFrame) -> DataFrame:
     return (totals.withColumn("served_total", served)
             .where(F.round(F.col("served_total").cast("double"), 2) != F.round("daily_total", 2))
             .select(*KEY, F.col("daily_total").alias("exact_total"), "served_total"))
+
+
+def rolling_spend(daily: DataFrame, days: int = 7) -> DataFrame:
+    """Per customer and day: the day's total and the total of the trailing ``days``
+    days (the day and the ``days - 1`` before it), NULL keys left out.
+
+    The window runs over daily totals, so each customer's window holds at
+    most one row per day, however many transactions the customer has.
+    """
+    known = daily.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+    w = (Window.partitionBy("customer_id").orderBy(F.unix_date("transaction_date"))
+         .rangeBetween(-(days - 1), 0))
+    rolling = F.sum(F.col("daily_total").cast(CENTS)).over(w).cast("double")
+    return known.select(*KEY, "daily_total", rolling.alias(f"rolling_{days}d_total"))

@@ -29,6 +29,7 @@ CASES = [
     (J.float_precision_loss, J.FLOAT_PRECISION_LOSS_SQL, False),
     (J.inject_duplicates, J.INJECT_DUPLICATES_SQL, False),
     (J.load_column_stats, J.LOAD_COLUMN_STATS_SQL, False),
+    (J.customer_rolling_spend, J.CUSTOMER_ROLLING_SPEND_SQL, False),
 ]
 
 
