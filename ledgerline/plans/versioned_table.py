@@ -4,7 +4,8 @@ Layout under the table's root folder:
 
 * ``data/load_version=<n>/`` holds the rows of version ``n``; a folder is
   never changed once its version is recorded.
-* ``log/`` holds one audit row per committed write (the ``load_log`` schema).
+* ``log/version=<n>/`` holds the audit row of version ``n`` (the ``load_log``
+  schema); a version is committed once its audit row exists.
 
 A table can start from existing stored rows and log datasets, which are read
 in place and never copied or changed (a shallow clone); new versions go to the
@@ -105,7 +106,8 @@ class VersionedTable:
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.LOAD_LOG.fields])
             for p in self.base_logs]
         if fsutil.has_data_files(self.spark, self.log_dir):
-            parts.append(self.spark.read.schema(schemas.LOAD_LOG).parquet(self.log_dir))
+            parts.append(self.spark.read.schema(schemas.LOAD_LOG).parquet(self.log_dir)
+                         .select(*[f.name for f in schemas.LOAD_LOG.fields]))
         if not parts:
             return self.spark.createDataFrame([], schemas.LOAD_LOG)
         out = parts[0]
@@ -144,8 +146,11 @@ class VersionedTable:
          .partitionBy("load_version").parquet(self.data_dir))
 
     def _append_log(self, entries: DataFrame) -> None:
-        entries.select(*[f.name for f in schemas.LOAD_LOG.fields]).coalesce(1) \
-            .write.mode("append").parquet(self.log_dir)
+        """Record audit rows, one folder per version: writing a version's row
+        again (a retried job) replaces it instead of adding a second one."""
+        (entries.select(*[f.name for f in schemas.LOAD_LOG.fields]).coalesce(1)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("version").parquet(self.log_dir))
 
     def engine(self) -> str:
         return f"spark-{self.spark.version}/ledgerline-{__version__}"

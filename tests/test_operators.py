@@ -209,3 +209,11 @@ def test_exact_sum_is_decimal(spark):
     df = spark.createDataFrame([(0.1,), (0.2,), (0.3,)] * 1000, "amount double")
     total = df.agg(F.sum(F.col("amount").cast("decimal(18,2)"))).first()[0]
     assert total == Decimal("600.00")
+
+
+def test_retried_audit_write_does_not_repeat_a_version(spark):
+    table = replay_table(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    entry = table.log().where(F.col("version") == 11)
+    table._append_log(entry.checkpoint(eager=True))
+    log = table.log()
+    assert log.count() == log.select("version").distinct().count() == 12
