@@ -19,9 +19,9 @@ from ledgerline.session import apply_runtime_settings
 
 
 def read_fixed(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a Parquet dataset and return exactly ``schema``'s columns and types."""
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Read a Parquet dataset with its known schema (no schema-inference pass
+    over the files) and return exactly ``schema``'s columns in order."""
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
 def spread_few_splits(df: DataFrame) -> DataFrame:
