@@ -77,7 +77,8 @@ def ingest(table: VersionedTable, lines: DataFrame, quarantine_path: str,
     versions = number_versions(accepted, table.next_version(), table.latest_version()) \
         .checkpoint(eager=True)
     todo = broadcast_if_small(statuses.where(F.col("status") != SKIPPED).select("batch_id", "status"))
-    judged = landing.judged_lines(lines).join(todo, "batch_id")
+    # Parsed once: the quarantine, the rows and the report all read it.
+    judged = landing.judged_lines(lines).join(todo, "batch_id").checkpoint(eager=True)
 
     # 1. quarantine: bad lines of every batch taken (refused batches included)
     write_quarantine(landing.quarantine_rows(judged), quarantine_path)

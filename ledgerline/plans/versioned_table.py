@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from ledgerline import __version__, schemas
 from ledgerline.operators import snapshot as snap
 from ledgerline.plans import fsutil
+from ledgerline.sources.tables import read_fixed
 
 DEFAULT_WRITER = "ledgerline-ingest"
 
@@ -87,9 +88,7 @@ class VersionedTable:
 
     def stored_rows(self) -> DataFrame:
         """Every stored row, committed or not, with its ``load_version``."""
-        parts = [self.spark.read.parquet(p).select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.STORED_TRANSACTION.fields])
-            for p in self.base_rows]
+        parts = [read_fixed(self.spark, p, schemas.STORED_TRANSACTION) for p in self.base_rows]
         if fsutil.has_data_files(self.spark, self.data_dir):
             own = self.spark.read.schema(schemas.STORED_TRANSACTION).parquet(self.data_dir)
             parts.append(own.select(*schemas.STORED_FIELDS))
@@ -102,9 +101,7 @@ class VersionedTable:
 
     def log(self) -> DataFrame:
         """Every audit row (one per committed version)."""
-        parts = [self.spark.read.parquet(p).select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.LOAD_LOG.fields])
-            for p in self.base_logs]
+        parts = [read_fixed(self.spark, p, schemas.LOAD_LOG) for p in self.base_logs]
         if fsutil.has_data_files(self.spark, self.log_dir):
             parts.append(self.spark.read.schema(schemas.LOAD_LOG).parquet(self.log_dir)
                          .select(*[f.name for f in schemas.LOAD_LOG.fields]))
@@ -127,7 +124,7 @@ class VersionedTable:
         if self._base_max_stored is None:
             best = -1
             for p in self.base_rows:
-                row = self.spark.read.parquet(p).agg(F.max("load_version")).first()
+                row = read_fixed(self.spark, p, schemas.STORED_TRANSACTION).agg(F.max("load_version")).first()
                 if row is not None and row[0] is not None:
                     best = max(best, int(row[0]))
             self._base_max_stored = best
