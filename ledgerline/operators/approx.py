@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from ledgerline.functions.sizing import broadcast_if_small
 from ledgerline.session import shared_root
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketches: five standard
+# deviations inside the tolerated error (10% per day, 5% per load).
+CUSTOMERS_RSD = 0.02
+IDS_RSD = 0.01
 # Quantile sketch accuracy: rank error about n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_customers_per_day(kept: DataFrame) -> DataFrame:
     return (kept.where(F.col("transaction_date").isNotNull()).groupBy("transaction_date")
-            .agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double")
+            .agg(F.approx_count_distinct("customer_id", CUSTOMERS_RSD).cast("double")
                  .alias("approx_customers")))
 
 
@@ -56,5 +58,5 @@ def approx_distinct_ids_per_load(rows: DataFrame, log: DataFrame) -> DataFrame:
     return (rows.join(committed, "load_version", "left_semi")
             .groupBy("load_version")
             .agg(F.count(F.lit(1)).alias("num_rows"),
-                 F.approx_count_distinct("transaction_id", DISTINCT_RSD).cast("double").alias("approx_ids"))
+                 F.approx_count_distinct("transaction_id", IDS_RSD).cast("double").alias("approx_ids"))
             .withColumnRenamed("load_version", "version"))
