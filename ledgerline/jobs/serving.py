@@ -20,19 +20,13 @@ from ledgerline.jobs.sql import (LATEST_TOTALS, LATEST_VERSION, OLDEST_VERSION,
 from ledgerline.jobs.transactions import latest_totals, snapshot_at
 from ledgerline.operators import cleaning, snapshot, totals
 from ledgerline.plans import ingest as ingest_plan
-from ledgerline.plans.serving_table import ServingTable, copy_of
+from ledgerline.plans.serving_table import ServingTable, upserted_copy
 from ledgerline.plans.versioned_table import clone_of_folder
 from ledgerline.schemas import SERVED_KEY
 from ledgerline.session import new_run_dir, shared_root
 from ledgerline.sources.tables import open_folder
 
 
-def served_copy(spark: SparkSession, folder: str, job: str) -> tuple[ServingTable, str]:
-    t = open_folder(spark, folder)
-    run = new_run_dir(spark, job)
-    return copy_of(spark, t.served_totals(spark), f"{run}/served_totals"), run
-
-
 def totals_at(spark: SparkSession, folder: str, version: int | None) -> DataFrame:
     """Serving rows (no NULL keys, float totals) of the flagship at ``version``."""
     t = open_folder(spark, folder)
@@ -81,12 +75,14 @@ def serve_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     Totals with a NULL key are written to a report folder beside the table,
     never to the table itself.
     """
-    served, run = served_copy(spark, folder, "serve_daily_totals")
+    t = open_folder(spark, folder)
+    run = new_run_dir(spark, "serve_daily_totals")
     shared_root(spark)
     fresh = latest_totals(spark, folder).checkpoint(eager=True)
     fresh.where(F.col("customer_id").isNull() | F.col("transaction_date").isNull()) \
         .write.mode("overwrite").parquet(f"{run}/null_key_totals")
-    served.upsert(totals.serving_rows(fresh))
+    served = upserted_copy(spark, t.served_totals(spark), totals.serving_rows(fresh),
+                           f"{run}/served_totals")
     return served.read()
 
 
@@ -100,8 +96,10 @@ UPSERT_SERVED_TOTALS_SQL = with_ctes(
 def upsert_served_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the oldest version's totals and then the latest totals into the serving table."""
     t = open_folder(spark, folder)
-    served, _ = served_copy(spark, folder, "upsert_served_totals")
-    served.upsert(totals_at(spark, folder, snapshot.least_version(t.load_log(spark))))
+    run = new_run_dir(spark, "upsert_served_totals")
+    served = upserted_copy(spark, t.served_totals(spark),
+                           totals_at(spark, folder, snapshot.least_version(t.load_log(spark))),
+                           f"{run}/served_totals")
     served.upsert(totals_at(spark, folder, None))
     return served.read()
 
@@ -128,11 +126,11 @@ def backfill_served_range(spark: SparkSession, folder: str, start: dt.date | Non
     """Recompute the totals of dates ``[start, end]`` and upsert only those dates."""
     if start is None or end is None:
         start, end = default_backfill_range(spark, folder)
-    served, _ = served_copy(spark, folder, "backfill_served_range")
+    t = open_folder(spark, folder)
+    run = new_run_dir(spark, "backfill_served_range")
     fresh = totals.serving_rows(latest_totals(spark, folder)) \
         .where(F.col("transaction_date").between(F.lit(start), F.lit(end)))
-    served.upsert(fresh)
-    return served.read()
+    return upserted_copy(spark, t.served_totals(spark), fresh, f"{run}/served_totals").read()
 
 
 STALE_SERVED_KEYS_SQL = LATEST_TOTALS + """
@@ -233,8 +231,10 @@ def incremental_totals_refresh(spark: SparkSession, folder: str, v0: int | None
         v0, v1 = default_refresh_versions(spark, folder)
     if not v0 < v1:
         raise ValueError("v0 must be below v1")
-    served, _ = served_copy(spark, folder, "incremental_totals_refresh")
-    served.upsert(totals_at(spark, folder, v0))
+    t = open_folder(spark, folder)
+    run = new_run_dir(spark, "incremental_totals_refresh")
+    served = upserted_copy(spark, t.served_totals(spark), totals_at(spark, folder, v0),
+                           f"{run}/served_totals")
     fresh = totals_at(spark, folder, v1)
     dates = touched_dates(spark, folder, v0, v1)
     if dates is not None:
@@ -267,9 +267,9 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "daily_run")
     table = clone_of_folder(spark, folder, f"{run}/table")
     ingest_plan.ingest(table, t.landing_lines(spark), f"{run}/quarantine", skip_done=False)
-    served = copy_of(spark, t.served_totals(spark), f"{run}/served_totals")
     fresh = totals.daily_totals(cleaning.kept_rows(table.snapshot())).checkpoint(eager=True)
     fresh.where(F.col("customer_id").isNull() | F.col("transaction_date").isNull()) \
         .write.mode("overwrite").parquet(f"{run}/null_key_totals")
-    served.upsert(totals.serving_rows(fresh))
+    served = upserted_copy(spark, t.served_totals(spark), totals.serving_rows(fresh),
+                           f"{run}/served_totals")
     return served.read()

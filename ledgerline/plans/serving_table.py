@@ -110,3 +110,16 @@ class ServingTable:
 def copy_of(spark: SparkSession, source: DataFrame, path: str) -> ServingTable:
     """A writable serving table at ``path`` holding ``source``'s rows."""
     return ServingTable(spark, path).replace_with(source)
+
+
+def upserted_copy(spark: SparkSession, source: DataFrame, rows: DataFrame, path: str) -> ServingTable:
+    """A writable serving table at ``path`` holding ``source`` upserted with ``rows``.
+
+    Same result as copying ``source`` and then upserting, with one write
+    instead of two; the new rows are checked the same way first.
+    """
+    shared_root(spark)
+    new = shape(rows).checkpoint(eager=True)
+    check_keys(new)
+    merged = shape(source).join(new.select(*KEY), KEY, "left_anti").unionByName(new)
+    return ServingTable(spark, path).replace_with(merged)
