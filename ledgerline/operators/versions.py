@@ -60,8 +60,14 @@ def version_total_series(rows: DataFrame, log: DataFrame) -> DataFrame:
                                           F.col("base_version").alias("seg")))
     tagged = rows.join(seg, "load_version")
     order = [c for c in SURVIVOR_ORDER if c in rows.columns]
-    per_version = (tagged.groupBy("seg", "transaction_id", "load_version")
-                   .agg(F.min(F.struct(*survivor_key(order))).alias("s")))
+    # The best copy of each id within each version (a partial group limit
+    # before the shuffle keeps a hot id small).
+    best_in_version = Window.partitionBy("seg", "transaction_id", "load_version") \
+        .orderBy(*[F.asc_nulls_last(c) for c in order])
+    per_version = (tagged.withColumn("_rn", F.row_number().over(best_in_version))
+                   .where(F.col("_rn") == 1)
+                   .select("seg", "transaction_id", "load_version",
+                           F.struct(*survivor_key(order)).alias("s")))
     w = Window.partitionBy("seg", "transaction_id").orderBy("load_version")
     running = (per_version
                .withColumn("best", F.min("s").over(w.rowsBetween(Window.unboundedPreceding, 0)))
