@@ -8,13 +8,15 @@
 3. Pairs whose signatures are too far apart are left out; the others are
    confirmed on the full sets.
 4. Alternating star steps turn links into components. Where a bucket still
-   holds several components, all pairs between them are tried too, so a link
-   that misses the centre is not lost.
+   holds several components, its documents meet in tiles of bounded size, first
+   by signature and then by full sets, so a link that misses the centre is not
+   lost. A tile reports enough links to join what belongs together, not all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -32,6 +34,9 @@ SHINGLE_WORDS = 5
 BANDS, ROWS_PER_BAND = 30, 5
 # How far below the wanted similarity a signature's estimate may lie: over 5 standard deviations.
 ESTIMATE_MARGIN = 0.17
+# Documents of a bucket that are compared with each other in one tile are at most about twice as many.
+TILE_DOCS = 2_000
+TILE = ["bucket", "low", "high"]
 SKETCH = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, signature binary"
 
 _numbers = mix(np.arange(5001, 5001 + 2 * BANDS * ROWS_PER_BAND, dtype=np.uint64))
@@ -118,6 +123,74 @@ def _confirmed(docs: DataFrame, firsts: DataFrame, pairs: DataFrame, percent: in
                 .select("u", "v"))
 
 
+def _close_documents(rows: list[tuple], percent: int) -> Iterator[tuple]:
+    """Those documents of a tile that may be linked with one of another component."""
+    ids, components, sizes, marks = zip(*rows)
+    components, sizes = np.array(components), np.array(sizes)
+    marks = np.frombuffer(b"".join(marks), np.uint8).reshape(len(ids), -1)
+    close = np.zeros(len(ids), dtype=bool)
+    for i in range(len(ids) - 1):
+        rest = i + 1 + np.flatnonzero((components[i + 1:] != components[i])
+                                      & (100 * np.minimum(sizes[i + 1:], sizes[i])
+                                         >= percent * np.maximum(sizes[i + 1:], sizes[i])))
+        near = rest[(marks[rest] == marks[i]).mean(axis=1) >= percent / 100 - ESTIMATE_MARGIN]
+        close[near] = True
+        close[i] |= len(near) > 0
+    return ((ids[i], int(components[i])) for i in np.flatnonzero(close))
+
+
+def _joining_links(rows: list[tuple], percent: int) -> Iterator[tuple]:
+    """Links, confirmed on the full sets, that join all linked documents of a tile."""
+    ids, components, sets = zip(*rows)
+    sets = [np.frombuffer(s, np.uint64) for s in sets]
+    sizes = np.array([len(s) for s in sets])
+    starts = np.concatenate(([0], np.cumsum(sizes)))
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    held = np.zeros(starts[-1], dtype=bool)
+    group = np.unique(components, return_inverse=True)[1]
+    for i in range(len(ids) - 1):
+        own = codes[starts[i]:starts[i + 1]]
+        held[own] = True
+        shared = np.add.reduceat(held[codes[starts[i + 1]:]], starts[i + 1:-1] - starts[i + 1], dtype=np.int64)
+        held[own] = False
+        for j in i + 1 + np.flatnonzero(100 * shared >= percent * (sizes[i] + sizes[i + 1:] - shared)):
+            if group[i] != group[j]:
+                group[group == group[j]] = group[i]
+                yield ids[i], ids[j]
+
+
+def _per_tile(rows: DataFrame, work: Callable, percent: int, names: list[str]) -> DataFrame:
+    """Apply ``work`` to the rows of each tile; its results are whole numbers."""
+    columns = [c for c in rows.columns if c not in TILE]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines = (line for batch in batches for line in zip(*(c.to_pylist() for c in batch.columns)))
+        for tile, own in groupby(lines, lambda line: line[:3]):
+            found = [(*tile, *result) for result in work([line[3:] for line in own], percent)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], [*TILE, *names])
+
+    return (rows.select(*TILE, *columns).repartition(*TILE).sortWithinPartitions(*TILE)
+            .mapInArrow(run, ", ".join(f"{c} bigint" for c in [*TILE, *names])))
+
+
+def _links_within_buckets(docs: DataFrame, firsts: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """Links between documents that share a bucket but not yet a component."""
+    split = (placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                          F.count("*").alias("n"))
+             .where("least < most and n > 2").select("bucket", F.ceil(F.col("n") / TILE_DOCS).alias("parts")))
+    own, other = F.pmod(F.xxhash64("doc_id"), "parts"), F.col("other")
+    tiled = (placed.join(split, "bucket").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("bucket", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"),
+                     "doc_id", "component")
+             .join(firsts.select("doc_id", "n_shingles", "signature"), "doc_id")
+             .select(*TILE, "doc_id", "component", "n_shingles", "signature"))
+    close = keep(_per_tile(tiled, _close_documents, percent, ["id", "component"]))
+    sets = _full_sets(docs, close.select("id").distinct())
+    return keep(_per_tile(close.join(sets, "id").select(*TILE, "id", "component", "shingles"), _joining_links, percent,
+                          ["u", "v"]).select("u", "v").distinct())
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Group documents whose shingle sets overlap in at least ``percent`` percent of their union.
 
@@ -140,18 +213,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
                        .select(F.col("centre").alias("u"), F.col("doc_id").alias("v")), percent)
     groups = keep(connected_components(links))
 
-    # Buckets that still hold several components: try all pairs between those.
-    placed = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "bucket", "doc_id", "centre", F.coalesce("component", "doc_id").alias("component"))
-    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.count("*").alias("n")).where("low < high and n > 2").select("bucket")
-    mixed = keep(placed.join(split, "bucket"))
-    one, other = mixed.alias("one"), mixed.alias("other")
-    rest = one.join(other, (F.col("one.bucket") == F.col("other.bucket"))
-                    & (F.col("one.component") < F.col("other.component"))
-                    & (F.col("one.doc_id") != F.col("one.centre")) & (F.col("other.doc_id") != F.col("one.centre")))
-    more = _confirmed(docs, firsts, rest.select(F.col("one.doc_id").alias("u"), F.col("other.doc_id").alias("v")),
-                      percent)
+    placed = keep(shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    more = _links_within_buckets(docs, firsts, placed, percent)
     if not more.isEmpty():
         groups = keep(connected_components(links.union(more)))
 
