@@ -1,7 +1,7 @@
 """Money arithmetic.
 
-Amounts are stored as doubles holding whole cents. Sums are taken as exact
-decimals with two places, so a total does not depend on row order or on how
+Amounts are stored as doubles, mostly whole cents. Sums are taken as exact
+decimals with ten places, so a total does not depend on row order or on how
 the rows are partitioned, and only then returned as a double.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CENTS = T.DecimalType(18, 2)
+EXACT = T.DecimalType(28, 10)
 
 
 def col_of(c) -> Column:
@@ -30,14 +30,22 @@ def is_positive(c) -> Column:
     return (c > 0) & ~F.isnan(c)
 
 
+def exact(c) -> Column:
+    """The amount as an exact decimal; one of 1e18 or more stops the job with an error that names it."""
+    c = usable(c)
+    value = c.try_cast(EXACT)
+    too_large = F.raise_error(F.concat(F.lit("amount out of range: "), c.cast("string")))
+    return F.when(c.isNull() | value.isNotNull(), value).otherwise(too_large.cast(EXACT))
+
+
 def exact_sum(c) -> Column:
     """Exact decimal sum of the non-NULL, non-NaN amounts, as a double."""
-    return F.sum(usable(c).cast(CENTS)).cast("double")
+    return F.sum(exact(c)).cast("double")
 
 
 def exact_total(c) -> Column:
     """Exact decimal sum as a decimal (for further exact arithmetic)."""
-    return F.sum(usable(c).cast(CENTS))
+    return F.sum(exact(c))
 
 
 def to_float32(c) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import CENTS, exact_sum, to_float32
+from ledgerline.functions.money import exact_sum, exact_total, to_float32
 from ledgerline.functions.timeutil import utc_date
 from ledgerline.operators.cleaning import kept_rows
 
@@ -46,7 +46,7 @@ def serving_rows(totals: DataFrame) -> DataFrame:
 
 
 def customer_day_stats(kept: DataFrame) -> DataFrame:
-    total = F.sum(F.col("amount").cast(CENTS))
+    total = exact_total("amount")
     n = F.count(F.lit(1))
     return (kept.groupBy(*KEY)
             .agg(n.alias("txn_count"), F.min("amount").alias("min_amount"),
@@ -115,5 +115,22 @@ def rolling_spend(daily: DataFrame, days: int = 7) -> DataFrame:
     known = daily.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
     w = (Window.partitionBy("customer_id").orderBy(F.unix_date("transaction_date"))
          .rangeBetween(-(days - 1), 0))
-    rolling = F.sum(F.col("daily_total").cast(CENTS)).over(w).cast("double")
+    rolling = exact_total("daily_total").over(w).cast("double")
     return known.select(*KEY, "daily_total", rolling.alias(f"rolling_{days}d_total"))
+
+
+def weekly_retention(daily: DataFrame) -> DataFrame:
+    """Customers by the week of their first total, and how many have one in each later week.
+
+    Weeks start on Monday. NULL customers and dates are left out.
+    """
+    weeks = (daily.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+             .select("customer_id", F.trunc("transaction_date", "week").alias("week")).distinct())
+    # A customer has at most one row per week, so this window stays small for all customers.
+    first = F.min("week").over(Window.partitionBy("customer_id"))
+    active = (weeks.withColumn("cohort_week", first)
+              .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_after"))
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    # In its first week the whole cohort is active.
+    size = F.max(F.when(F.col("weeks_after") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_week"))
+    return active.select("cohort_week", "weeks_after", size.alias("cohort_size"), "active_customers")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import CENTS, is_positive
+from ledgerline.functions.money import exact, is_positive
 from ledgerline.functions.prefix import running_aggregates
 from ledgerline.functions.sizing import broadcast_if_small
 from ledgerline.functions.timeutil import utc_date
@@ -49,7 +49,7 @@ def _event(s: str, sign: int):
     return F.when(is_positive(amount), F.struct(
         F.col(f"{s}.v_customer_id").alias("customer_id"),
         utc_date(F.col(f"{s}.v_timestamp")).alias("transaction_date"),
-        (amount.cast(CENTS) * F.lit(sign)).alias("d_amount"),
+        (exact(amount) if sign > 0 else -exact(amount)).alias("d_amount"),
         F.lit(sign).alias("d_count")))
 
 
