@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerline import schemas
 from ledgerline.jobs.sql import (LATEST_KEPT, LATEST_VERSION, OLDEST_VERSION, bounds_sql,
                                  dedup_sql, snapshot_sql, totals_at_sql, with_ctes)
 from ledgerline.jobs.transactions import latest_kept, latest_snapshot, snapshot_at
@@ -185,7 +187,14 @@ def heavy_customers(spark: SparkSession, folder: str) -> DataFrame:
 def sample_transactions(spark: SparkSession, folder: str, fraction: float = 0.01,
                         seed: int = 42) -> DataFrame:
     """A seeded Bernoulli sample of the current snapshot's rows."""
-    return approx.sample_rows(latest_snapshot(spark, folder), fraction, seed)
+    t = open_folder(spark, folder)
+    stored = spark.read.schema(schemas.STORED_TRANSACTION).parquet(t.path("txn_loads")).select(
+        *schemas.STORED_FIELDS, F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    log = t.load_log(spark)
+    bounds = snapshot.resolve(log)
+    visible = snapshot.restrict_to_committed(stored, log, bounds.base, bounds.version, known=bounds.versions,
+                                             log_rows=bounds.log_rows)
+    return approx.sample_rows(visible, ["file", "row"], fraction, seed).select(*schemas.STORED_FIELDS)
 
 
 def approx_distinct_ids_per_load(spark: SparkSession, folder: str) -> DataFrame:

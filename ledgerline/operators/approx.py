@@ -48,9 +48,14 @@ def heavy_customers(kept: DataFrame, share: float = 0.01) -> DataFrame:
             .select("customer_id", F.col("n").cast("double").alias("approx_rows")))
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Keep each row independently with probability ``fraction`` (Bernoulli sample)."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sample_rows(df: DataFrame, place: list[str], fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Keep each row independently with probability ``fraction`` (Bernoulli sample).
+
+    The draw hashes the columns ``place``, which tell where a row is stored,
+    so it does not depend on how the rows are partitioned.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), *place), F.lit(1 << 40)) / (1 << 40)
+    return df.where(draw < fraction)
 
 
 def approx_distinct_ids_per_load(rows: DataFrame, log: DataFrame) -> DataFrame:

@@ -2,14 +2,15 @@
 
 Written text: a header line ``transaction_id,customer_id,amount,timestamp,merchant``
 in every file, timestamps as ``yyyy-MM-ddTHH:mm:ssZ`` in UTC, amounts as the
-shortest decimal text that reads back as the same double, NULL as an empty
-field, an empty string as ``""``, and RFC 4180 quoting (inner quotes doubled).
-Surrounding white space is kept as written.
+shortest plain decimal text that reads back as the same double, NULL as an
+empty field. Text that is empty, has white space around it or holds commas,
+quotes or line ends is quoted, with inner quotes doubled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline import schemas
 
@@ -27,10 +28,33 @@ _COMMON = {
 }
 
 
+def _amount_text(amount: Column) -> Column:
+    """Plain digits; exponents stay only where plain digits would change the value."""
+    text = amount.cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    return F.when(text.contains("E") & (plain.try_cast("double") == amount), plain).otherwise(text)
+
+
+def _quoted(text: Column) -> Column:
+    needed = (text == "") | text.rlike(r'[",\r\n]|^\s|\s$')
+    return F.when(needed, F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write the transaction columns of ``df`` as header CSV, replacing ``path``."""
-    (df.select(*schemas.TXN_FIELDS).write.mode("overwrite").options(**_COMMON)
-     .option("emptyValue", '""').csv(path))
+    """Write the transaction columns of ``df`` as header CSV, replacing ``path``.
+
+    Each row becomes one text, since Spark's CSV writer quotes neither
+    surrounding spaces nor writes large amounts as plain digits. The writer
+    then adds the header; its own quoting is off. It would still quote text with
+    line feeds, so such a row is written as the lines it consists of.
+    """
+    fields = {**{c: _quoted(F.col(c)) for c in ("transaction_id", "customer_id", "merchant")},
+              "amount": _amount_text(F.col("amount")),
+              "timestamp": F.date_format("timestamp", TIMESTAMP_FORMAT)}
+    line = F.concat_ws(",", *[F.coalesce(fields[c], F.lit("")) for c in schemas.TXN_FIELDS])
+    (df.select(F.explode(F.split(line, "\n")).alias(",".join(schemas.TXN_FIELDS))).write.mode("overwrite")
+     .options(header="true", quote="", sep="\u0001", ignoreLeadingWhiteSpace="false",
+              ignoreTrailingWhiteSpace="false").csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema=schemas.TRANSACTION,
