@@ -21,19 +21,22 @@ from ledgerline.sources.tables import open_folder
 from ledgerline.streaming import jobs as S
 
 
-def streaming_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest landing files continuously; the good lines of every accepted file."""
+def streaming_landing_ingest(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Ingest landing files continuously into a table of their own; the good lines of every accepted file.
+
+    Called again with the ``run`` folder of a stopped run, it resumes there.
+    """
     t = open_folder(spark, folder)
-    run = new_run_dir(spark, "streaming_landing_ingest")
-    table = clone_of_folder(spark, folder, f"{run}/table")
+    run = run or new_run_dir(spark, "streaming_landing_ingest")
+    table = VersionedTable(spark, f"{run}/table")
     S.ingest_landing_stream(spark, t.path("landing_lines"), table, run)
     return S.read_partitioned(spark, f"{run}/accepted", schemas.ACCEPTED_ROW)
 
 
-def streaming_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Route bad landing lines to a quarantine table as files arrive."""
+def streaming_quarantine(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Route bad landing lines to a quarantine table as files arrive; resumes in a given ``run`` folder."""
     t = open_folder(spark, folder)
-    run = new_run_dir(spark, "streaming_quarantine")
+    run = run or new_run_dir(spark, "streaming_quarantine")
     S.quarantine_stream(spark, t.path("landing_lines"), run)
     return S.read_partitioned(spark, f"{run}/quarantine", schemas.QUARANTINE_ROW)
 

@@ -54,10 +54,10 @@ def ingest_landing_stream(spark: SparkSession, lines_path: str, table: Versioned
     ``<root>/checkpoint``.
     """
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        report = ingest_plan.ingest(table, batch, f"{root}/quarantine", skip_done=True)
-        taken = broadcast_if_small(report.where(F.col("status") == ingest_plan.COMMITTED).select("batch_id"))
-        write_accepted(landing.judged_lines(batch.join(taken, "batch_id", "left_semi")),
-                       f"{root}/accepted")
+        ingest_plan.ingest(table, batch, f"{root}/quarantine", skip_done=True)
+        # Also the files that the log names already: a run stopped after the
+        # commit has them in the table but not yet here.
+        write_accepted(landing.judged_lines(batch), f"{root}/accepted")
 
     _run(parquet_stream(spark, lines_path, schemas.LANDING_LINE, max_files), handle,
          f"{root}/checkpoint")
