@@ -23,7 +23,9 @@ def judged(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_landing_rows(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
     """A verdict for every non-blank landing data line; bad lines go to quarantine."""
-    j = judged(spark, folder)
+    shared_root(spark)
+    # Parsed once, for the quarantine and for the verdicts.
+    j = judged(spark, folder).select("batch_id", "line_no", "verdict", "line").checkpoint(eager=True)
     path = quarantine_path or f"{new_run_dir(spark, 'validate_landing_rows')}/quarantine"
     write_quarantine(landing.quarantine_rows(j), path)
     return landing.verdicts(j)

@@ -81,8 +81,9 @@ def serve_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     fresh = latest_totals(spark, folder).checkpoint(eager=True)
     fresh.where(F.col("customer_id").isNull() | F.col("transaction_date").isNull()) \
         .write.mode("overwrite").parquet(f"{run}/null_key_totals")
-    served = upserted_copy(spark, t.served_totals(spark), totals.serving_rows(fresh),
-                           f"{run}/served_totals")
+    # A missing serving table is created.
+    served = ServingTable(spark, t.path("served_totals"))
+    served = upserted_copy(spark, served.read(), totals.serving_rows(fresh), f"{run}/served_totals")
     return served.read()
 
 
@@ -187,7 +188,9 @@ def touched_dates(spark: SparkSession, folder: str, v0: int, v1: int) -> DataFra
     new_rows = snapshot.restrict_to_committed(t.txn_loads(spark), log, v0 + 1, v1)
     ids = new_rows.select("transaction_id").distinct()
     snap1 = snapshot_at(spark, folder, v1)
-    affected = snap1.join(broadcast_if_small(ids), "transaction_id", "left_semi")
+    # Rows without an id are one group, as in the deduplication.
+    same_id = snap1["transaction_id"].eqNullSafe(ids["transaction_id"])
+    affected = snap1.join(broadcast_if_small(ids), same_id, "left_semi")
     return cleaning.with_transaction_date(affected).select("transaction_date").distinct()
 
 
@@ -216,6 +219,7 @@ any_overwrite AS (
 touched AS (
   SELECT DISTINCT CAST(timezone('UTC', "timestamp") AS DATE) AS d FROM snapshot_v1
   WHERE transaction_id IN (SELECT transaction_id FROM new_ids)
+     OR (transaction_id IS NULL AND EXISTS (SELECT 1 FROM new_ids WHERE transaction_id IS NULL))
 ),
 fresh_touched AS (
   SELECT f.* FROM fresh_v1 f
@@ -238,7 +242,7 @@ def incremental_totals_refresh(spark: SparkSession, folder: str, v0: int | None
     fresh = totals_at(spark, folder, v1)
     dates = touched_dates(spark, folder, v0, v1)
     if dates is not None:
-            fresh = fresh.join(broadcast_if_small(dates), "transaction_date", "left_semi")
+        fresh = fresh.join(broadcast_if_small(dates), "transaction_date", "left_semi")
     served.upsert(fresh)
     return served.read()
 

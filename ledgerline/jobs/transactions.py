@@ -9,6 +9,7 @@ from ledgerline.jobs.sql import (LATEST_BOUNDS_SQL, LATEST_KEPT, LATEST_TOTALS,
                                  SNAPSHOT_SQL, DEDUP_SQL, KEPT_SQL, DAILY_TOTALS_SQL, with_ctes)
 from ledgerline.operators import cleaning, snapshot, totals
 from ledgerline.schemas import STORED_FIELDS, TXN_FIELDS
+from ledgerline.session import shared_root
 from ledgerline.sources.tables import open_folder
 
 
@@ -110,11 +111,13 @@ FROM old
 """
 
 
-def load_history_report(spark: SparkSession, folder: str) -> DataFrame:
-    """History newest first, then the row counts of the current and oldest versions."""
+def load_history_report(spark: SparkSession, folder: str, history_rows: int = 20) -> DataFrame:
+    """Print the newest writes, newest first; return the row counts of the current and oldest versions."""
     t = open_folder(spark, folder)
     log = t.load_log(spark)
-    history = snapshot.load_history(t.txn_loads(spark), log)
+    shared_root(spark)
+    history = snapshot.load_history(t.txn_loads(spark), log).checkpoint(eager=True)
+    history.orderBy(F.desc("version")).show(history_rows, truncate=False)
     return snapshot.history_report(history, log)
 
 
@@ -339,3 +342,19 @@ FROM totals WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
 def customer_rolling_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's daily total and trailing seven-day total."""
     return totals.rolling_spend(latest_totals(spark, folder))
+
+
+WEEKLY_CUSTOMER_RETENTION_SQL = LATEST_TOTALS + """,
+weeks AS (SELECT DISTINCT customer_id, CAST(date_trunc('week', transaction_date) AS DATE) AS w
+          FROM totals WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL),
+firsts AS (SELECT customer_id, min(w) AS c FROM weeks GROUP BY ALL),
+sizes AS (SELECT c, count(*) AS n FROM firsts GROUP BY ALL)
+SELECT f.c AS cohort_week, CAST((w.w - f.c) / 7 AS INTEGER) AS weeks_after, any_value(s.n) AS cohort_size,
+       count(*) AS active_customers
+FROM weeks w JOIN firsts f USING (customer_id) JOIN sizes s ON s.c = f.c GROUP BY 1, 2
+"""
+
+
+def weekly_customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each first week buy again in later weeks."""
+    return totals.weekly_retention(latest_totals(spark, folder))

@@ -71,7 +71,8 @@ class ServingTable:
         """Create an empty table if none exists; an existing one is kept as it is."""
         if not self.exists():
             empty = self.spark.createDataFrame([], schemas.SERVED_TOTAL)
-            empty.write.mode("ignore").partitionBy("transaction_date").parquet(self.path)
+            # One empty file, so that any reader finds the columns and their types.
+            empty.coalesce(1).write.mode("ignore").parquet(self.path)
         return self
 
     def read(self) -> DataFrame:

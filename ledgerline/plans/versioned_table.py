@@ -136,8 +136,9 @@ class VersionedTable:
 
     def _write_rows(self, rows: DataFrame) -> None:
         """Write rows that carry ``load_version``; each version's folder is replaced whole."""
-        cores = self.spark.sparkContext.defaultParallelism
-        (rows.select(*schemas.STORED_FIELDS).repartitionByRange(cores, "load_version", "transaction_id")
+        # The time parts rows without an id, or of one repeated id, over several tasks.
+        (rows.select(*schemas.STORED_FIELDS)
+         .repartitionByRange("load_version", "transaction_id", "timestamp")
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_version").parquet(self.data_dir))

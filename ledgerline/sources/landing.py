@@ -170,11 +170,11 @@ def quarantine_rows(judged: DataFrame) -> DataFrame:
 
 
 def batch_schema_check(lines: DataFrame) -> DataFrame:
-    """Per batch: header status and the number of non-blank data lines."""
-    counts = data_lines(lines).groupBy("batch_id").agg(F.count(F.lit(1)).alias("data_lines"))
-    return (headers(lines).join(counts, "batch_id", "left")
-            .select("batch_id", "status", F.coalesce("data_lines", F.lit(0)).cast("long")
-                    .alias("data_lines")))
+    """Per batch: header status and the number of non-blank data lines; without a header it is refused."""
+    is_data = (F.col("line_no") >= 1) & (strip_line(F.col("line"), F.col("line_no")) != "")
+    counts = lines.groupBy("batch_id").agg(F.count(F.when(is_data, 1)).alias("data_lines"))
+    return (counts.join(headers(lines), "batch_id", "left")
+            .select("batch_id", F.coalesce("status", F.lit(REFUSED)).alias("status"), "data_lines"))
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
