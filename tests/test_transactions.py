@@ -30,6 +30,7 @@ CASES = [
     (J.inject_duplicates, J.INJECT_DUPLICATES_SQL, False),
     (J.load_column_stats, J.LOAD_COLUMN_STATS_SQL, False),
     (J.customer_rolling_spend, J.CUSTOMER_ROLLING_SPEND_SQL, False),
+    (J.weekly_customer_retention, J.WEEKLY_CUSTOMER_RETENTION_SQL, False),
 ]
 
 
