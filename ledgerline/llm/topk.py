@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # Candidates, and queries, that meet in one group.
 BLOCK_ROWS = 8_192
 # Share of the longest list's range down to which the lists are read, step by step.
-LEVELS = (0.30, 0.18, 0.10, 0.05)
+LEVELS = (0.20, 0.10, 0.05)
 RESULT = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -30,7 +30,7 @@ class SortedLists:
         self.vectors = vectors
         order = np.argsort(vectors, axis=0, kind="stable")
         ranked = np.take_along_axis(vectors, order, axis=0).T.astype(np.float64)
-        up, down = order.T.astype(np.int32), order[::-1].T.astype(np.int32)
+        up, down = order.T, order[::-1].T
         self.span = ranked[:, -1] - ranked[:, 0]
         # For a negative weight the smallest component adds most.
         self.ids = (np.ascontiguousarray(down), np.ascontiguousarray(up))
@@ -45,7 +45,8 @@ class SortedLists:
         weights = np.abs(query).astype(np.float64)
         spans = weights * self.span
         lists = [(d, int(query[d] < 0)) for d in np.flatnonzero(spans).tolist()]
-        read, seen = np.zeros(n), np.zeros(n)
+        # One sum per candidate holds what was read and, as multiples of ``unit``, in how many lists.
+        sums, unit = np.zeros(n), 2.0 * spans.sum() + 1
         done = dict.fromkeys(range(len(query)), 0)
         for share in LEVELS if n > 4 * k else ():
             level = share * spans.max()
@@ -59,9 +60,9 @@ class SortedLists:
                 done[d] = stop
             if not ids:
                 break
-            ids = np.concatenate(ids)
-            read += np.bincount(ids, np.concatenate(added), n)
-            seen += np.bincount(ids, minlength=n)
+            sums += np.bincount(np.concatenate(ids), np.concatenate(added) + unit, n)
+            seen = np.floor(sums / unit)
+            read = sums - seen * unit
             # A candidate not met in a list lies below the level there.
             upper = read - level * seen + np.minimum(spans, level).sum()
             bar = np.partition(read, n - k)[n - k]
@@ -127,8 +128,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         return top_k_of_block(q["vec_id"].to_numpy(), matrix(q["vector"]),
                               c["vec_id"].to_numpy(), matrix(c["vector"]), k)
 
-    blocks = ["block", "query_block"]
-    found = asked.groupBy(*blocks).cogroup(candidates.groupBy(*blocks)).applyInPandas(search, RESULT)
+    # A task for each pair of blocks: their rows are few but their work is not.
+    blocks, n_tasks = ["block", "query_block"], n_blocks * n_query_blocks
+    asked, candidates = (df.repartition(n_tasks, *blocks).groupBy(*blocks) for df in (asked, candidates))
+    found = asked.cogroup(candidates).applyInPandas(search, RESULT)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
