@@ -26,6 +26,8 @@ from ledgerline.llm.words import NO_LETTER, slices, word_hashes
 PRIOR_DOCS = 50.0
 # Standard errors by which a word's log-odds must exceed zero.
 LEAST_Z = 3.3
+# Log-odds below which a word says little, however often it was counted.
+LEAST_LOG_ODDS = 3.0
 # Words considered: the most frequent ones of toxic documents.
 MOST_WORDS = 100_000
 # What a word without clear log-odds takes from a running segment.
@@ -147,7 +149,8 @@ def fit(docs: DataFrame, labels: DataFrame, most_labels: int = 200_000) -> Model
     with_word = in_toxic + prior, in_other + prior
     without = n_toxic + PRIOR_DOCS - with_word[0] + 0.5, n_other + PRIOR_DOCS - with_word[1] + 0.5
     log_odds = np.log(with_word[0] / without[0]) - np.log(with_word[1] / without[1])
-    clear = log_odds / np.sqrt(1 / with_word[0] + 1 / with_word[1]) >= LEAST_Z
+    errors = np.sqrt(1 / with_word[0] + 1 / with_word[1])
+    clear = (log_odds >= LEAST_LOG_ODDS) & (log_odds >= LEAST_Z * errors)
     return Model(words[clear], log_odds[clear])
 
 
