@@ -19,8 +19,8 @@ from itertools import chain, filterfalse
 import numpy as np
 import regex
 
-# Words kept by one worker; the memory they take stays near 300 MB.
-CACHED_WORDS = 600_000
+# Runs of text kept by one worker; the memory they take stays near 300 MB.
+CACHED_RUNS = 1_200_000
 # How byte-level BPE cuts text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Byte-level vocabularies write a byte as the character of that number, and the
@@ -44,33 +44,40 @@ class TextEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.words: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.runs: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _learn(self, spaced_words: set[str]) -> None:
+    def _word(self, word: str) -> bytes:
+        if word.isascii() and word[1:].isalpha():
+            letters = word.replace(" ", "Ġ")
+        else:
+            letters = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+
+    def _learn(self, runs: set[str]) -> None:
         """Encode each new run between spaces, word by word."""
-        tokenize, known = self.tokenizer.model.tokenize, {}
-        for run in spaced_words:
-            ids = b""
-            for word in WORDS.findall(run):
-                if word not in known:
-                    letters = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-                    known[word] = array("I", [t.id for t in tokenize(letters)]).tobytes()
-                ids += known[word]
-            self.words[run] = ids
+        for run in runs:
+            stem = run[:-1]
+            if run[1:].isalpha() and (run[0] == " " or run[0].isalpha()):
+                self.runs[run] = self._word(run)
+            elif run[-1] in ".,;:!?" and stem[1:].isalpha() and (stem[0] == " " or stem[0].isalpha()):
+                self.runs[run] = (self.runs.get(stem) or self._word(stem)) + self._word(run[-1])
+            else:
+                self.runs[run] = b"".join(map(self._word, WORDS.findall(run)))
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a NULL text has none."""
         cut = [text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
                if text and evenly_spaced(text) else None for text in texts]
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        self._learn(set(filterfalse(self.words.__contains__, chain.from_iterable(filter(None, cut)))))
-        ids_of = self.words.__getitem__
-        for text, words in zip(texts, cut):
-            yield b"".join(map(ids_of, words)) if words else self.whole(text or "")
+        if len(self.runs) > CACHED_RUNS:
+            self.runs.clear()
+        self._learn(set(filterfalse(self.runs.__contains__, chain.from_iterable(filter(None, cut)))))
+        ids_of = self.runs.__getitem__
+        for text, runs in zip(texts, cut):
+            yield b"".join(map(ids_of, runs)) if runs else self.whole(text or "")
 
 
 @functools.cache
