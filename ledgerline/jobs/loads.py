@@ -17,8 +17,9 @@ from ledgerline.jobs.landing import JUDGED_LANDING_SQL
 from ledgerline.jobs.transactions import latest_snapshot
 from ledgerline.plans import ingest as ingest_plan
 from ledgerline.plans.versioned_table import VersionedTable, clone_of_folder
-from ledgerline.session import new_run_dir
+from ledgerline.session import apply_runtime_settings, new_run_dir
 from ledgerline.sources import csv_files, landing
+from ledgerline.sources.landing_files import read_landing_files
 from ledgerline.sources.tables import open_folder
 
 
@@ -108,9 +109,21 @@ def resume_landing_ingest(spark: SparkSession, folder: str, table: VersionedTabl
     if table is None:
         table, run = writable_table(spark, folder, "resume_landing_ingest")
         quarantine_path = quarantine_path or f"{run}/quarantine"
-    report = ingest_plan.ingest(table, t.landing_lines(spark), quarantine_path or
-                                f"{table.root}/quarantine", skip_done=True)
-    return report.select("batch_id", "status", "rows_appended", "rows_quarantined")
+    return ingest_plan.resume(table, t.landing_lines(spark), quarantine_path or f"{table.root}/quarantine")
+
+
+def load_csv_files(spark: SparkSession, csv_path: str, table: VersionedTable,
+                   quarantine_path: str | None = None) -> DataFrame:
+    """Load a folder of CSV files into ``table``, one version per file, and report on each.
+
+    Files get the same header check, line verdicts and quarantine as stored
+    landing lines. A file that the table's log names already is skipped.
+    """
+    apply_runtime_settings(spark)
+    lines = read_landing_files(spark, csv_path)
+    names = lines.where(F.col("line_no") == 0).select("batch_id", "file_name")
+    report = ingest_plan.ingest(table, lines, quarantine_path or f"{table.root}/quarantine")
+    return names.join(report, "batch_id")
 
 
 def merge_new_transactions(spark: SparkSession, folder: str) -> DataFrame:

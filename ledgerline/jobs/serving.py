@@ -1,7 +1,9 @@
 """Jobs over the keyed serving table of daily totals.
 
-Jobs that upsert never write into the given data folder: they copy the
-serving table into a fresh folder under the shared root and upsert there.
+Jobs that upsert never write into the given data folder. They keep a serving
+table of their own: at ``served_path``, where later runs upsert in place, or
+else in a fresh folder under the shared root. It starts as a copy of the
+folder's table.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from ledgerline.jobs.sql import (LATEST_TOTALS, LATEST_VERSION, OLDEST_VERSION,
 from ledgerline.jobs.transactions import latest_totals, snapshot_at
 from ledgerline.operators import cleaning, snapshot, totals
 from ledgerline.plans import ingest as ingest_plan
-from ledgerline.plans.serving_table import ServingTable, upserted_copy
+from ledgerline.plans.serving_table import ServingTable, serve, upserted_copy
 from ledgerline.plans.versioned_table import clone_of_folder
 from ledgerline.schemas import SERVED_KEY
 from ledgerline.session import new_run_dir, shared_root
@@ -69,8 +71,8 @@ SERVE_DAILY_TOTALS_SQL = with_ctes(
     upsert_sql("served_totals", "fresh", "after")) + "SELECT * FROM after"
 
 
-def serve_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the flagship's totals (as 32-bit floats) into a copy of the serving table.
+def serve_daily_totals(spark: SparkSession, folder: str, served_path: str | None = None) -> DataFrame:
+    """Upsert the flagship's totals (as 32-bit floats) into the serving table.
 
     Totals with a NULL key are written to a report folder beside the table,
     never to the table itself.
@@ -82,9 +84,8 @@ def serve_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     fresh.where(F.col("customer_id").isNull() | F.col("transaction_date").isNull()) \
         .write.mode("overwrite").parquet(f"{run}/null_key_totals")
     # A missing serving table is created.
-    served = ServingTable(spark, t.path("served_totals"))
-    served = upserted_copy(spark, served.read(), totals.serving_rows(fresh), f"{run}/served_totals")
-    return served.read()
+    given = ServingTable(spark, t.path("served_totals")).read()
+    return serve(spark, given, totals.serving_rows(fresh), served_path or f"{run}/served_totals", computed=True).read()
 
 
 UPSERT_SERVED_TOTALS_SQL = with_ctes(
@@ -123,7 +124,7 @@ fresh AS (
 
 
 def backfill_served_range(spark: SparkSession, folder: str, start: dt.date | None = None,
-                          end: dt.date | None = None) -> DataFrame:
+                          end: dt.date | None = None, served_path: str | None = None) -> DataFrame:
     """Recompute the totals of dates ``[start, end]`` and upsert only those dates."""
     if start is None or end is None:
         start, end = default_backfill_range(spark, folder)
@@ -131,7 +132,7 @@ def backfill_served_range(spark: SparkSession, folder: str, start: dt.date | Non
     run = new_run_dir(spark, "backfill_served_range")
     fresh = totals.serving_rows(latest_totals(spark, folder)) \
         .where(F.col("transaction_date").between(F.lit(start), F.lit(end)))
-    return upserted_copy(spark, t.served_totals(spark), fresh, f"{run}/served_totals").read()
+    return serve(spark, t.served_totals(spark), fresh, served_path or f"{run}/served_totals").read()
 
 
 STALE_SERVED_KEYS_SQL = LATEST_TOTALS + """
@@ -264,7 +265,7 @@ after_ingest AS (SELECT * FROM snapshot UNION ALL SELECT * FROM new_rows)""",
     upsert_sql("served_totals", "fresh", "after")]) + "SELECT * FROM after"
 
 
-def daily_run(spark: SparkSession, folder: str) -> DataFrame:
+def daily_run(spark: SparkSession, folder: str, served_path: str | None = None) -> DataFrame:
     """One daily run: ingest every landing batch, recompute the totals over the
     new latest snapshot, and upsert them into the serving table."""
     t = open_folder(spark, folder)
@@ -274,6 +275,5 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     fresh = totals.daily_totals(cleaning.kept_rows(table.snapshot())).checkpoint(eager=True)
     fresh.where(F.col("customer_id").isNull() | F.col("transaction_date").isNull()) \
         .write.mode("overwrite").parquet(f"{run}/null_key_totals")
-    served = upserted_copy(spark, t.served_totals(spark), totals.serving_rows(fresh),
-                           f"{run}/served_totals")
-    return served.read()
+    return serve(spark, t.served_totals(spark), totals.serving_rows(fresh), served_path or f"{run}/served_totals",
+                 computed=True).read()

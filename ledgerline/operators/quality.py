@@ -18,6 +18,7 @@ from ledgerline.functions.sizing import broadcast_if_small
 from ledgerline.functions.timeutil import utc_date
 from ledgerline.operators.cleaning import SURVIVOR_ORDER, survivor_key
 from ledgerline.schemas import TXN_FIELDS
+from ledgerline.session import shared_root
 
 CONTENT = TXN_FIELDS  # a load's content: its rows as these tuples
 LATE_SECONDS = 5 * 86400
@@ -36,10 +37,11 @@ def customer_id_variants(snapshot: DataFrame) -> DataFrame:
 def duplicate_transaction_report(snapshot: DataFrame) -> DataFrame:
     """Ids stored more than once: copies, distinct contents and distinct loads."""
     content = F.struct(*TXN_FIELDS[1:])
-    return (snapshot.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id")
-            .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct(content).alias("variants"),
-                 F.countDistinct("load_version").alias("loads"))
-            .where(F.col("copies") >= 2))
+    # Two distinct counts triple the rows they read, so they only see repeated ids.
+    repeated = (snapshot.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id")
+                .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2))
+    return (snapshot.join(broadcast_if_small(repeated), "transaction_id").groupBy("transaction_id", "copies")
+            .agg(F.countDistinct(content).alias("variants"), F.countDistinct("load_version").alias("loads")))
 
 
 def ids_lost_to_dedup(snapshot: DataFrame) -> DataFrame:
@@ -60,7 +62,10 @@ def load_fingerprints(rows: DataFrame) -> DataFrame:
 
 def _confirm_same(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """Keep the (a, b) version pairs whose loads hold exactly the same row multiset."""
-    p = broadcast_if_small(pairs.select("a", "b"))
+    # A few pairs that took a scan of all rows to find: compute them once.
+    shared_root(rows.sparkSession)
+    pairs = pairs.select("a", "b").checkpoint(eager=True)
+    p = broadcast_if_small(pairs)
     candidates = p.select(F.col("a").alias("load_version")).union(p.select(F.col("b").alias("load_version")))
     counts = (rows.join(candidates.distinct(), "load_version", "left_semi")
               .groupBy("load_version", *CONTENT).agg(F.count(F.lit(1)).alias("n")))

@@ -78,20 +78,17 @@ def version_total_series(rows: DataFrame, log: DataFrame) -> DataFrame:
               .where(F.col("e").isNotNull())
               .select("seg", "load_version", "e.*"))
 
-    amount_delta = events.groupBy("load_version").agg(F.sum("d_amount").alias("d_total"))
-    key_counts = (events.groupBy("seg", *KEY, "load_version")
-                  .agg(F.sum("d_count").alias("dc")))
+    per_key = (events.groupBy("seg", *KEY, "load_version")
+               .agg(F.sum("d_count").alias("dc"), F.sum("d_amount").alias("da")))
     wk = Window.partitionBy("seg", *KEY).orderBy("load_version") \
         .rowsBetween(Window.unboundedPreceding, 0)
     present = F.sum("dc").over(wk)
-    group_delta = (key_counts.withColumn("c", present)
-                   .select("load_version",
-                           ((F.col("c") > 0).cast("int") - ((F.col("c") - F.col("dc")) > 0).cast("int"))
-                           .alias("dg"))
-                   .groupBy("load_version").agg(F.sum("dg").cast("long").alias("d_groups")))
+    deltas = (per_key.withColumn("c", present)
+              .select(F.col("load_version").alias("version"), "da",
+                      ((F.col("c") > 0).cast("int") - ((F.col("c") - F.col("dc")) > 0).cast("int")).alias("dg"))
+              .groupBy("version").agg(F.sum("da").alias("d_total"), F.sum("dg").cast("long").alias("d_groups")))
 
-    per = (bases.join(amount_delta.withColumnRenamed("load_version", "version"), "version", "left")
-           .join(group_delta.withColumnRenamed("load_version", "version"), "version", "left")
+    per = (bases.join(deltas, "version", "left")
            .select("version", "base_version",
                    F.coalesce("d_total", F.lit(0).cast("decimal(28,2)")).alias("d_total"),
                    F.coalesce("d_groups", F.lit(0).cast("long")).alias("d_groups")))

@@ -65,6 +65,31 @@ def number_versions(accepted: DataFrame, first_version: int, read_version: int |
                           version.cast("long").alias("version"), prior.cast("long").alias("read_version"))
 
 
+def _line_counts(judged: DataFrame) -> DataFrame:
+    return judged.groupBy("batch_id").agg(
+        F.count(F.when(F.col("verdict") == landing.OK, 1)).alias("ok_lines"),
+        F.count(F.when(F.col("verdict") != landing.OK, 1)).alias("bad_lines"))
+
+
+def resume(table: VersionedTable, lines: DataFrame, quarantine_path: str) -> DataFrame:
+    """Ingest what is left of ``lines`` and report on the whole, as a run that never stopped would.
+
+    Batches that the table itself committed before a stop count as committed;
+    those that the log it started from names are skipped.
+    """
+    earlier = table.own_log().where(F.col("source_file").isNotNull()) \
+        .select(F.col("source_file").alias("file_name")).distinct().checkpoint(eager=True)
+    report = ingest(table, lines, quarantine_path).select("batch_id", "status", "rows_appended", "rows_quarantined")
+    if earlier.isEmpty():
+        return report
+    again = lines.join(broadcast_if_small(earlier), "file_name", "left_semi")
+    mine = (again.select("batch_id").distinct().join(_line_counts(landing.judged_lines(again)), "batch_id", "left")
+            .select("batch_id", F.lit(COMMITTED).alias("status"),
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(name)
+                      for c, name in (("ok_lines", "rows_appended"), ("bad_lines", "rows_quarantined"))]))
+    return report.join(mine, "batch_id", "left_anti").unionByName(mine)
+
+
 def ingest(table: VersionedTable, lines: DataFrame, quarantine_path: str,
            skip_done: bool = True) -> DataFrame:
     """Ingest every batch of ``lines``; return the frozen per-batch report.
@@ -88,9 +113,7 @@ def ingest(table: VersionedTable, lines: DataFrame, quarantine_path: str,
     rows = landing.good_rows(judged).join(v, "batch_id")
     table.commit_versions(rows.select(*schemas.STORED_FIELDS), versions)
 
-    counts = judged.groupBy("batch_id").agg(
-        F.count(F.when(F.col("verdict") == landing.OK, 1)).alias("ok_lines"),
-        F.count(F.when(F.col("verdict") != landing.OK, 1)).alias("bad_lines"))
+    counts = _line_counts(judged)
     committed = F.col("status") == COMMITTED
     report = (statuses.join(counts, "batch_id", "left").join(versions.select("batch_id", "version"),
                                                               "batch_id", "left")

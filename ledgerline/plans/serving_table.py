@@ -43,12 +43,11 @@ def clustered(rows: DataFrame) -> DataFrame:
     """Range-partition by (date, customer) before a date-partitioned write.
 
     Each task then holds a contiguous run of dates, so a date folder gets few
-    files, while a very large date is still split over several tasks. One
-    range per core: the writers run in parallel, and on a large cluster each
-    file holds about 1/cores of the table.
+    files, while a very large date is still split over several tasks. There are
+    as many ranges as the session has shuffle partitions, which are sized to the data.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartitionByRange(cores, "transaction_date", "customer_id")
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(ranges, "transaction_date", "customer_id")
 
 
 def shape(rows: DataFrame) -> DataFrame:
@@ -86,41 +85,65 @@ class ServingTable:
         clustered(shape(rows)).write.mode("overwrite").partitionBy("transaction_date").parquet(self.path)
         return self
 
-    def upsert(self, rows: DataFrame, delete_keys: DataFrame | None = None) -> "ServingTable":
-        """Upsert ``rows`` by key, rewriting only the dates they touch.
+    def upsert(self, rows: DataFrame, delete_keys: DataFrame | None = None, computed: bool = False) -> "ServingTable":
+        """Upsert ``rows`` by key, rewriting only the dates on which a total changes.
 
-        ``delete_keys`` (optional) are keys to remove in the same write; a date
-        left without rows keeps its folder as it was.
+        ``delete_keys`` (optional) are keys to remove in the same call; a date
+        left without rows becomes an empty folder. ``computed`` says that
+        ``rows`` are stored already, so that reading them again costs little.
         """
-        # The new rows feed three checks and the write: compute them once.
-        shared_root(self.spark)  # a reliable checkpoint folder must be set
-        new = shape(rows).checkpoint(eager=True)
+        # The new rows feed the checks and the comparison: compute them once.
+        new = _stored_once(self.spark, rows, computed)
         check_keys(new)
         self.create()
-        keys = new.select(*KEY)
+        held = self.read().select(*[F.col(c).alias(f"held_{c}") for c in COLUMNS])
+        same = [new[c].eqNullSafe(held[f"held_{c}"]) if c not in KEY else new[c] == held[f"held_{c}"] for c in COLUMNS]
+        changed = new.join(held, same, "left_anti").checkpoint(eager=True)
+        keys = changed.select(*KEY)
         if delete_keys is not None:
-            keys = keys.unionByName(delete_keys.select(*KEY))
+            keys = keys.unionByName(delete_keys.select(*KEY)).checkpoint(eager=True)
+        if keys.isEmpty():
+            return self
         touched = broadcast_if_small(keys.select("transaction_date").distinct())
         old = self.read().join(touched, "transaction_date", "left_semi")
-        merged = old.join(keys, KEY, "left_anti").unionByName(new)
+        merged = old.join(keys, KEY, "left_anti").unionByName(changed)
+        emptied = []
+        if delete_keys is not None:  # at most one row per calendar day
+            emptied = touched.join(merged.select("transaction_date").distinct(), "transaction_date", "left_anti").collect()
         (clustered(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("transaction_date").parquet(self.path))
+        # The write above replaces only dates that still have rows.
+        no_rows = self.spark.createDataFrame([], schemas.SERVED_TOTAL).drop("transaction_date").coalesce(1)
+        for row in emptied:
+            no_rows.write.mode("overwrite").parquet(f"{self.path}/transaction_date={row[0].isoformat()}")
         return self
 
 
+def _stored_once(spark: SparkSession, rows: DataFrame, computed: bool) -> DataFrame:
+    shared_root(spark)  # a reliable checkpoint folder must be set
+    return shape(rows) if computed else shape(rows).checkpoint(eager=True)
+
+
 def copy_of(spark: SparkSession, source: DataFrame, path: str) -> ServingTable:
     """A writable serving table at ``path`` holding ``source``'s rows."""
     return ServingTable(spark, path).replace_with(source)
 
 
-def upserted_copy(spark: SparkSession, source: DataFrame, rows: DataFrame, path: str) -> ServingTable:
+def serve(spark: SparkSession, source: DataFrame, rows: DataFrame, path: str, computed: bool = False) -> ServingTable:
+    """Upsert ``rows`` into the table at ``path``; a table without data starts as a copy of ``source``."""
+    if fsutil.has_data_files(spark, path):
+        return ServingTable(spark, path).upsert(rows, computed=computed)
+    return upserted_copy(spark, source, rows, path, computed)
+
+
+def upserted_copy(spark: SparkSession, source: DataFrame, rows: DataFrame, path: str,
+                  computed: bool = False) -> ServingTable:
     """A writable serving table at ``path`` holding ``source`` upserted with ``rows``.
 
     Same result as copying ``source`` and then upserting, with one write
     instead of two; the new rows are checked the same way first.
     """
-    shared_root(spark)
-    new = shape(rows).checkpoint(eager=True)
+    new = _stored_once(spark, rows, computed)
     check_keys(new)
     merged = shape(source).join(new.select(*KEY), KEY, "left_anti").unionByName(new)
     return ServingTable(spark, path).replace_with(merged)

@@ -99,17 +99,17 @@ class VersionedTable:
             out = out.unionByName(p)
         return out
 
+    def own_log(self) -> DataFrame:
+        """The audit rows written to this table, without those it started from."""
+        if not fsutil.has_data_files(self.spark, self.log_dir):
+            return self.spark.createDataFrame([], schemas.LOAD_LOG)
+        return read_fixed(self.spark, self.log_dir, schemas.LOAD_LOG)
+
     def log(self) -> DataFrame:
         """Every audit row (one per committed version)."""
-        parts = [read_fixed(self.spark, p, schemas.LOAD_LOG) for p in self.base_logs]
-        if fsutil.has_data_files(self.spark, self.log_dir):
-            parts.append(self.spark.read.schema(schemas.LOAD_LOG).parquet(self.log_dir)
-                         .select(*[f.name for f in schemas.LOAD_LOG.fields]))
-        if not parts:
-            return self.spark.createDataFrame([], schemas.LOAD_LOG)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+        out = self.own_log()
+        for p in self.base_logs:
+            out = out.unionByName(read_fixed(self.spark, p, schemas.LOAD_LOG))
         return out
 
     def snapshot(self, version: int | None = None) -> DataFrame:
