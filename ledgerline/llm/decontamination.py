@@ -74,7 +74,9 @@ class Pieces:
             if len(words) < min_words:
                 continue
             errors = int(error_share * len(words))
-            cuts = [len(words) * i // (errors + 1) for i in range(errors + 2)]
+            # More pieces than needed do no harm, and a run's hash has a bounded length.
+            n_pieces = max(errors + 1, -(-len(words) // len(SHINGLE_CODES)))
+            cuts = [len(words) * i // n_pieces for i in range(n_pieces + 1)]
             for a, b in zip(cuts, cuts[1:]):
                 pieces[b - a].append((int(run_hashes(words[a:b], b - a)[0]), len(self.items), a))
             self.items.append((item_id, words.tolist(), errors))

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from ledgerline.llm.components import connected_components
+from ledgerline.llm.decontamination import Pieces
 from ledgerline.llm.near_duplicates import near_duplicates, without_near_duplicates
 from ledgerline.llm.quality import chosen_documents, resample
 from ledgerline.llm.tables import kth_largest
@@ -139,3 +140,11 @@ def test_near_duplicates_equal_brute_force(spark):
     first = docs.where("text is not null").limit(1)
     assert without_near_duplicates(docs.union(docs)).count() == len({find(i) for i in sets})
     assert near_duplicates(first).count() == 1 and near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_long_items_are_found_without_allowed_errors():
+    words = [f"word{i}" for i in range(200)]
+    pieces = Pieces([(7, " ".join(words))], error_share=0.0, min_words=8)
+    changed = " ".join(words[:100] + ["other"] + words[101:])
+    texts = [f"before {' '.join(words)} after".encode(), changed.encode()]
+    assert list(pieces.matches(texts)) == [(0, 7, 1, 200, 0)]
