@@ -1,9 +1,10 @@
 """Find toxic passages as maximum-scoring segments of word log-odds.
 
 Words get the log-odds of occurring in toxic rather than other documents, with
-a Dirichlet prior from the whole corpus that keeps rare words near zero. Words
-that speak clearly for toxicity score their log-odds, all others a small
-penalty. One linear scan then finds every maximal segment of a text. Extreme
+a Dirichlet prior from the whole corpus. A likelihood ratio test on the two
+document counts tells which words speak clearly for toxicity; a word that no
+other document holds passes it the sooner. Such words score their log-odds, all
+others a small penalty. One linear scan then finds every maximal segment of a text. Extreme
 value statistics tell how many segments of such a score chance would put into
 a text of that length; this makes short and long texts comparable, and a
 logistic curve turns the evidence into a probability.
@@ -24,8 +25,10 @@ from ledgerline.llm.words import NO_LETTER, slices, word_hashes
 
 # Documents' worth of prior counts.
 PRIOR_DOCS = 50.0
-# Standard errors by which a word's log-odds must exceed zero.
+# Standard deviations by which a word's share of toxic documents must exceed that of others.
 LEAST_Z = 3.3
+# Documents that a word's log-odds take for granted on either side, so that those of rare words stay moderate.
+LEAST_PRIOR = 0.5
 # Log-odds below which a word says little, however often it was counted.
 LEAST_LOG_ODDS = 3.0
 # Words considered: the most frequent ones of toxic documents.
@@ -92,6 +95,24 @@ def _toxic_words(docs: DataFrame, toxic: DataFrame) -> np.ndarray:
     return np.sort(np.array([r[0] for r in rows], dtype=np.int64).view(np.uint64))
 
 
+def _deviations(in_toxic: np.ndarray, in_other: np.ndarray, n_toxic: float, n_other: float) -> np.ndarray:
+    """How clearly words prefer toxic documents: the signed root of the log-likelihood ratio of their counts."""
+    share = (in_toxic + in_other) / max(n_toxic + n_other, 1.0)
+    ratio = np.zeros(len(share))
+    for n, held in ((n_toxic, in_toxic), (n_other, in_other)):
+        for seen, expected in ((held, n * share), (n - held, n * (1 - share))):
+            some = seen > 0
+            ratio[some] += 2 * seen[some] * np.log(seen[some] / expected[some])
+    return np.sign(in_toxic * n_other - in_other * n_toxic) * np.sqrt(np.maximum(ratio, 0.0))
+
+
+def _log_odds(in_toxic: np.ndarray, in_other: np.ndarray, n_toxic: float, n_other: float,
+              prior: np.ndarray) -> np.ndarray:
+    with_word = in_toxic + prior, in_other + prior
+    without = n_toxic + PRIOR_DOCS - with_word[0] + 0.5, n_other + PRIOR_DOCS - with_word[1] + 0.5
+    return np.log(with_word[0] / without[0]) - np.log(with_word[1] / without[1])
+
+
 def _places(texts: list[bytes], words: np.ndarray, likely: np.ndarray):
     """Where the sorted ``words`` occur: (first word of each text, places, which word)."""
     hashes, first = word_hashes(texts, NO_LETTER)
@@ -146,12 +167,9 @@ def fit(docs: DataFrame, labels: DataFrame, most_labels: int = 200_000) -> Model
     n_docs, n_toxic, n_other = totals[:, -1]
     everywhere, in_toxic, in_other = totals[:, :-1]
     prior = PRIOR_DOCS * np.maximum(everywhere, 0.5) / max(n_docs, 1.0)
-    with_word = in_toxic + prior, in_other + prior
-    without = n_toxic + PRIOR_DOCS - with_word[0] + 0.5, n_other + PRIOR_DOCS - with_word[1] + 0.5
-    log_odds = np.log(with_word[0] / without[0]) - np.log(with_word[1] / without[1])
-    errors = np.sqrt(1 / with_word[0] + 1 / with_word[1])
-    clear = (log_odds >= LEAST_LOG_ODDS) & (log_odds >= LEAST_Z * errors)
-    return Model(words[clear], log_odds[clear])
+    counts = in_toxic, in_other, n_toxic, n_other
+    clear = (_log_odds(*counts, prior) >= LEAST_LOG_ODDS) & (_deviations(*counts) >= LEAST_Z)
+    return Model(words[clear], _log_odds(*counts, np.maximum(prior, LEAST_PRIOR))[clear])
 
 
 def segments(docs: DataFrame, labels: DataFrame, model: Model, most_labels: int = 200_000) -> DataFrame:

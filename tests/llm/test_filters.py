@@ -76,6 +76,16 @@ def test_toxicity_on_held_out_documents(spark, labelled):
     assert score_toxicity(docs.limit(0), labels).count() == 0
 
 
+def test_rare_words_of_toxic_documents_only_count(spark):
+    rng = random.Random(5)
+    texts = []
+    for i in range(3000):  # made-up insults, each in six toxic documents and in no other
+        texts.append((i, " ".join(_prose(rng, 40) + ([f"insult{i // 50 % 10}"] if i % 50 == 0 else []))))
+    labels = spark.createDataFrame([(i, int(i % 50 == 0)) for i in range(2500)], "doc_id bigint, toxic int")
+    flagged = score_toxicity(_docs(spark, texts), labels).where("score >= 0.5").select("doc_id").collect()
+    assert sorted(r.doc_id for r in flagged) == list(range(0, 3000, 50))
+
+
 def _segments_by_definition(scores):
     """Take the best segment, then the same left and right of it."""
     best = max(((sum(scores[a:b]), a - b, a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)),
