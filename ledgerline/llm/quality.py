@@ -61,14 +61,29 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      ["bucket", "raw", "good"])
 
 
-def _weigh(ratio: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _own_share(buckets: np.ndarray, owner: np.ndarray, n: int, good: np.ndarray) -> np.ndarray:
+    """What counting each of ``n`` texts in the good model, too, has added to the text's weight."""
+    own, times = np.unique(owner * len(good) + buckets, return_counts=True)
+    of, bucket = own // len(good), own % len(good)
+    total, size = good.sum(), np.bincount(owner, minlength=n)
+    return (np.bincount(of, times * (np.log(good[bucket]) - np.log(good[bucket] - times)), n)
+            - size * (np.log(total) - np.log(total - size)))
+
+
+def _weigh(good: np.ndarray, raw: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Weigh each text by the counts of other good documents, so that labelled and new ones compare."""
+    ratio = np.log(good / good.sum()) - np.log(raw / raw.sum())
+
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in _each_slice(batches):
             buckets, owner = features(texts)
+            weights = np.bincount(owner, ratio[buckets], len(texts)).astype(np.float64)
+            counted = np.array([label == 1 for label in batch.column("label").to_pylist()], dtype=bool)[owner]
+            weights -= _own_share(buckets[counted], owner[counted], len(texts), good)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("label"),
                  pa.array(np.bincount(owner, minlength=len(texts)).astype(np.int64)),
-                 pa.array(np.bincount(owner, ratio[buckets], len(texts)).astype(np.float64))],
+                 pa.array(weights)],
                 ["doc_id", "label", "n_features", "weight"])
     return weigh
 
@@ -111,9 +126,8 @@ def resample(docs: DataFrame, labels: DataFrame, most_labels: int = 200_000, see
     for bucket, n_raw, n_good in counts:
         raw[bucket] += n_raw
         good[bucket] += n_good
-    ratio = np.log(good / good.sum()) - np.log(raw / raw.sum())
 
-    scored = keep(joined.mapInArrow(_weigh(ratio), "doc_id bigint, label int, n_features bigint, weight double"))
+    scored = keep(joined.mapInArrow(_weigh(good, raw), "doc_id bigint, label int, n_features bigint, weight double"))
     bar = _best_bar(scored)
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "weight"), F.lit(1 << 40)) + 0.5) / (1 << 40)
     drawn = scored.select("doc_id", "weight", F.when(F.col("n_features") > 0, F.floor(

@@ -53,6 +53,17 @@ def test_quality_keeps_good_and_drops_junk(spark, labelled):
     assert resample(docs.limit(0), labels).count() == 0
 
 
+def test_quality_keeps_long_good_documents_without_a_label(spark):
+    rng = random.Random(6)
+    texts = []  # made-up prose with many rare words; every fifth text is short junk
+    for i in range(400):
+        words = _prose(rng, 300, 20_000) if i % 5 else [f"{w.upper()}!!" for w in _prose(rng, 12)]
+        texts.append((i, " ".join(words)))
+    labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(200)], "doc_id bigint, quality int")
+    kept = {r.doc_id for r in chosen_documents(_docs(spark, texts), labels).select("doc_id").collect()}
+    assert [i for i in range(200, 400) if i % 5 and i not in kept] == []
+
+
 def test_kth_largest(spark):
     values = [random.Random(4).randrange(-10**12, 10**12) for _ in range(500)] + [7] * 50
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v bigint")
