@@ -3,7 +3,8 @@
 A page is cut into blocks. Text in a declared article is kept, also where
 other pages quote it. All other text of a host's pages is laid end to end and
 sorted as a suffix array; a long run of words that two differing pages share
-is the host's boilerplate, and blocks made of it go. Of what then remains
+is the host's boilerplate, and blocks made of it go. The pages of a large host are
+sorted in parts; hashes of their runs tell what pages of all parts share. Of what then remains
 outside an article, text in elements that are no article by their markup
 (menus, forms, adverts, comments) goes as well.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 from itertools import groupby
 from operator import itemgetter
@@ -22,10 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.sizing import broadcast_if_small
+from ledgerline.llm.words import SHINGLE_CODES, mix, word_hashes
 
 # Words in a row that make a repetition boilerplate; the end of a block counts as a word.
 REPEATED_WORDS = 6
-# Pages of one host compared with each other; a larger host is split.
+# Pages of one host sorted together; the parts of a larger host exchange what they repeat.
 PAGES_TOGETHER = 2_000
 
 ARTICLE, OPEN, ASIDE = 2, 1, 0
@@ -134,11 +137,47 @@ def repeated_words(streams: list[list[str]], run: int = REPEATED_WORDS) -> list[
     return np.split(np.cumsum(steps[:-1]) > 0, np.cumsum(sizes)[:-1])
 
 
-def host_texts(pages: list[list[tuple[int, str]]]) -> list[str]:
-    """The main text of each page of one host, from the blocks of all of them."""
+def outside_words(blocks: list[tuple[int, str]]) -> list[list[str]]:
+    """The words of each block outside an article, and a line feed for the block's end."""
+    return [text.split(" ") + ["\n"] for kind, text in blocks if kind != ARTICLE]
+
+
+def _as_bytes(blocks: list[list[str]]) -> bytes:
+    # The end of a block becomes a byte that no text holds.
+    return " ".join(w for b in blocks for w in b).encode("utf-8", "surrogatepass").replace(b"\n", b"\xff")
+
+
+def run_hashes(blocks: list[list[str]], run: int = REPEATED_WORDS) -> np.ndarray:
+    """A hash of every run of ``run`` words of a page, in page order."""
+    words, _ = word_hashes([_as_bytes(blocks)])
+    n = max(0, len(words) - run + 1)
+    sums = np.zeros(n, dtype=np.uint64)
+    for i in range(run):
+        sums += words[i:i + n] * SHINGLE_CODES[i]
+    return mix(sums).view(np.int64)
+
+
+def _in_runs(blocks: list[list[str]], repeated: np.ndarray, run: int = REPEATED_WORDS) -> np.ndarray:
+    """For each word of a page, whether it lies in one of the ``repeated`` runs."""
+    hits = np.isin(run_hashes(blocks, run), repeated)
+    marks = np.zeros(sum(map(len, blocks)), dtype=bool)
+    for i in range(run if len(hits) else 0):
+        marks[i:i + len(hits)] |= hits
+    return marks
+
+
+def host_texts(pages: list[list[tuple[int, str]]], repeated: Iterable[int] = ()) -> list[str]:
+    """The main text of each page of one host, from the blocks of all of them.
+
+    ``repeated`` has the hashes of runs that the host's pages elsewhere share with these.
+    """
     has_article = [any(kind == ARTICLE for kind, _ in blocks) for blocks in pages]
-    outside = [[text.split(" ") + ["\n"] for kind, text in blocks if kind != ARTICLE] for blocks in pages]
+    outside = [outside_words(blocks) for blocks in pages]
     covered = repeated_words([[w for block in blocks for w in block] for blocks in outside])
+    known = np.array(list(repeated), dtype=np.int64)
+    if len(known):
+        covered = [marks if article else marks | _in_runs(blocks, known)
+                   for marks, article, blocks in zip(covered, has_article, outside)]
     texts = []
     for blocks, article, others, marks in zip(pages, has_article, outside, covered):
         ends = np.cumsum([len(b) for b in others]).tolist()
@@ -152,6 +191,38 @@ def host_texts(pages: list[list[tuple[int, str]]]) -> list[str]:
     return texts
 
 
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(c.to_pylist() for c in batch.columns))
+
+
+def _repeated_runs(parted: DataFrame) -> DataFrame:
+    """``host``, ``part`` and ``run``: what a part needs to know of the runs that differing pages of its host share.
+
+    Only pages without an article need it, but all pages tell what is repeated.
+    """
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for host, part, html in _rows(batches):
+            blocks = page_blocks(html)
+            outside = outside_words(blocks)
+            found = np.unique(run_hashes(outside))
+            page = int.from_bytes(blake2b(_as_bytes(outside), digest_size=8).digest(), "little", signed=True)
+            needed = all(kind != ARTICLE for kind, _ in blocks)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([host] * len(found), pa.string()), pa.array([part] * len(found), pa.int64()), pa.array(found),
+                 pa.array([page] * len(found), pa.int64()), pa.array([needed] * len(found), pa.bool_())],
+                ["host", "part", "run", "page", "needed"])
+
+    by_part = (parted.select("host", "part", "html")
+               .mapInArrow(runs, "host string, part bigint, run bigint, page bigint, needed boolean")
+               .groupBy("host", "run", "part")
+               .agg(F.min("page").alias("low"), F.max("page").alias("high"), F.max("needed").alias("needed")))
+    return (by_part.groupBy("host", "run")
+            .agg(F.min("low").alias("low"), F.max("high").alias("high"),
+                 F.collect_list(F.when(F.col("needed"), F.col("part"))).alias("parts"))
+            .where("low < high").select("host", F.explode("parts").alias("part"), "run"))
+
+
 def extract_pages(pages: DataFrame) -> DataFrame:
     """The main text of every row of ``pages`` (``page_id``, ``url``, ``html``).
 
@@ -159,27 +230,33 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     and blocks are joined by line feeds in page order. A NULL or empty html, or
     a page without an article, gives an empty text. Pages without a host are
     compared among themselves. Repeated rows each give a row. Pages of a host
-    meet in groups of bounded size, so a host may hold any share of all pages.
+    meet in groups of bounded size, which learn from each other what the host
+    repeats, so a host may hold any share of all pages.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]+)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", F.col("html").cast("string"), host.alias("host"))
     large = broadcast_if_small(pages.groupBy("host").count().where(F.col("count") > PAGES_TOGETHER)
                                .select("host", F.ceil(F.col("count") / PAGES_TOGETHER).alias("parts")))
     parted = pages.join(large, "host", "left").withColumn(
-        "part", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1)))).drop("parts")
+        "part", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1))))
+    repeated = _repeated_runs(parted.where("parts is not null"))
     id_type = pages.schema["page_id"].dataType.simpleString()
 
-    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            yield from zip(*(c.to_pylist() for c in batch.columns))
-
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, group in groupby(rows(batches), itemgetter(0, 1)):
-            _, _, page_ids, urls, htmls = zip(*group)
+        for _, group in groupby(_rows(batches), itemgetter(0, 1)):
+            page_ids, urls, blocks, runs = [], [], [], []
+            for _, _, page_id, url, html, run in group:
+                if run is not None:
+                    runs.append(run)
+                    continue
+                page_ids.append(page_id)
+                urls.append(url)
+                blocks.append(page_blocks(html))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(page_ids), pa.array(urls, pa.string()),
-                 pa.array(host_texts([page_blocks(h) for h in htmls]), pa.string())], ["page_id", "url", "text"])
+                [pa.array(page_ids), pa.array(urls, pa.string()), pa.array(host_texts(blocks, runs), pa.string())],
+                ["page_id", "url", "text"])
 
-    return (parted.select("host", "part", "page_id", "url", "html").repartition("host", "part")
+    return (parted.select("host", "part", "page_id", "url", "html", F.lit(None).cast("bigint").alias("run"))
+            .unionByName(repeated, allowMissingColumns=True).repartition("host", "part")
             .sortWithinPartitions("host", "part")
             .mapInArrow(extract, f"page_id {id_type}, url string, text string"))

@@ -106,6 +106,16 @@ def test_unmarked_boilerplate_is_found_by_repetition():
     assert host_texts([page_blocks(page.format("Same story"))] * 2)[0].count("\n") == 2
 
 
+def test_boilerplate_is_found_across_the_parts_of_a_large_host(spark, monkeypatch):
+    monkeypatch.setattr("ledgerline.llm.pages.PAGES_TOGETHER", 2)
+    notice = "<div>Our office stays closed on the first day of spring</div>"
+    # Each story is its page's own; the notice stands on three of 60 pages.
+    own = {i: f"Story {i} tells of {i * 7} things and {i * 3} places" for i in range(60)}
+    pages = spark.createDataFrame([(i, f"https://a.example/{i}", f"<div>{t}</div>{notice if i % 20 == 0 else ''}")
+                                   for i, t in own.items()], "page_id bigint, url string, html string")
+    assert {r.page_id: r.text for r in extract_pages(pages).collect()} == own
+
+
 def test_snapshots_collapse_to_the_longest_conversation(spark):
     # Made-up chat turns.
     turns = ["hi", "hello", None, "bye"]
