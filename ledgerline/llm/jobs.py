@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.sizing import broadcast_if_small
 from ledgerline.llm.chat import maximal_conversations
 from ledgerline.llm.decontamination import find_items
 from ledgerline.llm.near_duplicates import near_duplicates
@@ -18,6 +20,7 @@ from ledgerline.llm.tables import read_spread, read_table
 from ledgerline.llm.token_files import read_token_files, write_token_files
 from ledgerline.llm.topk import scaled, top_k
 from ledgerline.llm.toxicity import score_toxicity
+from ledgerline.llm.vector_codes import compress
 from ledgerline.session import new_run_dir
 
 
@@ -90,3 +93,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of all pages."""
     texts = extract_pages(read_table(spark, folder, "pages", "page_id", "url", "html"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings as codes of 8 parts with 16 entries each, and what the codes lose."""
+    vectors = read_table(spark, folder, "embeddings", "vec_id", "label", scaled(scale=4096).alias("vector"))
+    codes, codebooks = compress(vectors, parts=8, entries=16, rounds=6)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    labels = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(broadcast_if_small(labels), F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
