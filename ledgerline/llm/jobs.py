@@ -14,6 +14,7 @@ from ledgerline.llm.decontamination import find_items
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.pages import extract_pages
+from ledgerline.llm.pattern_packing import pack_by_patterns
 from ledgerline.llm.quality import resample
 from ledgerline.llm.sharding import shard_by_bytes
 from ledgerline.llm.tables import read_spread, read_table
@@ -58,6 +59,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def tightly_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of all documents in as few sequences of at most 1024 tokens as possible."""
+    docs = read_spread(spark, folder, "documents", "doc_id", "text")
+    return pack_by_patterns(docs, tokenizer_file()).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def training_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged conversation that is no beginning of another, as one text."""
     return maximal_conversations(read_table(spark, folder, "conversations", "conv_id", "turn", "role", "text"))

@@ -8,7 +8,7 @@ and sequences of one length form a bucket that batches without any padding.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,32 @@ def piece_lengths(n_tokens: int, limit: int) -> list[int]:
         1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
 
 
+def cut_documents(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int,
+                  lengths_of: Callable[[int], list[int]]) -> Iterator[pa.RecordBatch]:
+    """Encode batches of ``doc_id`` and ``text``, end each document with ``end_id``, and cut it.
+
+    ``lengths_of`` gives the lengths of the pieces for a number of ids.
+    """
+    end = np.array([end_id], dtype="<u4").tobytes()
+    encode = encoder(tokenizer_file).encode
+    for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
+        doc_ids, starts, lengths, pieces, totals = [], [], [], [], []
+        for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
+            ids += end
+            start = 0
+            for length in lengths_of(len(ids) // 4):
+                doc_ids.append(doc_id)
+                starts.append(start)
+                lengths.append(length)
+                pieces.append(ids[4 * start:4 * (start + length)])
+                totals.append(len(ids) // 4)
+                start += length
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(doc_ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()),
+             pa.array(pieces, pa.binary()), pa.array(totals, pa.int64())],
+            ["doc_id", "start", "length", "ids", "doc_tokens"])
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, limit: int = 2048) -> DataFrame:
     """One row per piece of every document of ``docs`` (``doc_id``, ``text``).
 
@@ -41,26 +67,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, limit:
     """
     if limit < 1 or limit & (limit - 1):
         raise ValueError("limit must be a power of two")
-    end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_file).encode
-        for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
-            doc_ids, starts, lengths, pieces, totals = [], [], [], [], []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
-                ids += end
-                start = 0
-                for length in piece_lengths(len(ids) // 4, limit):
-                    doc_ids.append(doc_id)
-                    starts.append(start)
-                    lengths.append(length)
-                    pieces.append(ids[4 * start:4 * (start + length)])
-                    totals.append(len(ids) // 4)
-                    start += length
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()),
-                 pa.array(pieces, pa.binary()), pa.array(totals, pa.int64())],
-                ["doc_id", "start", "length", "ids", "doc_tokens"])
+        return cut_documents(batches, tokenizer_file, end_id, lambda n: piece_lengths(n, limit))
 
     pieces = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
     return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(),

@@ -4,7 +4,8 @@ A byte-level BPE tokenizer first cuts a text into words and then encodes every
 word by itself. Most words of a corpus repeat, so each Python worker keeps the
 ids of the words it has met and asks the tokenizer's model only for new ones.
 A text with other white space than single spaces and line feeds could cut its
-words elsewhere; it goes to the tokenizer as a whole. Both ways give the ids
+words elsewhere, and one that holds the name of a special token gets that
+token's id; such texts go to the tokenizer as a whole. Both ways give the ids
 that encoding the whole text gives.
 """
 
@@ -38,15 +39,18 @@ def evenly_spaced(text: str) -> bool:
 
 
 class TextEncoder:
-    """Encodes texts with one tokenizer file; special tokens in a text are ordinary text."""
+    """Encodes texts with one tokenizer file, as the tokenizer itself does."""
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.runs: dict[str, bytes] = {}
 
+    def by_words(self, text: str | None) -> bool:
+        return bool(text) and evenly_spaced(text) and not any(name in text for name in self.added)
+
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
@@ -71,7 +75,7 @@ class TextEncoder:
     def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a NULL text has none."""
         cut = [text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-               if text and evenly_spaced(text) else None for text in texts]
+               if self.by_words(text) else None for text in texts]
         if len(self.runs) > CACHED_RUNS:
             self.runs.clear()
         self._learn(set(filterfalse(self.runs.__contains__, chain.from_iterable(filter(None, cut)))))

@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ledgerline.llm.packing import pack_documents, piece_lengths, write_buckets
+from ledgerline.llm.pattern_packing import full_patterns, pack_by_patterns, plan_patterns
 from ledgerline.llm.sharding import differencing, shard_by_bytes
 from ledgerline.llm.token_files import pack_ids, read_token_files, unpack_ids, write_token_files
 from ledgerline.llm.tokens import as_ids, encoder
@@ -53,6 +54,51 @@ def test_pieces_are_powers_of_two_and_rebuild_documents(docs, tokenizer_file, ex
     assert "bucket=2048" in os.listdir(f"{tmp_path}/buckets")
 
 
+def test_patterns_fill_sequences():
+    lengths = np.array([1, 3, 4, 5, 9])
+    found = {tuple(p) for p in full_patterns(lengths, 10).tolist()}
+    assert found == {tuple(sorted((a, b, 10 - a - b))) for a in [0, *lengths] for b in lengths if 10 - a - b in lengths}
+
+
+@pytest.mark.parametrize("counts, sequences", [
+    ({}, 0), ({10: 3}, 3), ({6: 4, 4: 4}, 4), ({1: 1000}, 100), ({7: 2, 2: 2, 1: 2}, 2), ({3: 7, 4: 9}, 7)])
+def test_plan_uses_up_the_histogram(counts, sequences):
+    histogram = np.zeros(11, dtype=np.int64)
+    for length, n in counts.items():
+        histogram[length] = n
+    plan, used = plan_patterns(histogram, 10), np.zeros(11, dtype=np.int64)
+    for pattern, times in plan:
+        assert 0 < sum(pattern) <= 10 and times > 0
+        for length in pattern:
+            used[length] += times
+    assert (used == histogram).all() and sum(times for _, times in plan) == sequences
+
+
+def test_pattern_packing_rebuilds_documents_in_full_sequences(spark, tokenizer_file, expected):
+    texts = TEXTS + ["word " * n for n in range(1, 400)]
+    docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id bigint, text string, piece int").repartition(7)
+    rows = pack_by_patterns(docs, tokenizer_file, limit=256).collect()
+    documents, sequences = {}, {}
+    for r in sorted(rows, key=lambda r: r.piece):
+        documents.setdefault(r.doc_id, []).append(r)
+        sequences.setdefault(r.sequence_id, []).append(r)
+    total = 0
+    for i, pieces in documents.items():
+        ids = np.concatenate([as_ids(r.ids) for r in pieces]).tolist()
+        total += len(ids)
+        assert ids[-1] == 2 and (i >= len(expected) or ids[:-1] == expected[i]) and {r.doc_tokens for r in pieces} == {len(ids)}
+        assert [r.piece for r in pieces] == list(range(len(pieces)))
+        assert [r.start for r in pieces] == np.cumsum([0] + [r.length for r in pieces])[:-1].tolist()
+        assert all(r.length == 256 for r in pieces[1:])
+    assert len(documents) == len(texts)
+    for held in sequences.values():
+        held.sort(key=lambda r: r.offset)
+        ends = np.cumsum([0] + [r.length for r in held]).tolist()
+        assert [r.offset for r in held] == ends[:-1] and ends[-1] <= 256
+    assert len(sequences) <= total / 256 * 1.02 + 1
+    assert pack_by_patterns(docs.limit(0), tokenizer_file).count() == 0
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_bit_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 2**bits, 1001).astype("<u4")
