@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.sizing import broadcast_if_small
 from ledgerline.jobs import sql as _sql
 from ledgerline.jobs.transactions import latest_snapshot
-from ledgerline.operators import cleaning
+from ledgerline.operators import cleaning, outcomes
 from ledgerline.plans.ingest import write_quarantine
 from ledgerline.schemas import TXN_FIELDS
 from ledgerline.session import new_run_dir, shared_root
@@ -75,6 +75,12 @@ def landing_vs_table_conflicts(spark: SparkSession, folder: str) -> DataFrame:
                                                   same.alias("same"))
 
 
+def landing_batch_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file, how many lines a full daily run rejects, finds repeated or not positive, and counts."""
+    lines = open_folder(spark, folder).landing_lines(spark)
+    return outcomes.batch_outcome(lines, landing.judged_lines(lines), latest_snapshot(spark, folder))
+
+
 def row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Rows read from the landing files and rows in the latest snapshot."""
     landing_n = read_landing_csv(spark, folder).agg(F.count(F.lit(1)).alias("num_rows"))
@@ -138,7 +144,7 @@ def infer_landing_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = ["validate_landing_rows", "read_landing_csv", "check_batch_schema",
            "quarantine_summary_by_batch", "landing_repeated_lines", "landing_vs_table_conflicts",
-           "row_count", "infer_landing_schema", "judged", "write_quarantine"]
+           "row_count", "landing_batch_outcome", "infer_landing_schema", "judged", "write_quarantine"]
 
 
 # --- reference SQL (DuckDB) ----------------------------------------------------
@@ -257,3 +263,32 @@ SELECT j.batch_id, j.line_no, j.transaction_id,
 FROM judged j JOIN dedup d ON j.transaction_id = d.transaction_id
 WHERE j.verdict = 'ok'
 """
+
+# The rows a daily run would append, each with the line it came from.
+LANDING_BATCH_OUTCOME_SQL = JUDGED_LANDING_SQL + "," + ",".join([_sql.bounds_sql(), _sql.snapshot_sql(), """
+after_ingest AS (
+  SELECT 0 AS newer, load_version AS place, NULL AS batch_id, transaction_id, customer_id, amount, "timestamp", merchant
+  FROM snapshot
+  UNION ALL
+  SELECT 1, batch_id, batch_id, transaction_id, customer_id, amount, "timestamp", merchant FROM judged WHERE verdict = 'ok'
+),
+survivors AS (
+  SELECT * FROM (SELECT *, row_number() OVER (
+    PARTITION BY transaction_id ORDER BY "timestamp" NULLS LAST, newer, place, amount NULLS LAST,
+                                         customer_id NULLS LAST, merchant NULLS LAST) AS rn FROM after_ingest)
+  WHERE rn = 1 AND newer = 1
+),
+survived AS (
+  SELECT batch_id, count(*) AS n, count(*) FILTER (WHERE amount > 0) AS counted,
+         CAST(sum(CAST(amount AS DECIMAL(18, 2))) FILTER (WHERE amount > 0) AS DOUBLE) AS total
+  FROM survivors GROUP BY batch_id
+),
+lines AS (
+  SELECT batch_id, count(*) AS n, count(*) FILTER (WHERE verdict = 'ok') AS good FROM judged GROUP BY batch_id
+)"""]) + """
+SELECT b.batch_id, coalesce(l.n, 0) AS data_lines, coalesce(l.n - l.good, 0) AS rejected,
+       coalesce(l.good, 0) - coalesce(s.n, 0) AS repeated, coalesce(s.n - s.counted, 0) AS not_positive,
+       coalesce(s.counted, 0) AS counted, coalesce(s.total, 0) AS counted_total
+FROM (SELECT DISTINCT batch_id FROM landing_lines) b
+LEFT JOIN lines l USING (batch_id) LEFT JOIN survived s USING (batch_id)
+"""

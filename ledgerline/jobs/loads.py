@@ -126,6 +126,16 @@ def load_csv_files(spark: SparkSession, csv_path: str, table: VersionedTable,
     return names.join(report, "batch_id")
 
 
+def ingest_csv_folder(spark: SparkSession, csv_path: str, table: VersionedTable,
+                      quarantine_path: str | None = None) -> DataFrame:
+    """Load a folder of CSV files as :func:`load_csv_files` does; return the rows it added, with their file's name."""
+    report = load_csv_files(spark, csv_path, table, quarantine_path).where(F.col("version").isNotNull())
+    names = report.select(F.col("version").alias("load_version"),
+                          F.element_at(F.split("file_name", "/"), -1).alias("file_name"))
+    rows = table.stored_rows().join(broadcast_if_small(names), "load_version")
+    return rows.select("file_name", *schemas.TXN_FIELDS)
+
+
 def merge_new_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Insert landing rows whose id is neither stored nor seen on an earlier line.
 

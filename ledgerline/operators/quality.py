@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.customers import normal_id
 from ledgerline.functions.fingerprint import FINGERPRINT, multiset_fingerprint
 from ledgerline.functions.money import exact_sum, is_positive
 from ledgerline.functions.sizing import broadcast_if_small
@@ -26,9 +27,8 @@ LATE_SECONDS = 5 * 86400
 
 def customer_id_variants(snapshot: DataFrame) -> DataFrame:
     """Raw customer ids that share a normal form (trimmed, upper-cased) with another."""
-    normal = F.upper(F.regexp_replace("customer_id", r"(?U)^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
     per_id = (snapshot.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-              .agg(F.count(F.lit(1)).alias("rows")).withColumn("normal_id", normal))
+              .agg(F.count(F.lit(1)).alias("rows")).withColumn("normal_id", normal_id("customer_id")))
     w = Window.partitionBy("normal_id")
     return (per_id.withColumn("_ids", F.count(F.lit(1)).over(w)).where(F.col("_ids") >= 2)
             .select("customer_id", "normal_id", "rows"))

@@ -129,21 +129,25 @@ def copy_of(spark: SparkSession, source: DataFrame, path: str) -> ServingTable:
     return ServingTable(spark, path).replace_with(source)
 
 
-def serve(spark: SparkSession, source: DataFrame, rows: DataFrame, path: str, computed: bool = False) -> ServingTable:
+def serve(spark: SparkSession, source: DataFrame, rows: DataFrame, path: str, computed: bool = False,
+          delete_keys: DataFrame | None = None) -> ServingTable:
     """Upsert ``rows`` into the table at ``path``; a table without data starts as a copy of ``source``."""
     if fsutil.has_data_files(spark, path):
-        return ServingTable(spark, path).upsert(rows, computed=computed)
-    return upserted_copy(spark, source, rows, path, computed)
+        return ServingTable(spark, path).upsert(rows, delete_keys, computed)
+    return upserted_copy(spark, source, rows, path, computed, delete_keys)
 
 
 def upserted_copy(spark: SparkSession, source: DataFrame, rows: DataFrame, path: str,
-                  computed: bool = False) -> ServingTable:
-    """A writable serving table at ``path`` holding ``source`` upserted with ``rows``.
+                  computed: bool = False, delete_keys: DataFrame | None = None) -> ServingTable:
+    """A writable serving table at ``path`` holding ``source`` without ``delete_keys``, upserted with ``rows``.
 
     Same result as copying ``source`` and then upserting, with one write
     instead of two; the new rows are checked the same way first.
     """
     new = _stored_once(spark, rows, computed)
     check_keys(new)
-    merged = shape(source).join(new.select(*KEY), KEY, "left_anti").unionByName(new)
+    replaced = new.select(*KEY)
+    if delete_keys is not None:
+        replaced = replaced.unionByName(delete_keys.select(*KEY))
+    merged = shape(source).join(replaced, KEY, "left_anti").unionByName(new)
     return ServingTable(spark, path).replace_with(merged)

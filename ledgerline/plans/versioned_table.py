@@ -19,13 +19,15 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import __version__, schemas
+from ledgerline.functions.sizing import broadcast_if_small
 from ledgerline.operators import snapshot as snap
 from ledgerline.plans import fsutil
+from ledgerline.session import shared_root
 from ledgerline.sources.tables import read_fixed
 
 DEFAULT_WRITER = "ledgerline-ingest"
@@ -189,6 +191,34 @@ class VersionedTable:
         self._append_log(entries)
 
 
+    # --- corrections ---------------------------------------------------------
+
+    def add_stored_rows(self, rows: DataFrame) -> None:
+        """Take over stored rows with their versions; the log says which of these are committed."""
+        self._write_rows(rows)
+
+    def erase(self, named: Column) -> None:
+        """Remove the rows for which ``named`` is true from every stored version, committed or not.
+
+        Only the folders of versions that hold such rows are written anew. The
+        log keeps all its entries. Running it again after a stop finishes the work.
+        """
+        if self.base_rows:
+            raise ValueError("rows that the table only reads can't be erased; take them over with add_stored_rows")
+        shared_root(self.spark)
+        rows = self.stored_rows()
+        versions = rows.where(named).select("load_version").distinct().checkpoint(eager=True)
+        if versions.isEmpty():
+            return
+        touched = rows.join(broadcast_if_small(versions), "load_version", "left_semi")
+        rest = touched.where(~F.coalesce(named, F.lit(False))).checkpoint(eager=True)
+        self._write_rows(rest)
+        # The write above replaces only versions that still have rows.
+        no_rows = self.spark.createDataFrame([], schemas.TRANSACTION).coalesce(1)
+        for row in versions.join(rest.select("load_version").distinct(), "load_version", "left_anti").collect():
+            no_rows.write.mode("overwrite").parquet(f"{self.data_dir}/load_version={row[0]}")
+
+
 def clone_of_folder(spark: SparkSession, folder: str, root: str) -> VersionedTable:
     """A writable table at ``root`` that starts from a data folder's stored tables."""
     f = folder.rstrip("/")

@@ -43,18 +43,21 @@ def _quoted(text: Column) -> Column:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write the transaction columns of ``df`` as header CSV, replacing ``path``.
 
-    Each row becomes one text, since Spark's CSV writer quotes neither
-    surrounding spaces nor writes large amounts as plain digits. The writer
-    then adds the header; its own quoting is off. It would still quote text with
-    line feeds, so such a row is written as the lines it consists of.
+    Each row becomes one finished text, since Spark's CSV writer changes carriage
+    returns, surrounding spaces and large amounts. The text writer adds nothing of
+    its own, so the header goes before the first row of each file.
     """
     fields = {**{c: _quoted(F.col(c)) for c in ("transaction_id", "customer_id", "merchant")},
               "amount": _amount_text(F.col("amount")),
               "timestamp": F.date_format("timestamp", TIMESTAMP_FORMAT)}
     line = F.concat_ws(",", *[F.coalesce(fields[c], F.lit("")) for c in schemas.TXN_FIELDS])
-    (df.select(F.explode(F.split(line, "\n")).alias(",".join(schemas.TXN_FIELDS))).write.mode("overwrite")
-     .options(header="true", quote="", sep="\u0001", ignoreLeadingWhiteSpace="false",
-              ignoreTrailingWhiteSpace="false").csv(path))
+    header = ",".join(schemas.TXN_FIELDS)
+    # The lower 33 bits number the rows of one task, which writes one file.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    lines = df.select(F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("line"))
+    if lines.isEmpty():  # an empty table has a header too
+        lines = df.sparkSession.range(1, numPartitions=1).select(F.lit(header).alias("line"))
+    lines.write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema=schemas.TRANSACTION,
@@ -64,7 +67,7 @@ def read_csv(spark: SparkSession, path: str, schema=schemas.TRANSACTION,
     # An unquoted empty field reads as the parser's null text, a quoted one
     # ("") as the empty string; a null text that never occurs (NUL) keeps
     # NULL and "" apart.
-    reader = spark.read.options(**_COMMON).option("multiLine", "true").option("nullValue", "\u0000")
+    reader = spark.read.options(**_COMMON).options(multiLine="true", lineSep="\n", nullValue="\u0000")
     if infer:
         return reader.option("inferSchema", "true").csv(path)
     return reader.option("mode", "FAILFAST").schema(schema).csv(path)

@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.customers import names_customer
 from ledgerline.functions.sizing import broadcast_if_small
 from ledgerline.schemas import TXN_FIELDS
 
@@ -36,11 +37,11 @@ BOM = "\ufeff"  # byte-order mark at the start of a file
 # the matcher backtrack.
 FIELD_PATTERN = ',("(?:[^"]++|"")*+"|[^,]*+)'
 # Optionally signed decimal: 12, 12.3, -47.65, +0.5, .5
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # ISO date-time: date, 'T' or space, time, optional fraction, optional Z or +-HH:MM
 TIMESTAMP_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-                     r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$")
-ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+                     r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z")
+ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 OK = "ok"
 BATCH_REFUSED = "batch_refused"
@@ -177,6 +178,16 @@ def batch_schema_check(lines: DataFrame) -> DataFrame:
             .select("batch_id", F.coalesce("status", F.lit(REFUSED)).alias("status"), "data_lines"))
 
 
+def without_customer(lines: DataFrame, customer_id: str) -> DataFrame:
+    """The lines without the data lines whose customer field names the customer, in refused files too."""
+    names = headers(lines).select("batch_id", "names")
+    values = field_values(strip_line(F.col("line"), F.col("line_no")))
+    hit = F.exists(F.zip_with("names", values, lambda n, v: (n == "customer_id") & names_customer(v, customer_id)),
+                   lambda x: F.coalesce(x, F.lit(False)))
+    named = (F.col("line_no") >= 1) & F.coalesce(hit, F.lit(False))
+    return lines.join(broadcast_if_small(names), "batch_id", "left").where(~named).select(*lines.columns)
+
+
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Data lines occurring at least twice within one file (CRs removed)."""
     text = F.regexp_replace(F.col("line"), "\r+$", "")

@@ -56,6 +56,25 @@ def test_csv_text(spark, tmp_path):
     assert sorted(map(str, csv_files.read_csv(spark, str(tmp_path / "out")).collect())) == sorted(map(str, df.collect()))
 
 
+def test_any_csv_text_reads_back_unchanged(spark, tmp_path):
+    # Made-up texts with every kind of line end, quote and space.
+    texts = ["a\rb", "a\r\nb", "\r", "\n", "\n\n", "a\n\nb", "a\n", '"', '""', '"\r\n"', ",", "\t", "é ", "a\\b", "'", "", None]
+    rows = [(t, texts[i - 1], float(i), at(10), texts[i - 2]) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, schemas.TRANSACTION).repartition(4)
+    for _ in range(2):
+        csv_files.write_csv(df, str(tmp_path / "out"))
+    assert sorted(map(str, csv_files.read_csv(spark, str(tmp_path / "out")).collect())) == sorted(map(str, df.collect()))
+    csv_files.write_csv(df.limit(0), str(tmp_path / "none"))
+    assert csv_files.read_csv(spark, str(tmp_path / "none")).count() == 0
+
+
+@pytest.mark.parametrize("amount, good", [("1.5", True), ("1.5\r", False), (" 1.5", True), ("1.5\x85", False)])
+def test_nothing_may_follow_an_amount(spark, amount, good):
+    lines = [(1, "1.csv", at(1), 0, "transaction_id,amount,customer_id"), (1, "1.csv", at(1), 1, f"a,{amount},C1")]
+    judged = landing.judged_lines(spark.createDataFrame(lines, schemas.LANDING_LINE))
+    assert [r.verdict for r in judged.collect()] == ["ok" if good else "bad_amount"]
+
+
 def test_sample_does_not_depend_on_file_splits(spark, sf001):
     samples = []
     for size in ("128m", "64k"):
