@@ -14,11 +14,12 @@ from ledgerline import schemas
 from ledgerline.jobs import landing as _landing
 from ledgerline.jobs import serving as _serving
 from ledgerline.jobs import transactions as _transactions
-from ledgerline.plans.serving_table import copy_of
+from ledgerline.plans.serving_table import ServingTable
 from ledgerline.plans.versioned_table import VersionedTable, clone_of_folder
 from ledgerline.session import new_run_dir
 from ledgerline.sources.tables import open_folder
 from ledgerline.streaming import jobs as S
+from ledgerline.streaming.totals import TotalsStream
 
 
 def streaming_landing_ingest(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
@@ -41,38 +42,35 @@ def streaming_quarantine(spark: SparkSession, folder: str, run: str | None = Non
     return S.read_partitioned(spark, f"{run}/quarantine", schemas.QUARANTINE_ROW)
 
 
-def _log_driven(spark: SparkSession, folder: str, job: str) -> str:
-    t = open_folder(spark, folder)
-    run = new_run_dir(spark, job)
-    table = VersionedTable(spark, f"{run}/table", base_rows=[t.path("txn_loads")],
-                           base_logs=[t.path("load_log")])
-    S.totals_stream(spark, table, run)
-    return run
+def _totals_stream(spark: SparkSession, folder: str, job: str, run: str | None) -> TotalsStream:
+    run = run or new_run_dir(spark, job)
+    return TotalsStream(clone_of_folder(spark, folder, f"{run}/table"), f"{run}/totals").advance()
+
 
+def streaming_dedup_transactions(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """One survivor per transaction id, maintained as committed loads arrive; resumes in a given ``run`` folder."""
+    open_folder(spark, folder)
+    return _totals_stream(spark, folder, "streaming_dedup_transactions", run).survivors()
 
-def streaming_dedup_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """One survivor per transaction id, maintained as committed loads arrive."""
-    run = _log_driven(spark, folder, "streaming_dedup_transactions")
-    return S.latest_epoch(spark, f"{run}/state", schemas.STORED_TRANSACTION)
 
+def streaming_daily_totals(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """The flagship daily totals, maintained as committed loads arrive; resumes in a given ``run`` folder."""
+    open_folder(spark, folder)
+    return _totals_stream(spark, folder, "streaming_daily_totals", run).totals()
 
-def streaming_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """The flagship daily totals, maintained as committed loads arrive."""
-    run = _log_driven(spark, folder, "streaming_daily_totals")
-    return S.latest_epoch(spark, f"{run}/totals", schemas.DAILY_TOTAL)
 
+def streaming_daily_run(spark: SparkSession, folder: str, run: str | None = None, max_files: int | None = None) -> DataFrame:
+    """The daily flow as streams: landing files become new versions, and after each
+    micro-batch the totals are brought up to date and upserted into the serving table.
 
-def streaming_daily_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily flow as streams: landing files to new versions, then totals
-    upserted into the serving table as the versions are committed."""
+    ``max_files`` bounds the stored landing files of a micro-batch. Resumes in a given ``run`` folder.
+    """
     t = open_folder(spark, folder)
-    run = new_run_dir(spark, "streaming_daily_run")
+    run = run or new_run_dir(spark, "streaming_daily_run")
     table = clone_of_folder(spark, folder, f"{run}/table")
-    S.ingest_landing_stream(spark, t.path("landing_lines"), table, f"{run}/ingest")
-    original = t.served_totals(spark)
-    serving = copy_of(spark, original, f"{run}/served_totals")
-    S.totals_stream(spark, table, f"{run}/totals", serving=serving, original=original)
-    return serving.read()
+    stream = TotalsStream(table, f"{run}/totals", ServingTable(spark, f"{run}/served_totals"), t.served_totals(spark))
+    S.ingest_landing_stream(spark, t.path("landing_lines"), table, f"{run}/ingest", max_files, stream.advance)
+    return stream.advance().serving.read()  # also what a stopped run committed but did not serve
 
 
 # --- reference SQL (DuckDB): a finished stream equals the batch result ---------

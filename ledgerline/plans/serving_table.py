@@ -124,11 +124,6 @@ def _stored_once(spark: SparkSession, rows: DataFrame, computed: bool) -> DataFr
     return shape(rows) if computed else shape(rows).checkpoint(eager=True)
 
 
-def copy_of(spark: SparkSession, source: DataFrame, path: str) -> ServingTable:
-    """A writable serving table at ``path`` holding ``source``'s rows."""
-    return ServingTable(spark, path).replace_with(source)
-
-
 def serve(spark: SparkSession, source: DataFrame, rows: DataFrame, path: str, computed: bool = False,
           delete_keys: DataFrame | None = None) -> ServingTable:
     """Upsert ``rows`` into the table at ``path``; a table without data starts as a copy of ``source``."""

@@ -1,36 +1,25 @@
-"""Streaming versions of the ingest and the daily totals.
-
-Landing streams: landing lines arrive as whole files; each micro-batch is
-ingested exactly like a batch run (checked, quarantined, one Append version
-per accepted file). Files already committed (their name is in the log) are
-skipped, so a micro-batch replayed after a restart commits nothing twice.
-
-Committed-load streams: the table's audit log is the change feed. Each
-micro-batch holds newly committed versions; their rows are read from the
-table (only committed versions ever arrive) and folded into the dedup state,
-one survivor per transaction id, kept for all ids without expiry. An
-Overwrite in the micro-batch starts the state again from that version. Daily
-totals are derived from the state; nothing is dropped for lateness.
+"""Landing files as a stream: ingested, or only their bad lines quarantined.
+
+Landing lines arrive as whole files; each micro-batch is ingested exactly like a
+batch run (checked, quarantined, one Append version per accepted file). Files
+already committed (their name is in the log) are skipped, so a micro-batch
+replayed after a restart commits nothing twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline import schemas
-from ledgerline.functions.sizing import broadcast_if_small
-from ledgerline.operators import cleaning, totals
-from ledgerline.operators.snapshot import OVERWRITE
 from ledgerline.plans import fsutil
 from ledgerline.plans import ingest as ingest_plan
-from ledgerline.plans.serving_table import ServingTable
 from ledgerline.plans.versioned_table import VersionedTable
 from ledgerline.sources import landing
-from ledgerline.streaming import epochs
-from ledgerline.session import shared_root
 from ledgerline.streaming.sources import parquet_stream
 
+
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -46,8 +35,8 @@ def write_accepted(judged: DataFrame, path: str) -> None:
 
 
 def ingest_landing_stream(spark: SparkSession, lines_path: str, table: VersionedTable, root: str,
-                          max_files: int | None = None) -> None:
-    """Ingest landing files as they arrive into ``table``.
+                          max_files: int | None = None, after_each: Callable[[], object] | None = None) -> None:
+    """Ingest landing files as they arrive into ``table``, calling ``after_each`` once a micro-batch is committed.
 
     Writes ``<root>/quarantine`` (bad lines) and ``<root>/accepted`` (good
     lines with their batch and line number); progress is kept in
@@ -58,6 +47,8 @@ def ingest_landing_stream(spark: SparkSession, lines_path: str, table: Versioned
         # Also the files that the log names already: a run stopped after the
         # commit has them in the table but not yet here.
         write_accepted(landing.judged_lines(batch), f"{root}/accepted")
+        if after_each:
+            after_each()
 
     _run(parquet_stream(spark, lines_path, schemas.LANDING_LINE, max_files), handle,
          f"{root}/checkpoint")
@@ -78,71 +69,3 @@ def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
     if not fsutil.has_data_files(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
-
-
-# --- committed loads -----------------------------------------------------------
-
-def fold_versions(table: VersionedTable, new_log: DataFrame, state: DataFrame) -> DataFrame:
-    """Dedup state after the committed versions in ``new_log`` (one micro-batch).
-
-    Only ids that occur in the new rows can change survivor: the rest of the
-    state passes through a filter (the new ids are broadcast when their
-    number is under a checked bound), and only the affected ids are
-    deduplicated again. An Overwrite in the micro-batch starts from empty.
-    """
-    bounds = new_log.agg(F.max(F.when(F.col("mode") == OVERWRITE, F.col("version"))).alias("ow")).first()
-    versions = new_log.select(F.col("version").alias("load_version"))
-    if bounds["ow"] is not None:
-        versions = versions.where(F.col("load_version") >= bounds["ow"])
-        state = state.limit(0)
-    rows = table.stored_rows().join(broadcast_if_small(versions), "load_version", "left_semi")
-    shared_root(table.spark)
-    rows = rows.checkpoint(eager=True)
-    ids = broadcast_if_small(rows.select("transaction_id").distinct())
-    # NULL ids form one group: keep them in the affected part explicitly.
-    has_null = rows.where(F.col("transaction_id").isNull()).limit(1).count() > 0
-    null_part = F.col("transaction_id").isNull() if has_null else F.lit(False)
-    untouched = state.join(ids, "transaction_id", "left_anti").where(~null_part)
-    touched = state.join(ids, "transaction_id", "left_semi").unionByName(state.where(null_part))
-    refreshed = cleaning.dedup(touched.unionByName(rows)).select(*schemas.STORED_FIELDS)
-    return untouched.select(*schemas.STORED_FIELDS).unionByName(refreshed)
-
-
-def totals_stream(spark: SparkSession, table: VersionedTable, root: str, serving: ServingTable | None = None,
-                  original: DataFrame | None = None, max_files: int | None = None) -> None:
-    """Maintain dedup state and daily totals as committed loads arrive.
-
-    Writes ``<root>/state/epoch=<n>`` (survivors) and ``<root>/totals/epoch=<n>``.
-    With ``serving``, each micro-batch also upserts the serving rows; keys that
-    an earlier micro-batch wrote but the totals no longer hold get back their
-    ``original`` row, or are removed if they had none.
-    """
-    state_root, totals_root = f"{root}/state", f"{root}/totals"
-
-    def handle(new_log: DataFrame, epoch_id: int) -> None:
-        if new_log.limit(1).count() == 0:
-            return
-        prev = epochs.latest_before(spark, state_root, epoch_id)
-        state = epochs.read_epoch(spark, state_root, prev, schemas.STORED_TRANSACTION)
-        epochs.write_epoch(fold_versions(table, new_log, state), state_root, epoch_id)
-        current = epochs.read_epoch(spark, state_root, epoch_id, schemas.STORED_TRANSACTION)
-        epochs.write_epoch(totals.daily_totals(cleaning.kept_rows(current)), totals_root, epoch_id)
-        if serving is not None:
-            fresh = totals.serving_rows(epochs.read_epoch(spark, totals_root, epoch_id, schemas.DAILY_TOTAL))
-            before = epochs.read_epoch(spark, totals_root, epochs.latest_before(spark, totals_root, epoch_id),
-                                       schemas.DAILY_TOTAL)
-            dropped = totals.serving_rows(before).select(*schemas.SERVED_KEY) \
-                .join(fresh.select(*schemas.SERVED_KEY), schemas.SERVED_KEY, "left_anti")
-            restore = original.join(dropped, schemas.SERVED_KEY, "left_semi")
-            serving.upsert(fresh.unionByName(restore), delete_keys=dropped.join(
-                original.select(*schemas.SERVED_KEY), schemas.SERVED_KEY, "left_anti"))
-
-    streams = [parquet_stream(spark, p, schemas.LOAD_LOG, max_files) for p in table.log_paths()]
-    feed = streams[0]
-    for s in streams[1:]:
-        feed = feed.unionByName(s)
-    _run(feed, handle, f"{root}/checkpoint")
-
-
-def latest_epoch(spark: SparkSession, root: str, schema) -> DataFrame:
-    return epochs.read_epoch(spark, root, epochs.latest_before(spark, root), schema)

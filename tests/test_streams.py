@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -9,8 +10,11 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.jobs import streams as J
-from ledgerline.plans.versioned_table import clone_of_folder
+from ledgerline.operators import cleaning, totals
+from ledgerline.plans.serving_table import ServingTable
+from ledgerline.plans.versioned_table import VersionedTable, clone_of_folder
 from ledgerline.streaming import jobs as S
+from ledgerline.streaming.totals import TotalsStream
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -54,11 +58,6 @@ def test_landing_stream_file_by_file_with_restart(spark, duck, sf001):
 
 def test_log_stream_over_several_micro_batches(spark):
     """Versions are committed between stream runs, including an Overwrite and a replay."""
-    import datetime as dt
-
-    from ledgerline.operators import cleaning, totals
-    from ledgerline.plans.versioned_table import VersionedTable
-
     utc = dt.timezone.utc
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     table = VersionedTable(spark, f"{work}/table")
@@ -70,14 +69,13 @@ def test_log_stream_over_several_micro_batches(spark):
             schemas.TRANSACTION)
 
     def check():
-        S.totals_stream(spark, table, f"{work}/stream", max_files=1)
-        state = S.latest_epoch(spark, f"{work}/stream/state", schemas.STORED_TRANSACTION)
-        got = sorted(map(tuple, state.collect()), key=str)
+        # A new stream object each time: it resumes from what is stored.
+        stream = TotalsStream(table, f"{work}/stream").advance(max_files=1)
+        got = sorted(map(tuple, stream.survivors().collect()), key=str)
         want = sorted(map(tuple, cleaning.dedup(table.snapshot()).collect()), key=str)
         assert got == want
-        sums = S.latest_epoch(spark, f"{work}/stream/totals", schemas.DAILY_TOTAL)
         want_t = totals.daily_customer_totals(table.snapshot())
-        assert sorted(map(tuple, sums.collect()), key=str) == sorted(map(tuple, want_t.collect()), key=str)
+        assert sorted(map(tuple, stream.totals().collect()), key=str) == sorted(map(tuple, want_t.collect()), key=str)
 
     table.append(batch([("a", "C1", 5.0, 1), ("b", "C2", -1.0, 2), (None, "C3", 2.0, 3)]))
     check()
@@ -87,3 +85,32 @@ def test_log_stream_over_several_micro_batches(spark):
     table.overwrite(batch([("z", "C9", 9.0, 5)]))
     table.append(batch([("z", "C9", 1.0, 2), ("y", "C8", 3.0, 6)]))
     check()
+
+
+def test_totals_are_served_after_each_step(spark):
+    """A key whose only transaction moves away gets back what was served before."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = VersionedTable(spark, f"{work}/table")
+    day = dt.date(2026, 3, 10)
+    original = spark.createDataFrame([("C1", day, 99.0), ("C7", day, None)], schemas.SERVED_TOTAL)
+    stream = TotalsStream(table, f"{work}/stream", ServingTable(spark, f"{work}/served"), original)
+
+    def append(write, *rows):
+        # Made-up transactions: (id, customer, amount, hour of 2026-03-10)
+        write(spark.createDataFrame([(i, c, a, dt.datetime(2026, 3, 10, h, tzinfo=dt.timezone.utc), "S") for i, c, a, h in rows],
+                                    schemas.TRANSACTION))
+        return {(r[0], r[2]) for r in stream.advance().serving.read().collect()}
+
+    assert append(table.append, ("a", "C1", 5.0, 9), ("b", "C2", 3.0, 9)) == {("C1", 5.0), ("C2", 3.0), ("C7", None)}
+    assert append(table.append, ("a", "C3", 4.0, 8), ("b", "C3", 1.0, 8)) == {("C1", 99.0), ("C3", 5.0), ("C7", None)}
+    assert append(table.append, ("c", "C7", 2.0, 8)) == {("C1", 99.0), ("C3", 5.0), ("C7", 2.0)}
+    assert append(table.overwrite, ("d", "C1", 6.0, 8)) == {("C1", 6.0), ("C7", None)}
+
+
+def test_daily_run_resumes_where_it_stopped(spark, duck, sf0001, monkeypatch):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(TotalsStream, "advance", lambda self: 1 / 0)
+        with pytest.raises(Exception):
+            J.streaming_daily_run(spark, sf0001, run)
+    assert_same_rows(J.streaming_daily_run(spark, sf0001, run), duck(sf0001), J.STREAMING_DAILY_RUN_SQL)
