@@ -10,6 +10,8 @@ from ledgerline.jobs.sql import (LATEST_KEPT, LATEST_VERSION, OLDEST_VERSION, bo
                                  dedup_sql, snapshot_sql, totals_at_sql, with_ctes)
 from ledgerline.jobs.transactions import latest_kept, latest_snapshot, snapshot_at
 from ledgerline.operators import approx, cleaning, quality, snapshot, totals, versions
+from ledgerline.plans.load_summaries import LoadSummaries
+from ledgerline.session import new_run_dir
 from ledgerline.sources.tables import open_folder
 
 LATEST_SNAPSHOT = with_ctes(bounds_sql(), snapshot_sql())
@@ -262,3 +264,13 @@ FROM vb LEFT JOIN t ON t.v = vb.v GROUP BY vb.v
 def version_total_series(spark: SparkSession, folder: str) -> DataFrame:
     """Group count and grand total of the flagship at every committed version."""
     return versions.version_total_series(*_rows_and_log(spark, folder))
+
+
+def snapshot_estimates_by_version(spark: SparkSession, folder: str, summaries_path: str | None = None) -> DataFrame:
+    """Estimated ids, customers and median amount at every version, from summaries stored once per load.
+
+    With a ``summaries_path`` that an earlier run used, only loads added since are read.
+    """
+    rows, log = _rows_and_log(spark, folder)
+    path = summaries_path or f"{new_run_dir(spark, 'load_summaries')}/summaries"
+    return LoadSummaries(spark, path).add_missing(rows, log).estimates_by_version(log)
