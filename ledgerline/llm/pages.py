@@ -2,8 +2,10 @@
 
 A page is cut into blocks. Text in a declared article is kept, also where
 other pages quote it. All other text of a host's pages is laid end to end and
-sorted as a suffix array; a long run of words that two differing pages share
-is the host's boilerplate, and blocks made of it go. The pages of a large host are
+sorted as a suffix array; a long run of words that differing pages share
+is the host's boilerplate, and blocks made of it go. The same decides about parts of
+an article whose class name only hints at an advert or a comment. Near copies of
+a page share most of their text, so what they share is kept. The pages of a large host are
 sorted in parts; hashes of their runs tell what pages of all parts share. Of what then remains
 outside an article, text in elements that are no article by their markup
 (menus, forms, adverts, comments) goes as well.
@@ -30,21 +32,50 @@ from ledgerline.llm.words import SHINGLE_CODES, mix, word_hashes
 REPEATED_WORDS = 6
 # Pages of one host sorted together; the parts of a larger host exchange what they repeat.
 PAGES_TOGETHER = 2_000
-
-ARTICLE, OPEN, ASIDE = 2, 1, 0
+# And their markup, in characters; bounds the memory of a task.
+MARKUP_TOGETHER = 24_000_000
+# A page that shares more than this with a few others is a near copy of them.
+COPIED_SHARE = 2 / 3
+
+# Text of an article whose class name is doubtful, of an article, of the open page, of an
+# element that may still hold the article, and of one that never does.
+DOUBTFUL, ARTICLE, OPEN, ASIDE, NEVER = 3, 2, 1, 0, -1
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small "
              "span strike strong sub sup time tt u var wbr".split())
 # Elements that are never part of an article's text.
-NO_TEXT = set("head script style noscript template iframe object svg math canvas audio video nav aside footer form "
+NO_TEXT = set("head script style noscript template iframe object svg math canvas audio video nav aside footer "
               "button select textarea dialog menu".split())
-# Words in class, id or role that mark such an element.
+IN_HEAD = set("title base link meta script style noscript template".split())
+# Elements that may stand in a paragraph; any other ends it.
+IN_PARAGRAPH = INLINE | VOID - {"hr"} | NO_TEXT - set("head nav aside footer dialog menu".split()) | {"label"}
+# What a new element of a kind ends, and the element that it can't reach beyond.
+ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+        "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"})}
+# Names that mark an element as no article, if they stand alone or with words for a place or shape.
 NO_ARTICLE = set("ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie "
                  "cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription "
                  "signup login search nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar "
-                 "sidebar sidebars complementary widget related recommended share sharing social footer contentinfo "
-                 "copyright masthead comment comments commentlist disqus reply replies respond".split())
-MARK = re.compile(r"[a-z]+")
+                 "sidebar sidebars complementary widget share sharing social footer contentinfo copyright masthead".split())
+# The same for elements that often hold articles of their own: teasers and readers' comments.
+OTHER_ARTICLES = set("related recommended comment comments commentlist disqus reply replies respond".split())
+PLACE_OR_SHAPE = set("area bar block body bottom box btn button buttons col column container content form global group "
+                     "header holder inner item items left link links list main module outer page panel primary region "
+                     "right row secondary section site slot text title top unit wrap wrapper".split())
+MARK = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
+
+def marks_of(values: dict[str, str | None]) -> tuple[set[str], bool]:
+    """The names in class, id and role that mark an element as no article, and whether others only hint at it."""
+    marks, hinted = set(), False
+    for name in " ".join(values.get(k) or "" for k in ("class", "id", "role")).split():
+        words = {w.lower() for w in MARK.findall(name)}
+        found = words & (NO_ARTICLE | OTHER_ARTICLES)
+        if found and words - found <= PLACE_OR_SHAPE:
+            marks |= found
+        else:
+            hinted |= bool(found)
+    return marks, hinted
 
 
 class _Blocks(HTMLParser):
@@ -59,10 +90,41 @@ class _Blocks(HTMLParser):
     def flush(self) -> None:
         words = "".join(self.text).split()
         if words:
-            self.blocks.append((self.open[-1][1], words))
+            self.blocks.append((max(self.open[-1][1], ASIDE), words))
         self.text = []
 
+    def _end(self, tags: set[str], within: set[str] = frozenset()) -> None:
+        """End the last open element of ``tags``, unless one of ``within`` was opened after it."""
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i][0] in tags:
+                self.flush()
+                del self.open[i:]
+                return
+            if self.open[i][0] in within:
+                return
+
+    def _kind(self, tag: str, values: dict[str, str | None]) -> int:
+        kind = self.open[-1][1]
+        if kind == NEVER or tag in NO_TEXT or "hidden" in values:
+            return NEVER
+        marks, hinted = (set(), False) if tag in ("html", "body") else marks_of(values)
+        if marks & OTHER_ARTICLES:
+            return NEVER
+        if tag in ("article", "main") or values.get("role") == "main" or values.get("itemprop") == "articleBody":
+            return ARTICLE  # also in a form or a layout element that spans the page
+        if marks or tag == "form":
+            return ASIDE
+        if kind == OPEN and tag == "header":
+            return ASIDE  # the page's header; an article's own header holds its title
+        return DOUBTFUL if hinted and kind == ARTICLE else kind
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end({"head"})
+        if tag not in IN_PARAGRAPH:
+            self._end({"p"})
+        if tag in ENDS:
+            self._end(*ENDS[tag])
         if tag in INLINE and not attrs or tag in VOID:
             self.text.append(" " if tag == "br" else "")
             if tag not in INLINE:
@@ -70,21 +132,9 @@ class _Blocks(HTMLParser):
             if tag not in VOID:
                 self.open.append((tag, self.open[-1][1]))
             return
-        values = dict(attrs)
-        marks = set(MARK.findall(" ".join(values.get(k) or "" for k in ("class", "id", "role")).lower()))
-        kind = self.open[-1][1]
-        if tag in ("article", "main") or values.get("role") == "main" or values.get("itemprop") == "articleBody":
-            new = ARTICLE if kind else ASIDE
-        elif tag in NO_TEXT or "hidden" in values or tag != "body" and marks & NO_ARTICLE:
-            new = ASIDE
-        elif kind == OPEN and tag == "header":
-            new = ASIDE  # the page's header; an article's own header holds its title
-        else:
-            new = kind
-        if tag not in INLINE or new != kind:
+        new = self._kind(tag, dict(attrs))
+        if tag not in INLINE or new != self.open[-1][1]:
             self.flush()
-        if tag == "p" and self.open[-1][0] == "p":
-            self.open.pop()
         self.open.append((tag, new))
 
     def handle_endtag(self, tag: str) -> None:
@@ -95,6 +145,8 @@ class _Blocks(HTMLParser):
             del self.open[at:]
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._end({"head"})
         self.text.append(data)
 
 
@@ -108,9 +160,10 @@ def page_blocks(html: str | None) -> list[tuple[int, str]]:
 
 
 def repeated_words(streams: list[list[str]], run: int = REPEATED_WORDS) -> list[np.ndarray]:
-    """For each page's words, whether they lie in a run of ``run`` words that a differing page has too.
+    """For each page's words, whether they lie in a run of ``run`` words that differing pages have too.
 
-    Builds the suffix array of all streams by prefix doubling, up to the order
+    Each result has two rows: words that at least half of the pages (and three) share, and
+    words that any two share. Builds the suffix array of all streams by prefix doubling, up to the order
     by the first ``run`` words: suffixes of equal rank share that many.
     """
     sizes = [len(s) for s in streams]
@@ -126,19 +179,21 @@ def repeated_words(streams: list[list[str]], run: int = REPEATED_WORDS) -> list[
         following = np.where(place + step < end, ranks[np.minimum(place + step, len(ranks) - 1)], 0)
         ranks = np.unique(ranks * (following.max(initial=0) + 1) + following, return_inverse=True)[1] + 1
         length += step
-    whole = place + run <= end
-    low, high = np.full(ranks.max(initial=0) + 1, len(streams)), np.full(ranks.max(initial=0) + 1, -1)
-    np.minimum.at(low, ranks[whole], page[whole])
-    np.maximum.at(high, ranks[whole], page[whole])
-    begins = np.flatnonzero(whole & (low[ranks] < high[ranks]))
-    steps = np.zeros(len(ranks) + 1, dtype=np.int64)
-    np.add.at(steps, begins, 1)
-    np.add.at(steps, begins + run, -1)
-    return np.split(np.cumsum(steps[:-1]) > 0, np.cumsum(sizes)[:-1])
+    whole = np.flatnonzero(place + run <= end)
+    pairs = np.unique(ranks[whole] * len(streams) + page[whole]) // max(1, len(streams))
+    n_pages = np.bincount(pairs, minlength=ranks.max(initial=0) + 1)[ranks[whole]]
+    covered = []
+    for least in (max(3, len(same) / 2), 2):
+        begins = whole[n_pages >= least]
+        steps = np.zeros(len(ranks) + 1, dtype=np.int64)
+        np.add.at(steps, begins, 1)
+        np.add.at(steps, begins + run, -1)
+        covered.append(np.cumsum(steps[:-1]) > 0)
+    return np.split(np.stack(covered), np.cumsum(sizes)[:-1], axis=1)
 
 
 def outside_words(blocks: list[tuple[int, str]]) -> list[list[str]]:
-    """The words of each block outside an article, and a line feed for the block's end."""
+    """The words of each block that is not surely of an article, and a line feed for the block's end."""
     return [text.split(" ") + ["\n"] for kind, text in blocks if kind != ARTICLE]
 
 
@@ -166,28 +221,35 @@ def _in_runs(blocks: list[list[str]], repeated: np.ndarray, run: int = REPEATED_
     return marks
 
 
+def needs_repeats(blocks: list[tuple[int, str]]) -> bool:
+    """Whether what the host repeats has a say in the page's text."""
+    return all(kind < ARTICLE for kind, _ in blocks) or any(kind == DOUBTFUL for kind, _ in blocks)
+
+
 def host_texts(pages: list[list[tuple[int, str]]], repeated: Iterable[int] = ()) -> list[str]:
     """The main text of each page of one host, from the blocks of all of them.
 
     ``repeated`` has the hashes of runs that the host's pages elsewhere share with these.
     """
-    has_article = [any(kind == ARTICLE for kind, _ in blocks) for blocks in pages]
     outside = [outside_words(blocks) for blocks in pages]
     covered = repeated_words([[w for block in blocks for w in block] for blocks in outside])
     known = np.array(list(repeated), dtype=np.int64)
-    if len(known):
-        covered = [marks if article else marks | _in_runs(blocks, known)
-                   for marks, article, blocks in zip(covered, has_article, outside)]
     texts = []
-    for blocks, article, others, marks in zip(pages, has_article, outside, covered):
+    for blocks, others, (common, shared) in zip(pages, outside, covered):
+        wanted = {ARTICLE, DOUBTFUL} if any(kind >= ARTICLE for kind, _ in blocks) else {OPEN}
+        if len(known) and needs_repeats(blocks):
+            shared = shared | _in_runs(others, known)
+        # Words that could be the page's text, were they not shared.
+        own = np.repeat([kind in wanted for kind, _ in blocks if kind != ARTICLE], [len(b) for b in others]).astype(bool) & ~common
+        near_copy = own.any() and shared[own].mean() > COPIED_SHARE
         ends = np.cumsum([len(b) for b in others]).tolist()
+        marks = common if near_copy else common | shared
         shares = iter([marks[e - len(b):e].mean() for b, e in zip(others, ends)])
         # Without its repeated blocks, and without what the markup rules out.
         unique = [kind == ARTICLE or next(shares) < 0.5 for kind, _ in blocks]
-        wanted = ARTICLE if article else OPEN
-        kept = [text for (kind, text), is_unique in zip(blocks, unique) if is_unique and kind == wanted]
+        kept = [text for (kind, text), is_unique in zip(blocks, unique) if is_unique and kind in wanted]
         # A page that only repeats others is a copy of an article, not boilerplate.
-        texts.append("\n".join(kept or [text for kind, text in blocks if kind == wanted]))
+        texts.append("\n".join(kept or [text for kind, text in blocks if kind in wanted]))
     return texts
 
 
@@ -199,7 +261,7 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 def _repeated_runs(parted: DataFrame) -> DataFrame:
     """``host``, ``part`` and ``run``: what a part needs to know of the runs that differing pages of its host share.
 
-    Only pages without an article need it, but all pages tell what is repeated.
+    Only pages without a plain article need it, but all pages tell what is repeated.
     """
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, part, html in _rows(batches):
@@ -207,7 +269,7 @@ def _repeated_runs(parted: DataFrame) -> DataFrame:
             outside = outside_words(blocks)
             found = np.unique(run_hashes(outside))
             page = int.from_bytes(blake2b(_as_bytes(outside), digest_size=8).digest(), "little", signed=True)
-            needed = all(kind != ARTICLE for kind, _ in blocks)
+            needed = needs_repeats(blocks)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([host] * len(found), pa.string()), pa.array([part] * len(found), pa.int64()), pa.array(found),
                  pa.array([page] * len(found), pa.int64()), pa.array([needed] * len(found), pa.bool_())],
@@ -235,8 +297,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]+)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", F.col("html").cast("string"), host.alias("host"))
-    large = broadcast_if_small(pages.groupBy("host").count().where(F.col("count") > PAGES_TOGETHER)
-                               .select("host", F.ceil(F.col("count") / PAGES_TOGETHER).alias("parts")))
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / PAGES_TOGETHER, F.sum(F.length("html")) / MARKUP_TOGETHER))
+    large = broadcast_if_small(pages.groupBy("host").agg(parts.alias("parts")).where(F.col("parts") > 1))
     parted = pages.join(large, "host", "left").withColumn(
         "part", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1))))
     repeated = _repeated_runs(parted.where("parts is not null"))

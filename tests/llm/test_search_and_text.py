@@ -9,7 +9,7 @@ import pytest
 
 from ledgerline.llm.chat import maximal_conversations
 from ledgerline.llm.decontamination import closest_match, find_items, without_items
-from ledgerline.llm.pages import extract_pages, host_texts, page_blocks
+from ledgerline.llm.pages import extract_pages, host_texts, page_blocks, repeated_words
 from ledgerline.llm.topk import scaled, top_k
 
 
@@ -97,6 +97,50 @@ def test_page_with_declared_article(spark):
     assert extract_pages(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<html><head><title>T</title><body><article><p>Story</article>", "Story"),
+    ("<head><meta charset=x><article>Story</article>", "Story"),
+    ("<body><form action='/'><input><div><article><p>Story<p>More</article></div><button>Go</button></form>", "Story\nMore"),
+    ("<div class='layout-with-sidebar'><article>Story</article><div class=sidebar>Links</div></div>", "Story"),
+    ("<div class=sidebar-wrapper><main>Story</main></div>", "Story"),
+    ("<article><p>One<p class=promo>Buy<p>Two<ul><li class=share>Tell<li>Three</ul>Four</article>", "One\nTwo\nThree\nFour"),
+    ("<article><p class='comment-on-law'>One<p class='ad-hoc'>Two<p class='ad-box'>Buy<p id=cookieNotice>Yes</article>", "One\nTwo"),
+    ("<article>Story<section class=comments><article><p>I say</article></section></article><article class=comment>No</article>", "Story"),
+    ("<aside><article>Teaser</article></aside><article><dl><dt>A<dd class=ad>Buy<dd>B</dl><table><tr><td>C<td>D</table>", "A\nB\nC\nD")])
+def test_article_is_found_as_browsers_read_it(page, text):
+    assert host_texts([page_blocks(page)]) == [text]
+
+
+def test_repetition_decides_about_doubtful_class_names():
+    page = "<article><p>{}</p><div class='comment-on-law'>{}</div></article>"
+    notice = "Sign up today for all our daily news"
+    stories = [f"Story {i} of {i * 7}" for i in range(4)]
+    assert host_texts([page_blocks(page.format(s, notice)) for s in stories]) == stories
+    opinions = [f"In case {i} the judge was {i * 3} times right" for i in range(4)]
+    assert host_texts([page_blocks(page.format(*x)) for x in zip(stories, opinions)]) == [f"{a}\n{b}" for a, b in zip(stories, opinions)]
+
+
+def test_near_copies_keep_what_they_share():
+    shared = [f"Paragraph {i} tells at length of {i * 7} things in town" for i in range(5)]
+    pages = [shared + [f"Last words of edition {e} printed in the year {1990 + e}"] for e in range(2)]
+    blocks = [page_blocks("".join(f"<p>{t}</p>" for t in page)) for page in pages]
+    assert host_texts(blocks) == ["\n".join(page) for page in pages]
+
+
+def test_repeated_words_equal_a_plain_search():
+    rng = random.Random(4)
+    for _ in range(40):
+        streams = [[rng.choice("abc") for _ in range(rng.randrange(12))] for _ in range(rng.randrange(1, 7))]
+        holders = {}
+        for s in streams:
+            for i in range(len(s) - 2):
+                holders.setdefault(tuple(s[i:i + 3]), set()).add(tuple(s))
+        for least, row in ((max(3, len(set(map(tuple, streams))) / 2), 0), (2, 1)):
+            want = [[any(0 <= j <= len(s) - 3 and len(holders[tuple(s[j:j + 3])]) >= least for j in range(i - 2, i + 1))
+                     for i in range(len(s))] for s in streams]
+            assert [marks[row].tolist() for marks in repeated_words(streams, 3)] == want
+
+
 def test_unmarked_boilerplate_is_found_by_repetition():
     page = "<div>All news in one place every day since long ago</div><div>{}</div><div>Write to us at the old " \
            "address in town</div>"
