@@ -4,11 +4,13 @@ An item of ``m`` words may differ in a fifth of them. If it is cut into one
 piece more than it may have errors, at least one piece must occur unchanged
 (the pigeonhole principle). All texts are searched for all pieces by rolling
 hashes, and around each hit Myers' bit-parallel algorithm gives the edit
-distance in words. Case, punctuation and white space do not count.
+distance in words. Case, punctuation and white space do not count. In scripts
+that put no spaces between words, each character is a word.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -22,11 +24,19 @@ from ledgerline.llm.words import NO_LETTER, SHINGLE_CODES, mix, slices, word_has
 
 # Items searched for in one pass over the documents; bounds what each task holds.
 ITEMS_PER_PASS = 20_000
+# Shorter items are everyday phrases: a document that holds them need not know the benchmark.
+SHORTEST_WORDS, SHORTEST_BYTES = 3, 15
+# Thai, Lao, Burmese, Khmer, kana and Han characters; and the punctuation of such texts.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+UNSPACED_STOPS = re.compile("[\u3000-\u303f\uff01-\uff20]")
 MATCHES = "doc_id bigint, item_id bigint, first_word bigint, n_words bigint, distance bigint"
 
 
 def plain(text: str | None) -> bytes:
-    return (text or "").lower().encode("utf-8", "surrogatepass")
+    text = (text or "").lower()
+    if not text.isascii() and UNSPACED.search(text):
+        text = UNSPACED_STOPS.sub(" ", UNSPACED.sub(r" \g<0> ", text))
+    return text.encode("utf-8", "surrogatepass")
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -71,9 +81,9 @@ class Pieces:
         pieces: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
         for item_id, text in items:
             words, _ = word_hashes([plain(text)], NO_LETTER)
-            if len(words) < min_words:
+            if len(words) < SHORTEST_WORDS or len(text.encode("utf-8", "surrogatepass")) < SHORTEST_BYTES:
                 continue
-            errors = int(error_share * len(words))
+            errors = int(error_share * len(words)) if len(words) >= min_words else 0
             # More pieces than needed do no harm, and a run's hash has a bounded length.
             n_pieces = max(errors + 1, -(-len(words) // len(SHINGLE_CODES)))
             cuts = [len(words) * i // n_pieces for i in range(n_pieces + 1)]
@@ -126,9 +136,9 @@ def find_items(docs: DataFrame, items: DataFrame, error_share: float = 0.2, min_
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
     ``text``. One row per document and item with the closest match: its place
     in words, and the edit distance in words, at most ``error_share`` of the
-    item's. NULL and empty texts match nothing; items under ``min_words``
-    words are common phrases and are not searched for; repeated rows are
-    reported each for itself. Documents are never shuffled; ``items`` are
+    item's. NULL and empty texts match nothing. Items under ``min_words`` words
+    must occur word for word; those under 3 words or 15 bytes are everyday phrases and
+    are not searched for. Repeated rows are reported each for itself. Documents are never shuffled; ``items`` are
     taken in passes of bounded size.
     """
     items = items.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).where("text is not null")

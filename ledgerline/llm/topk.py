@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 # Candidates, and queries, that meet in one group.
 BLOCK_ROWS = 8_192
-# Share of the longest list's range down to which the lists are read, step by step.
-LEVELS = (0.20, 0.10, 0.05)
+# Share of the longest list's range down to which the lists are first read; each further step halves it.
+FIRST_LEVEL = 0.2
 RESULT = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -48,30 +48,41 @@ class SortedLists:
         # One sum per candidate holds what was read and, as multiples of ``unit``, in how many lists.
         sums, unit = np.zeros(n), 2.0 * spans.sum() + 1
         done = dict.fromkeys(range(len(query)), 0)
-        for share in LEVELS if n > 4 * k else ():
-            level = share * spans.max()
+        level = FIRST_LEVEL * spans.max(initial=0.0)
+        while n > 4 * k and lists:
+            if max(done.values()) == n:
+                level = 0.0  # one list is read already: the others are read to their ends
             ids, added = [], []
             for d, end in lists:
-                if spans[d] < level:
+                if spans[d] < level or done[d] == n:
                     continue
                 stop = int(np.searchsorted(self.keys[end][d], -level / weights[d], side="right"))
                 ids.append(self.ids[end][d, done[d]:stop])
                 added.append(self.values[end][d, done[d]:stop] * weights[d])
                 done[d] = stop
-            if not ids:
-                break
-            sums += np.bincount(np.concatenate(ids), np.concatenate(added) + unit, n)
+            if ids:
+                sums += np.bincount(np.concatenate(ids), np.concatenate(added) + unit, n)
             seen = np.floor(sums / unit)
             read = sums - seen * unit
             # A candidate not met in a list lies below the level there.
             upper = read - level * seen + np.minimum(spans, level).sum()
             bar = np.partition(read, n - k)[n - k]
             able = np.flatnonzero(upper >= bar - 1e-6 * abs(bar) - 1)
-            if len(able) <= max(4 * k, n // 20):
+            if len(able) <= max(4 * k, n // 20) or not level:
                 return able
+            level /= 2
         return np.arange(n)
 
 
+def one_per_id(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of rows that share an id, only the one with the greatest vector."""
+    if len(np.unique(ids)) == len(ids):
+        return ids, vectors
+    order = np.lexsort((*vectors.T[::-1], ids))
+    order = order[np.append(np.diff(ids[order]) != 0, True)]
+    return ids[order], vectors[order]
+
+
 def top_k_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                    k: int) -> pd.DataFrame:
     """The k best candidates of a block for each query, itself excluded; ties go to smaller ids."""
@@ -92,7 +103,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     Both inputs have ``vec_id`` and ``vector``, an array of whole numbers.
     Rows whose id, vector or any component is NULL take no part; a shorter
     vector counts as filled up with zeros. Returns ``query_id``, ``rank`` from
-    1, ``vec_id`` and ``score``. Repeated ids are rows of their own.
+    1, ``vec_id`` and ``score``. Of rows with a repeated id the greatest vector counts.
 
     Candidates and queries are hashed into blocks of bounded size, and every
     block of queries meets every block of candidates once.
@@ -125,8 +136,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
         if q.empty or c.empty or not width:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        return top_k_of_block(q["vec_id"].to_numpy(), matrix(q["vector"]),
-                              c["vec_id"].to_numpy(), matrix(c["vector"]), k)
+        return top_k_of_block(*one_per_id(q["vec_id"].to_numpy(), matrix(q["vector"])),
+                              *one_per_id(c["vec_id"].to_numpy(), matrix(c["vector"])), k)
 
     # A task for each pair of blocks: their rows are few but their work is not.
     blocks, n_tasks = ["block", "query_block"], n_blocks * n_query_blocks

@@ -10,7 +10,7 @@ import pytest
 from ledgerline.llm.chat import maximal_conversations
 from ledgerline.llm.decontamination import closest_match, find_items, without_items
 from ledgerline.llm.pages import extract_pages, host_texts, page_blocks, repeated_words
-from ledgerline.llm.topk import scaled, top_k
+from ledgerline.llm.topk import SortedLists, scaled, top_k
 
 
 @pytest.mark.parametrize("spread", [3, 200])
@@ -30,6 +30,25 @@ def test_top_k_equals_brute_force(spark, spread):
         assert [found[k] for k in range(1, 6)] == [(i, scores[i]) for i in want]
 
 
+def test_repeated_ids_give_no_repeated_neighbours(spark):
+    rows = [(i, [i, 1]) for i in range(8)]
+    df = spark.createDataFrame(rows * 2 + [(7, [0, 5])], "vec_id bigint, vector array<bigint>")
+    got = top_k(df, df.where("vec_id = 1"), 3).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(1, 1, 7, 8), (1, 2, 6, 7), (1, 3, 5, 6)]
+
+
+@pytest.mark.parametrize("spread", [0, 1, 500])
+def test_bounds_narrow_the_candidates(spread):
+    rng = np.random.default_rng(spread)
+    vectors = rng.integers(-spread, spread + 1, (2000, 16))
+    lists = SortedLists(vectors)
+    for query in [*vectors[:20], np.zeros(16, np.int64)]:
+        scores = vectors @ query
+        able = lists.best(query, 6)
+        assert set(np.flatnonzero(scores >= np.sort(scores)[-6])) <= set(able.tolist())
+        assert spread < 500 or not query.any() or len(able) <= 100
+
+
 def test_top_k_of_few_or_no_vectors(spark):
     df = spark.createDataFrame([(1, [0.5, float("nan")]), (2, [0.5, 0.25]), (3, [-0.001, 1.0])],
                                "vec_id bigint, embedding array<float>")
@@ -80,6 +99,32 @@ def test_decontamination_finds_changed_items_only(spark):
     assert find_items(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = {1: "Who was the first king of Rome?", 2: "水の沸点は摂氏何度ですか。", 3: "What is photosynthesis?", 4: "in the end", 5: "中国"}
+    docs = {1: "Asked: who was the first King of Rome, he left.", 2: "who was the second king of rome", 3: "問い：水の沸点は 摂氏何度ですか", 4: "中国 in the end",
+            5: "what is  photosynthesis", 6: "水は百度で煮える"}
+    docs = spark.createDataFrame(list(docs.items()), "doc_id bigint, text string")
+    found = find_items(docs, spark.createDataFrame(list(items.items()), "item_id bigint, text string"))
+    assert sorted((r.doc_id, r.item_id, r.distance) for r in found.collect()) == [(1, 1, 0), (3, 2, 0), (5, 3, 0)]
+
+
+def test_matches_equal_a_table_of_distances(spark):
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(12)]  # few words, so that chance matches occur
+    items = {i: rng.choices(words, k=rng.randrange(8, 26)) for i in range(12)}
+    docs = {}
+    for d in range(60):
+        copy = list(items[d % 12])
+        for _ in range(rng.randrange(8)):
+            copy[rng.randrange(len(copy))] = rng.choice(words)
+        docs[d] = rng.choices(words, k=rng.randrange(30)) + copy + rng.choices(words, k=rng.randrange(30))
+    want = {(d, i): distance for d, text in docs.items() for i, item in items.items()
+            if (distance := _edit_distance_in(item, text)) <= len(item) // 5}
+    found = find_items(*(spark.createDataFrame([(k, " ".join(v)) for k, v in rows.items()], f"{name} bigint, text string")
+                         for rows, name in ((docs, "doc_id"), (items, "item_id"))))
+    assert {(r.doc_id, r.item_id): r.distance for r in found.collect()} == want and len(want) > 20
+
+
 PAGE = ("<!DOCTYPE html><html><head><title>T</title><script>var a='</p>';</script></head><body class='has-sidebar'>"
         "<header><h2>Site</h2></header><nav><ul><li><a href='/'>Home</a></ul></nav><div class='cookie-notice'>Accept"
         "</div><article><header><h1>Title &amp; more</h1></header><p><b>One\n two&nbsp;three<br>four<p>Five"
