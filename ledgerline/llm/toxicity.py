@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import keep, keyed_labels, label_sample, without_ids
@@ -31,8 +31,6 @@ LEAST_Z = 3.3
 LEAST_PRIOR = 0.5
 # Log-odds below which a word says little, however often it was counted.
 LEAST_LOG_ODDS = 3.0
-# Words considered: the most frequent ones of toxic documents.
-MOST_WORDS = 100_000
 # What a word without clear log-odds takes from a running segment.
 PENALTY = 0.5
 SEGMENTS = "doc_id bigint, label int, n_words bigint, starts array<bigint>, ends array<bigint>, scores array<double>"
@@ -79,19 +77,39 @@ class Model:
     slope: float = 1.0
 
 
-def _toxic_words(docs: DataFrame, toxic: DataFrame) -> np.ndarray:
-    """Words of at least two differing toxic documents, the most frequent first if there are too many."""
+def _toxic_words(docs: DataFrame, sample: DataFrame) -> np.ndarray:
+    """Words of at least two differing toxic documents that prefer toxic documents clearly.
+
+    The test runs on Spark, so only words that pass it are gathered; the sample of labels bounds their number.
+    """
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = _plain(batch)
             for a, b in slices(texts):
                 words, first = word_hashes(texts[a:b], NO_LETTER)
                 sets = [np.unique(words[i:j]) for i, j in zip(first[:-1], first[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], ["word"])
-
-    texts = docs.join(toxic, "doc_id").select("text").distinct()
-    counts = texts.mapInArrow(distinct_words, "word bigint").groupBy("word").count().where("count > 1")
-    rows = counts.orderBy(F.desc("count"), "word").limit(MOST_WORDS).collect()
+                owner = pa.array(np.repeat(np.arange(a, b), [len(s) for s in sets]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(sets).view(np.int64)), *(batch.column(c).take(owner) for c in ("toxic", "other"))],
+                    ["word", "toxic", "other"])
+
+    texts = docs.join(sample, "doc_id").groupBy("text").agg(
+        *[F.count(F.when(F.col("label") == label, 1)).alias(name) for name, label in (("toxic", 1), ("other", 0))])
+    n_toxic, n_other = sample.join(docs, "doc_id").agg(
+        F.count(F.when(F.col("label") == 1, 1)), F.count(F.when(F.col("label") == 0, 1))).first()
+    counts = (texts.mapInArrow(distinct_words, "word bigint, toxic bigint, other bigint").groupBy("word")
+              .agg(F.count(F.when(F.col("toxic") > 0, 1)).alias("texts"), F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+              .where("texts > 1"))
+    share = (F.col("toxic") + F.col("other")) / max(n_toxic + n_other, 1)
+
+    def part(seen: Column, expected: Column) -> Column:
+        return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
+
+    ratio = sum((part(F.col(held), n * share) + part(n - F.col(held), n * (1 - share))
+                 for held, n in (("toxic", n_toxic), ("other", n_other))), F.lit(0.0))
+    # A little below the bar, against rounding: the exact test of all words follows.
+    clear = (F.col("toxic") * n_other >= F.col("other") * n_toxic) & (ratio >= 0.999 * LEAST_Z ** 2)
+    rows = counts.where(clear).select("word").collect()
     return np.sort(np.array([r[0] for r in rows], dtype=np.int64).view(np.uint64))
 
 
@@ -137,7 +155,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_labels: int = 200_000) -> Model
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     sample = label_sample(labels, "toxic", most_labels)
-    words = _toxic_words(docs, F.broadcast(sample.where("label = 1")))
+    words = _toxic_words(docs, sample)
     likely = _likely(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

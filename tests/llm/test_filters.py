@@ -11,7 +11,7 @@ from ledgerline.llm.decontamination import Pieces
 from ledgerline.llm.near_duplicates import near_duplicates, without_near_duplicates
 from ledgerline.llm.quality import chosen_documents, resample
 from ledgerline.llm.tables import kth_largest
-from ledgerline.llm.toxicity import maximal_segments, score_toxicity, without_toxic
+from ledgerline.llm.toxicity import _toxic_words, maximal_segments, score_toxicity, without_toxic
 
 DOC = "doc_id bigint, text string, label string, weight string, component string"
 
@@ -87,6 +87,15 @@ def test_toxicity_on_held_out_documents(spark, labelled):
     assert score_toxicity(docs.limit(0), labels).count() == 0
 
 
+def test_no_toxic_word_is_left_out_for_their_number(spark):
+    # Made-up words: 120,000 of them, each in six of 60 toxic documents and in no other.
+    toxic = [" ".join(f"x{w}" for w in range(d, 120_000, 10)) for d in range(10)]
+    texts = [f"{toxic[i % 10]} copy {i}" for i in range(60)] + [f"plain words {i}" for i in range(600)]
+    sample = spark.createDataFrame([(i, int(i < 60)) for i in range(660)], "doc_id bigint, label int")
+    words = _toxic_words(_docs(spark, enumerate(texts)).select("doc_id", "text"), sample)
+    assert len(words) >= 120_000
+
+
 def test_rare_words_of_toxic_documents_only_count(spark):
     rng = random.Random(5)
     texts = []
