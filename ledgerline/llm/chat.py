@@ -10,7 +10,7 @@ compared with each other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import keep
@@ -18,18 +18,19 @@ from ledgerline.llm.tables import keep
 TURN_FORMAT = "<|%s|>\n%s\n"
 
 
-def _prefix_keys(turns: Column) -> Column:
-    """For each turn, the 128-bit hash of the conversation up to and including it."""
-    start = F.array().cast("array<struct<a:bigint,b:bigint>>")
+def _prefix_keys(conversations: DataFrame) -> DataFrame:
+    """One row per turn with the 128-bit key of the conversation up to and including it.
 
-    def add(keys: Column, turn: Column) -> Column:
-        last = F.get(keys, F.size(keys) - 1)
-        # A NULL role or text hashes unlike an empty one: its presence is part of the key.
-        parts = [turn["role"].isNull(), turn["role"], turn["text"].isNull(), turn["text"]]
-        return F.concat(keys, F.array(F.struct(
-            F.xxhash64(F.lit(1), last["a"], *parts).alias("a"), F.xxhash64(F.lit(2), last["b"], *parts).alias("b"))))
-
-    return F.aggregate(turns, start, add)
+    A turn's hash depends on its place, so the key can roll on by one XOR a turn.
+    """
+    turns = conversations.select("conv_id", F.size("turns").alias("n_turns"), F.posexplode("turns").alias("place", "turn"))
+    # A NULL role or text hashes unlike an empty one: its presence is part of the key.
+    parts = [F.col("place"), *(x for c in ("role", "text") for x in (F.col(f"turn.{c}").isNull(), F.col(f"turn.{c}")))]
+    hashed = turns.select("conv_id", "n_turns", (F.col("place") + 1).alias("length"),
+                          *[F.xxhash64(F.lit(seed), *parts).alias(name) for name, seed in (("a", 1), ("b", 2))])
+    so_far = Window.partitionBy("conv_id").orderBy("length").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return hashed.select("conv_id", "n_turns", "length", F.struct(
+        "length", *[F.bit_xor(c).over(so_far).alias(c) for c in ("a", "b")]).alias("key"))
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
@@ -43,13 +44,13 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     """
     whole = (turns.where(F.col("conv_id").isNotNull())
              .groupBy("conv_id").agg(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("turns")))
-    keyed = keep(whole.withColumn("keys", _prefix_keys(F.col("turns"))))
-    conversations = keyed.select("conv_id", F.element_at("keys", -1).alias("key"), F.size("keys").alias("n_turns"))
+    whole = keep(whole)
+    keys = keep(_prefix_keys(whole))
     # Of equal conversations the first stays; this also leaves one row per key for the anti-join.
-    first = conversations.groupBy("key", "n_turns").agg(F.min("conv_id").alias("conv_id"))
-    shorter = keyed.select(F.explode(F.slice("keys", 1, F.size("keys") - 1)).alias("key")).distinct()
+    first = keys.where("length = n_turns").groupBy("key").agg(F.min("conv_id").alias("conv_id"))
+    shorter = keys.where("length < n_turns").select("key").distinct()
     maximal = first.join(shorter, "key", "left_anti").select("conv_id")
     rendered = F.array_join(F.transform("turns", lambda t: F.format_string(
         TURN_FORMAT, F.coalesce(t["role"], F.lit("unknown")), F.coalesce(t["text"], F.lit("")))), "")
-    return keyed.join(maximal, "conv_id", "left_semi").select("conv_id", F.size("turns").alias("n_turns"),
+    return whole.join(maximal, "conv_id", "left_semi").select("conv_id", F.size("turns").alias("n_turns"),
                                                               rendered.alias("text"))

@@ -217,3 +217,15 @@ def test_snapshots_collapse_to_the_longest_conversation(spark):
     assert got[2] == (4, "<|user|>\nhi\n<|user|>\nhello\n<|user|>\n\n<|user|>\nbye\n")
     assert got[5] == (1, "<|unknown|>\n\n")
     assert maximal_conversations(df.limit(0)).count() == 0
+
+
+def test_maximal_conversations_equal_a_plain_search(spark):
+    rng = random.Random(9)
+    # Made-up chat turns: few different ones, so that many conversations begin alike.
+    talks = {c: [(rng.choice(["user", "assistant"]), rng.choice(["a", "b", ""])) for _ in range(rng.randrange(1, 6))] for c in range(150)}
+    talks[500] = [("user", str(i)) for i in range(3000)]
+    rows = [(c, i, *turn) for c, turns in talks.items() for i, turn in enumerate(turns)]
+    df = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string").repartition(5)
+    want = {c for c, turns in talks.items() if not any(
+        other[:len(turns)] == turns and (len(other) > len(turns) or d < c) for d, other in talks.items() if d != c)}
+    assert {r.conv_id for r in maximal_conversations(df).collect()} == want
