@@ -40,9 +40,10 @@ CREATE_SERVED_TABLE_SQL = "SELECT customer_id, transaction_date, daily_total FRO
 
 
 def create_served_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the serving table if it is missing; an existing one keeps every row."""
-    t = open_folder(spark, folder)
-    return ServingTable(spark, t.path("served_totals")).create().read()
+    """The serving table, with every row it has; if the folder has none, an empty one is created under the shared root."""
+    given = ServingTable(spark, open_folder(spark, folder).path("served_totals"))
+    table = given if given.exists() else ServingTable(spark, f"{new_run_dir(spark, 'create_served_table')}/served_totals")
+    return table.create().read()
 
 
 READ_SERVED_TOTALS_SQL = CREATE_SERVED_TABLE_SQL

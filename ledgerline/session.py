@@ -8,7 +8,6 @@ is lost can recompute or re-read what it needs.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -73,9 +72,5 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder under the shared root for one run of ``job``."""
-    root = shared_root(spark)
-    path = f"{root}/ledgerline-runs/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The path of a folder of its own under the shared root for one run of ``job``; the first write creates it."""
+    return f"{shared_root(spark)}/ledgerline-runs/{job}-{uuid.uuid4().hex[:12]}"

@@ -116,6 +116,12 @@ def test_serving_creates_a_missing_table(spark, tmp_path):
     assert [tuple(r) for r in serving.serve_daily_totals(spark, folder).collect()] == [("C1", DAY, 5.0)]
 
 
+def test_a_missing_serving_table_is_not_created_in_the_given_folder(spark, tmp_path):
+    assert serving.create_served_table(spark, str(tmp_path)).dtypes == [
+        ("customer_id", "string"), ("transaction_date", "date"), ("daily_total", "float")]
+    assert not list(tmp_path.iterdir())
+
+
 def test_weekly_retention(spark):
     days = [("C1", dt.date(2026, 3, 2)), ("C1", dt.date(2026, 3, 8)), ("C1", dt.date(2026, 3, 16)),
             ("C2", dt.date(2026, 3, 8)), ("c2", dt.date(2026, 3, 9)), (None, DAY), ("C3", None)]
