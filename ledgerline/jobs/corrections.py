@@ -1,4 +1,4 @@
-"""Jobs that correct what is stored: undo bad loads, erase a customer.
+"""Jobs that correct what is stored: undo bad loads, erase a customer, drop loads no longer needed.
 
 As registered they leave the given folder as it is and correct copies under the
 shared root. Tables of their own are corrected in place.
@@ -96,3 +96,38 @@ def erase_in_place(table: VersionedTable, served: ServingTable, customer_id: str
     rows = served.read()
     keys = rows.where(names_customer("customer_id", customer_id)).select(*SERVED_KEY).checkpoint(eager=True)
     served.upsert(rows.limit(0), delete_keys=keys)
+
+
+EXPIRE_OLD_LOADS_SQL = """
+WITH cutoff AS (SELECT max(committed_at) - INTERVAL 7 DAY AS since FROM load_log),
+readable AS (
+  SELECT version AS v FROM load_log, cutoff WHERE committed_at >= since
+  UNION SELECT max(version) FROM load_log, cutoff WHERE committed_at < since
+),
+shown AS (
+  SELECT v, coalesce((SELECT max(version) FROM load_log WHERE mode = 'Overwrite' AND version <= v),
+                     (SELECT min(version) FROM load_log)) AS base
+  FROM readable
+)
+SELECT load_version,
+       CASE WHEN load_version NOT IN (SELECT version FROM load_log)
+            THEN CASE WHEN load_version < (SELECT max(version) FROM load_log, cutoff WHERE committed_at < since)
+                      THEN 'abandoned' ELSE 'pending' END
+            WHEN EXISTS (SELECT 1 FROM shown WHERE load_version BETWEEN base AND v) THEN 'kept'
+            ELSE 'overwritten' END AS fate,
+       count(*) AS num_rows
+FROM txn_loads GROUP BY load_version
+"""
+
+
+def expire_old_loads(spark: SparkSession, folder: str, retention_days: int = 7, table: VersionedTable | None = None,
+                     new_root: str | None = None) -> DataFrame:
+    """Write the table anew without loads that no recent version shows and without leftovers of crashed writes.
+
+    Returns each load's fate: ``kept``, ``overwritten``, ``abandoned`` or ``pending`` (its write may
+    still be running). The smaller table lies at ``new_root`` (default: a run folder). Its owner frees the storage
+    by putting it in the old one's place; this job deletes nothing.
+    """
+    root = new_root or f"{new_run_dir(spark, 'expire_old_loads')}/table"
+    source = table or clone_of_folder(spark, folder, f"{root}-source")
+    return VersionedTable(spark, root, text_columns=source.text_columns).take_over_unexpired(source, retention_days)

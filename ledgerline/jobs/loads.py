@@ -136,6 +136,34 @@ def ingest_csv_folder(spark: SparkSession, csv_path: str, table: VersionedTable,
     return rows.select("file_name", *schemas.TXN_FIELDS)
 
 
+def load_files_with_new_column(spark: SparkSession, folder: str, column: str = "channel",
+                               table: VersionedTable | None = None) -> DataFrame:
+    """Admit a text column to the table and load the landing files that were refused only for carrying it.
+
+    Returns the good lines of these files. Files that stay refused are listed in ``refused_files`` beside the
+    table's data, with their column names. Run again on the same ``table``, it loads no file twice.
+    """
+    lines = open_folder(spark, folder).landing_lines(spark)
+    if table is None:
+        table, _ = writable_table(spark, folder, "load_files_with_new_column")
+    narrow = landing.headers(lines, table.text_columns).where(F.col("status") == landing.REFUSED).select("batch_id")
+    wide = table.with_text_column(column)
+    heads = landing.headers(lines, wide.text_columns).select("batch_id", "names", "status")
+    files = lines.groupBy("batch_id").agg(F.min("file_name").alias("file_name")).join(heads, "batch_id", "left")
+    refused = F.coalesce(F.col("status") == landing.REFUSED, F.lit(True))
+    files.where(refused).select("batch_id", "file_name", "names").write.mode("overwrite") \
+        .parquet(f"{table.root}/refused_files")
+
+    admitted = files.where(~refused).join(narrow, "batch_id", "left_semi").select("batch_id", "file_name") \
+        .checkpoint(eager=True)
+    loaded = table.own_log().where(F.col("source_file").isNotNull()).select(F.col("source_file").alias("file_name"))
+    todo = admitted.join(broadcast_if_small(loaded.distinct()), "file_name", "left_anti").select("batch_id")
+    ingest_plan.ingest(wide, lines.join(broadcast_if_small(todo), "batch_id", "left_semi"),
+                       f"{table.root}/quarantine", skip_done=False)
+    taken = lines.join(broadcast_if_small(admitted.select("batch_id")), "batch_id", "left_semi")
+    return landing.good_rows(landing.judged_lines(taken, wide.text_columns), wide.text_columns)
+
+
 def merge_new_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Insert landing rows whose id is neither stored nor seen on an earlier line.
 
@@ -225,6 +253,17 @@ SELECT s.batch_id, s.status,
 FROM status s LEFT JOIN counts c USING (batch_id)
 """
 
+# The landing rules with a sixth column, read as text.
+_JUDGED_WITH_CHANNEL = (JUDGED_LANDING_SQL
+                        .replace("'timestamp', 'merchant'))", "'timestamp', 'merchant', 'channel'))")
+                        .replace("AS p_merchant", "AS p_merchant, coalesce(list_position(names, 'channel'), 0) AS p_channel")
+                        .replace("END AS merchant", "END AS merchant, CASE WHEN h.p_channel > 0 THEN s.v[h.p_channel] END AS channel"))
+
+LOAD_FILES_WITH_NEW_COLUMN_SQL = _JUDGED_WITH_CHANNEL + """
+SELECT batch_id, line_no, transaction_id, customer_id, amount, "timestamp", merchant, channel FROM judged
+WHERE verdict = 'ok' AND batch_id IN (SELECT batch_id FROM heads WHERE list_contains(names, 'channel'))
+"""
+
 MERGE_NEW_TRANSACTIONS_SQL = JUDGED_LANDING_SQL + "," + ",".join(
     [_sql.bounds_sql(), _sql.snapshot_sql()]) + """
 SELECT batch_id, line_no, transaction_id, customer_id, amount, "timestamp", merchant FROM (

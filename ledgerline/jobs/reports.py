@@ -233,7 +233,7 @@ def totals_change_between_versions(spark: SparkSession, folder: str, v0: int | N
     return versions.totals_change(old, new)
 
 
-VERSION_TOTAL_SERIES_SQL = """
+_TOTALS_AT_EVERY_VERSION = """
 WITH vb AS (
   SELECT version AS v,
          coalesce((SELECT max(o.version) FROM load_log o WHERE o.mode = 'Overwrite' AND o.version <= x.version),
@@ -254,7 +254,9 @@ WITH vb AS (
 ), t AS (
   SELECT v, customer_id, d, CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) AS daily_total
   FROM kept GROUP BY 1, 2, 3
-)
+)"""
+
+VERSION_TOTAL_SERIES_SQL = _TOTALS_AT_EVERY_VERSION + """
 SELECT vb.v AS version, count(t.v) AS groups,
        CAST(sum(CAST(t.daily_total AS DECIMAL(18, 2))) AS DOUBLE) AS grand_total
 FROM vb LEFT JOIN t ON t.v = vb.v GROUP BY vb.v
@@ -266,6 +268,26 @@ def version_total_series(spark: SparkSession, folder: str) -> DataFrame:
     return versions.version_total_series(*_rows_and_log(spark, folder))
 
 
+TOTALS_REVISION_HISTORY_SQL = _TOTALS_AT_EVERY_VERSION + """,
+numbered AS (SELECT version AS v, row_number() OVER (ORDER BY version) AS n FROM load_log),
+marked AS (
+  SELECT *, n - row_number() OVER (PARTITION BY customer_id, d, daily_total ORDER BY n) AS run
+  FROM t JOIN numbered USING (v)
+),
+runs AS (
+  SELECT customer_id, d, daily_total, min(v) AS from_version, max(n) AS last
+  FROM marked GROUP BY customer_id, d, daily_total, run
+)
+SELECT customer_id, d AS transaction_date, from_version, numbered.v AS until_version, daily_total
+FROM runs LEFT JOIN numbered ON numbered.n = runs.last + 1
+"""
+
+
+def totals_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every daily total ever reported, with the version that brought it and the one that ended it."""
+    return versions.totals_revisions(*_rows_and_log(spark, folder))
+
+
 def snapshot_estimates_by_version(spark: SparkSession, folder: str, summaries_path: str | None = None) -> DataFrame:
     """Estimated ids, customers and median amount at every version, from summaries stored once per load.
 

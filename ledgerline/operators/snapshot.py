@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.prefix import running_aggregates
-from ledgerline.schemas import STORED_FIELDS
 
 OVERWRITE = "Overwrite"
 APPEND = "Append"
+KEPT, OVERWRITTEN, ABANDONED, PENDING = "kept", "overwritten", "abandoned", "pending"
 # Up to this many committed versions become a literal IN list (pushed to the scan).
 MAX_LITERAL_VERSIONS = 1000
 # Up to this many committed versions are broadcast for the semi join (8 bytes each).
@@ -35,6 +35,10 @@ class UnknownVersionError(ValueError):
     """The requested version has no row in the load log."""
 
 
+class ExpiredVersionError(ValueError):
+    """The requested version showed rows that have been removed since."""
+
+
 @dataclass(frozen=True)
 class SnapshotBounds:
     """Version ``version`` shows committed loads in ``[base, version]``.
@@ -128,10 +132,10 @@ def restrict_to_committed(rows: DataFrame, load_log: DataFrame, lo: int, hi: int
 
 
 def read_snapshot(txn: DataFrame, load_log: DataFrame, version: int | None = None) -> DataFrame:
-    """Stored rows visible at ``version`` (latest if None), all six columns."""
+    """Stored rows visible at ``version`` (latest if None), with all columns."""
     b = resolve(load_log, version)
     return restrict_to_committed(txn, load_log, b.base, b.version, known=b.versions,
-                                 log_rows=b.log_rows).select(*STORED_FIELDS)
+                                 log_rows=b.log_rows).select(*txn.columns)
 
 
 def rows_per_version(txn: DataFrame) -> DataFrame:
@@ -159,6 +163,32 @@ def version_bases(load_log: DataFrame) -> DataFrame:
                           .alias("base_version"))
 
 
+def load_fates(txn: DataFrame, load_log: DataFrame, retention_days: int) -> DataFrame:
+    """What becomes of each stored load if only recent versions must stay readable.
+
+    Versions committed in the last ``retention_days`` before the newest commit
+    stay readable, and so does the one that was current when that time began.
+    ``fate`` is ``kept`` for loads that one of them shows, and ``overwritten`` for other
+    committed loads. Loads that never were committed are ``abandoned``, or
+    ``pending`` if their write may still be running.
+    """
+    newest = load_log.agg(F.max("committed_at").alias("at")).first()["at"]
+    cutoff = F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {int(retention_days)} DAYS")
+    current = load_log.where(F.col("committed_at") < cutoff).agg(F.max("version").alias("v")).first()["v"]
+    current = F.lit(current).cast("long")
+    readable = (load_log.where((F.col("committed_at") >= cutoff) | (F.col("version") == current))
+                .select("version", F.lit(True).alias("readable")))
+    bases = version_bases(load_log).join(readable, "version", "left")
+    # A load is shown by every later version with the same base.
+    last = bases.where("readable").groupBy("base_version").agg(F.max("version").alias("last_readable"))
+    committed = bases.join(last, "base_version", "left").select(
+        F.col("version").alias("load_version"),
+        F.when(F.col("version") <= F.col("last_readable"), KEPT).otherwise(OVERWRITTEN).alias("committed_fate"))
+    crashed = F.when(F.col("load_version") < current, ABANDONED).otherwise(PENDING)
+    return (rows_per_version(txn).join(committed, "load_version", "left")
+            .select("load_version", F.coalesce("committed_fate", crashed).alias("fate"), "num_rows"))
+
+
 def version_row_counts(txn: DataFrame, load_log: DataFrame) -> DataFrame:
     """Rows visible at every committed version.
 
@@ -193,6 +223,6 @@ def history_report(history: DataFrame, load_log: DataFrame) -> DataFrame:
     return visible("current", current).unionByName(visible("oldest", oldest))
 
 
-__all__ = ["SnapshotBounds", "UnknownVersionError", "resolve", "read_snapshot", "load_history",
+__all__ = ["SnapshotBounds", "UnknownVersionError", "ExpiredVersionError", "load_fates", "resolve", "read_snapshot", "load_history",
            "version_row_counts", "version_bases", "history_report", "restrict_to_committed",
            "rows_per_version", "least_version"]

@@ -22,7 +22,7 @@ from ledgerline.functions.prefix import running_aggregates
 from ledgerline.functions.sizing import broadcast_if_small
 from ledgerline.functions.timeutil import utc_date
 from ledgerline.operators.cleaning import SURVIVOR_ORDER, survivor_key
-from ledgerline.operators.snapshot import version_bases
+from ledgerline.operators.snapshot import OVERWRITE, version_bases
 
 KEY = ["customer_id", "transaction_date"]
 
@@ -53,12 +53,13 @@ def _event(s: str, sign: int):
         F.lit(sign).alias("d_count")))
 
 
-def version_total_series(rows: DataFrame, log: DataFrame) -> DataFrame:
-    """Per committed version: number of daily totals and their grand total."""
-    bases = version_bases(log).select("version", "base_version")
-    seg = broadcast_if_small(bases.select(F.col("version").alias("load_version"),
-                                          F.col("base_version").alias("seg")))
-    tagged = rows.join(seg, "load_version")
+def _changes_of_totals(rows: DataFrame, segments: DataFrame) -> DataFrame:
+    """By how much each version changes the count ``dc`` and the sum ``da`` of each day's kept rows.
+
+    ``segments`` gives each committed ``load_version`` its segment ``seg``,
+    before which nothing counts.
+    """
+    tagged = rows.join(broadcast_if_small(segments), "load_version")
     order = [c for c in SURVIVOR_ORDER if c in rows.columns]
     # The best copy of each id within each version (a partial group limit
     # before the shuffle keeps a hot id small).
@@ -77,9 +78,15 @@ def version_total_series(rows: DataFrame, log: DataFrame) -> DataFrame:
                              F.explode(F.array(_event("prev", -1), _event("best", 1))).alias("e"))
               .where(F.col("e").isNotNull())
               .select("seg", "load_version", "e.*"))
+    return (events.groupBy("seg", *KEY, "load_version")
+            .agg(F.sum("d_count").alias("dc"), F.sum("d_amount").alias("da")))
+
 
-    per_key = (events.groupBy("seg", *KEY, "load_version")
-               .agg(F.sum("d_count").alias("dc"), F.sum("d_amount").alias("da")))
+def version_total_series(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """Per committed version: number of daily totals and their grand total."""
+    bases = version_bases(log).select("version", "base_version")
+    per_key = _changes_of_totals(rows, bases.select(F.col("version").alias("load_version"),
+                                                    F.col("base_version").alias("seg")))
     wk = Window.partitionBy("seg", *KEY).orderBy("load_version") \
         .rowsBetween(Window.unboundedPreceding, 0)
     present = F.sum("dc").over(wk)
@@ -101,3 +108,37 @@ def version_total_series(rows: DataFrame, log: DataFrame) -> DataFrame:
     total = (F.col("d_total_running") - F.col("t0")).cast("double")
     return out.select("version", groups.alias("groups"),
                       F.when(groups > 0, total).alias("grand_total"))
+
+
+def totals_revisions(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """Every daily total ever reported, with the versions between which it held.
+
+    A row holds from ``from_version`` until just before ``until_version``
+    (NULL: it still holds). A key starts each segment with nothing, so one
+    that an Overwrite repeats unchanged goes on, and one that it leaves out ends there.
+    """
+    marked = log.select("version", F.col("mode").eqNullSafe(OVERWRITE).cast("long").alias("overwrites"))
+    numbered = (running_aggregates(marked, "version", sums=["overwrites"])
+                .select(F.col("version").alias("load_version"), F.col("overwrites_running").alias("seg"))
+                .checkpoint(eager=True))
+    ends = numbered.groupBy((F.col("seg") - 1).alias("seg")).agg(F.min("load_version").alias("end"))
+
+    own = Window.partitionBy("seg", *KEY).orderBy("load_version")
+    so_far = own.rowsBetween(Window.unboundedPreceding, 0)
+    held = (_changes_of_totals(rows, numbered)
+            .select("seg", *KEY, "load_version",
+                    F.when(F.sum("dc").over(so_far) > 0, F.sum("da").over(so_far).cast("double")).alias("daily_total"),
+                    F.lead("load_version").over(own).isNull().alias("last"))
+            .join(broadcast_if_small(ends), "seg", "left"))
+    state = F.struct(F.col("load_version").alias("from_version"), "daily_total")
+    ended = F.when(F.col("last") & F.col("end").isNotNull(),
+                   F.struct(F.col("end").alias("from_version"), F.lit(None).cast("double").alias("daily_total")))
+    # Where a key ends and starts anew at the same version, the new total counts.
+    states = (held.select(*KEY, F.explode(F.array(state, ended)).alias("s")).where("s IS NOT NULL")
+              .groupBy(*KEY, "s.from_version").agg(F.max("s.daily_total").alias("daily_total")))
+    by_key = Window.partitionBy(*KEY).orderBy("from_version")
+    return (states.withColumn("before", F.lag("daily_total").over(by_key))
+            .where(~F.col("daily_total").eqNullSafe(F.col("before")))
+            .withColumn("until_version", F.lead("from_version").over(by_key))
+            .where(F.col("daily_total").isNotNull())
+            .select(*KEY, "from_version", "until_version", "daily_total"))

@@ -17,10 +17,11 @@ anything is written, so later writes cannot change what the run reports.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline import schemas
 from ledgerline.functions.prefix import running_aggregates
 from ledgerline.functions.sizing import broadcast_if_small
 from ledgerline.plans.versioned_table import VersionedTable
@@ -36,10 +37,10 @@ def write_quarantine(rows: DataFrame, path: str) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def batch_statuses(lines: DataFrame, log: DataFrame, skip_done: bool) -> DataFrame:
+def batch_statuses(lines: DataFrame, log: DataFrame, skip_done: bool, text_columns: Sequence[str] = ()) -> DataFrame:
     """One row per batch: batch_id, file_name, status (skipped / refused / committed)."""
     batches = lines.groupBy("batch_id").agg(F.min("file_name").alias("file_name"))
-    heads = landing.headers(lines).select("batch_id", F.col("status").alias("header_status"))
+    heads = landing.headers(lines, text_columns).select("batch_id", F.col("status").alias("header_status"))
     out = batches.join(heads, "batch_id", "left")
     if skip_done:
         done = broadcast_if_small(log.where(F.col("source_file").isNotNull())
@@ -83,7 +84,7 @@ def resume(table: VersionedTable, lines: DataFrame, quarantine_path: str) -> Dat
     if earlier.isEmpty():
         return report
     again = lines.join(broadcast_if_small(earlier), "file_name", "left_semi")
-    mine = (again.select("batch_id").distinct().join(_line_counts(landing.judged_lines(again)), "batch_id", "left")
+    mine = (again.select("batch_id").distinct().join(_line_counts(landing.judged_lines(again, table.text_columns)), "batch_id", "left")
             .select("batch_id", F.lit(COMMITTED).alias("status"),
                     *[F.coalesce(c, F.lit(0)).cast("long").alias(name)
                       for c, name in (("ok_lines", "rows_appended"), ("bad_lines", "rows_quarantined"))]))
@@ -97,21 +98,21 @@ def ingest(table: VersionedTable, lines: DataFrame, quarantine_path: str,
     Report columns: batch_id, status, rows_appended, rows_quarantined, version
     (NULL unless committed).
     """
-    statuses = batch_statuses(lines, table.log(), skip_done).checkpoint(eager=True)
+    statuses = batch_statuses(lines, table.log(), skip_done, table.text_columns).checkpoint(eager=True)
     accepted = statuses.where(F.col("status") == COMMITTED)
     versions = number_versions(accepted, table.next_version(), table.latest_version()) \
         .checkpoint(eager=True)
     todo = broadcast_if_small(statuses.where(F.col("status") != SKIPPED).select("batch_id", "status"))
     # Parsed once: the quarantine, the rows and the report all read it.
-    judged = landing.judged_lines(lines).join(todo, "batch_id").checkpoint(eager=True)
+    judged = landing.judged_lines(lines, table.text_columns).join(todo, "batch_id").checkpoint(eager=True)
 
     # 1. quarantine: bad lines of every batch taken (refused batches included)
     write_quarantine(landing.quarantine_rows(judged), quarantine_path)
 
     # 2. data, then 3. audit rows
     v = broadcast_if_small(versions.select("batch_id", F.col("version").alias("load_version")))
-    rows = landing.good_rows(judged).join(v, "batch_id")
-    table.commit_versions(rows.select(*schemas.STORED_FIELDS), versions)
+    rows = landing.good_rows(judged, table.text_columns).join(v, "batch_id")
+    table.commit_versions(rows.select(*table.schema.names), versions)
 
     counts = _line_counts(judged)
     committed = F.col("status") == COMMITTED

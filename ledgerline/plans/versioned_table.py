@@ -6,6 +6,7 @@ Layout under the table's root folder:
   never changed once its version is recorded.
 * ``log/version=<n>/`` holds the audit row of version ``n`` (the ``load_log``
   schema); a version is committed once its audit row exists.
+* ``expired/`` names the loads whose rows were left out to free storage.
 
 A table can start from existing stored rows and log datasets, which are read
 in place and never copied or changed (a shallow clone); new versions go to the
@@ -62,16 +63,20 @@ class VersionedTable:
     """A versioned transaction table rooted at ``root``.
 
     ``base_rows`` / ``base_logs`` are existing stored-row and log datasets the
-    table starts from (read only).
+    table starts from (read only). ``text_columns`` are admitted besides the
+    transaction columns; rows stored without them hold NULL there.
     """
 
     def __init__(self, spark: SparkSession, root: str, base_rows: list[str] = (),
-                 base_logs: list[str] = (), writer: str = DEFAULT_WRITER):
+                 base_logs: list[str] = (), writer: str = DEFAULT_WRITER, text_columns: list[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_rows = list(base_rows)
         self.base_logs = list(base_logs)
         self.writer = writer
+        self.text_columns = list(text_columns)
+        self.schema = T.StructType(schemas.STORED_TRANSACTION.fields
+                                   + [T.StructField(c, T.StringType()) for c in self.text_columns])
         self._base_max_stored: int | None = None
 
     @property
@@ -82,6 +87,15 @@ class VersionedTable:
     def log_dir(self) -> str:
         return f"{self.root}/log"
 
+    @property
+    def expired_dir(self) -> str:
+        return f"{self.root}/expired"
+
+    def with_text_column(self, name: str) -> VersionedTable:
+        """The same table with one more text column; nothing stored changes."""
+        return VersionedTable(self.spark, self.root, self.base_rows, self.base_logs, self.writer,
+                              list(dict.fromkeys([*self.text_columns, name])))
+
     # --- reads -------------------------------------------------------------
 
     def log_paths(self) -> list[str]:
@@ -90,12 +104,11 @@ class VersionedTable:
 
     def stored_rows(self) -> DataFrame:
         """Every stored row, committed or not, with its ``load_version``."""
-        parts = [read_fixed(self.spark, p, schemas.STORED_TRANSACTION) for p in self.base_rows]
+        parts = [read_fixed(self.spark, p, self.schema) for p in self.base_rows]
         if fsutil.has_data_files(self.spark, self.data_dir):
-            own = self.spark.read.schema(schemas.STORED_TRANSACTION).parquet(self.data_dir)
-            parts.append(own.select(*schemas.STORED_FIELDS))
+            parts.append(read_fixed(self.spark, self.data_dir, self.schema))
         if not parts:
-            return self.spark.createDataFrame([], schemas.STORED_TRANSACTION)
+            return self.spark.createDataFrame([], self.schema)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -114,7 +127,18 @@ class VersionedTable:
             out = out.unionByName(read_fixed(self.spark, p, schemas.LOAD_LOG))
         return out
 
+    def expired_loads(self) -> DataFrame:
+        """The committed loads whose rows were left out to free storage."""
+        if not fsutil.has_data_files(self.spark, self.expired_dir):
+            return self.spark.createDataFrame([], "load_version bigint")
+        return self.spark.read.schema("load_version bigint").parquet(self.expired_dir)
+
     def snapshot(self, version: int | None = None) -> DataFrame:
+        """The rows that ``version`` (default: the latest) shows; fails if some of them have expired."""
+        if fsutil.has_data_files(self.spark, self.expired_dir):
+            bounds = snap.resolve(self.log(), version)
+            if not self.expired_loads().where(F.col("load_version").between(bounds.base, bounds.version)).isEmpty():
+                raise snap.ExpiredVersionError(f"rows of version {bounds.version} were removed to free storage")
         return snap.read_snapshot(self.stored_rows(), self.log(), version)
 
     def latest_version(self) -> int | None:
@@ -139,7 +163,7 @@ class VersionedTable:
     def _write_rows(self, rows: DataFrame) -> None:
         """Write rows that carry ``load_version``; each version's folder is replaced whole."""
         # The time parts rows without an id, or of one repeated id, over several tasks.
-        (rows.select(*schemas.STORED_FIELDS)
+        (rows.select(*self.schema.names)
          .repartitionByRange("load_version", "transaction_id", "timestamp")
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
@@ -159,7 +183,7 @@ class VersionedTable:
         """Write ``batch`` as a new version in ``mode`` (Append or Overwrite); return it."""
         if mode not in (snap.APPEND, snap.OVERWRITE):
             raise ValueError(f"unknown write mode {mode!r}")
-        rows = conform(batch)
+        rows = conform(batch, T.StructType(self.schema.fields[1:]))
         version = self.next_version()
         read_version = self.latest_version()
         self._write_rows(rows.withColumn("load_version", F.lit(version).cast("long")))
@@ -197,6 +221,23 @@ class VersionedTable:
         """Take over stored rows with their versions; the log says which of these are committed."""
         self._write_rows(rows)
 
+    def take_over_unexpired(self, source: VersionedTable, retention_days: int) -> DataFrame:
+        """Fill this empty table with the loads of ``source`` that are still needed; return each load's fate.
+
+        The whole write history comes along. A version that lost rows can't be read here any more.
+        Once this table has taken the place of ``source``, the storage of ``source`` can be freed.
+        """
+        shared_root(self.spark)
+        rows, log = source.stored_rows(), source.log()
+        fates = snap.load_fates(rows, log, retention_days).checkpoint(eager=True)
+        # The list comes first: a copy that stopped halfway never shows versions with missing rows.
+        lost = fates.where(F.col("fate") == snap.OVERWRITTEN).select("load_version")
+        lost.union(source.expired_loads()).distinct().coalesce(1).write.mode("overwrite").parquet(self.expired_dir)
+        left = fates.where(F.col("fate").isin(snap.KEPT, snap.PENDING)).select("load_version")
+        self._write_rows(rows.join(broadcast_if_small(left), "load_version", "left_semi"))
+        self._append_log(log)
+        return fates
+
     def erase(self, named: Column) -> None:
         """Remove the rows for which ``named`` is true from every stored version, committed or not.
 

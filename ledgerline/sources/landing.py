@@ -23,6 +23,8 @@ themselves are not shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,24 +78,26 @@ def field_values(text: Column) -> Column:
     return F.transform(raw_fields(text), unquote)
 
 
-def headers(lines: DataFrame) -> DataFrame:
+def headers(lines: DataFrame, text_columns: Sequence[str] = ()) -> DataFrame:
     """One row per batch with a header line: names, status and column positions.
 
-    ``pos_<col>`` is the 1-based position of each transaction column (0 if missing).
+    ``text_columns`` may occur besides the transaction columns. ``pos_<col>``
+    is the 1-based position of each allowed column (0 if missing).
     """
+    columns = [*TXN_FIELDS, *text_columns]
     head = lines.where(F.col("line_no") == 0).select(
         "batch_id", strip_line(F.col("line"), F.col("line_no")).alias("text"))
     names = F.transform(field_values(F.col("text")), lambda n: F.lower(F.trim(F.coalesce(n, F.lit("")))))
     head = head.select("batch_id", names.alias("names"))
-    allowed = F.array(*[F.lit(c) for c in TXN_FIELDS])
+    allowed = F.array(*[F.lit(c) for c in columns])
     unknown = F.exists("names", lambda n: ~F.array_contains(allowed, n))
     repeated = F.size(F.array_distinct("names")) != F.size("names")
     status = (F.when(unknown | repeated, F.lit(REFUSED))
-              .when(F.size("names") < len(TXN_FIELDS), F.lit(FILLED))
+              .when(F.size("names") < len(columns), F.lit(FILLED))
               .otherwise(F.lit(EXACT)))
     return head.select("batch_id", "names", status.alias("status"),
                        F.size("names").alias("n_fields"),
-                       *[F.array_position("names", c).cast("int").alias(f"pos_{c}") for c in TXN_FIELDS])
+                       *[F.array_position("names", c).cast("int").alias(f"pos_{c}") for c in columns])
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -115,15 +119,15 @@ def parse_timestamp(text: Column) -> Column:
     return with_zone.try_cast("timestamp")
 
 
-def judged_lines(lines: DataFrame) -> DataFrame:
+def judged_lines(lines: DataFrame, text_columns: Sequence[str] = ()) -> DataFrame:
     """Every non-blank data line with its verdict and parsed values.
 
     Columns: batch_id, file_name, arrived_at, line_no, line (as stored),
-    verdict, and the five typed transaction columns (NULL unless ``ok``).
+    verdict, the five typed transaction columns and ``text_columns`` (NULL unless ``ok``).
     The line is split once into a column and every later step reads that
     column, so the splitting expression runs once per line.
     """
-    head = broadcast_if_small(headers(lines))
+    head = broadcast_if_small(headers(lines, text_columns))
     split = (data_lines(lines)
              .select("batch_id", "file_name", "arrived_at", "line_no", "line",
                      raw_fields(F.col("text")).alias("_raw"))
@@ -132,7 +136,8 @@ def judged_lines(lines: DataFrame) -> DataFrame:
     vals = F.col("_vals")
     picked = joined.select(
         "batch_id", "file_name", "arrived_at", "line_no", "line", "_n", "status", "n_fields",
-        *[_field(vals, F.col(f"pos_{c}")).alias(f"_{c}") for c in TXN_FIELDS])
+        *[_field(vals, F.col(f"pos_{c}")).alias(f"_{c}") for c in TXN_FIELDS],
+        *[_field(vals, F.col(f"pos_{c}")).alias(f"_text_{c}") for c in text_columns])
     parsed = picked.select("*", parse_timestamp(F.col("_timestamp")).alias("_ts"),
                            F.trim(F.col("_amount")).alias("_amount_trim"))
     amount_ok = F.col("_amount").isNull() | F.col("_amount_trim").rlike(DECIMAL_PATTERN)
@@ -151,7 +156,7 @@ def judged_lines(lines: DataFrame) -> DataFrame:
         "amount": F.col("_amount_trim").try_cast("double"),
         "timestamp": F.col("_ts"),
         "merchant": F.col("_merchant"),
-    }
+    } | {c: F.col(f"_text_{c}") for c in text_columns}
     return judged.select("batch_id", "file_name", "arrived_at", "line_no", "line", "verdict",
                          *[F.when(is_ok, e).alias(c) for c, e in typed.items()])
 
@@ -160,9 +165,9 @@ def verdicts(judged: DataFrame) -> DataFrame:
     return judged.select("batch_id", "line_no", "verdict")
 
 
-def good_rows(judged: DataFrame) -> DataFrame:
+def good_rows(judged: DataFrame, text_columns: Sequence[str] = ()) -> DataFrame:
     """Typed rows of the ``ok`` lines, with their batch and line number."""
-    return judged.where(F.col("verdict") == OK).select("batch_id", "line_no", *TXN_FIELDS)
+    return judged.where(F.col("verdict") == OK).select("batch_id", "line_no", *TXN_FIELDS, *text_columns)
 
 
 def quarantine_rows(judged: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ import pytest
 from ledgerline import schemas
 from ledgerline.functions.customers import names_customer
 from ledgerline.jobs import corrections, landing
-from ledgerline.operators.snapshot import UnknownVersionError
+from ledgerline.operators.snapshot import ExpiredVersionError, UnknownVersionError
+from ledgerline.operators.versions import totals_revisions
 from ledgerline.plans.serving_table import ServingTable
 from ledgerline.plans.versioned_table import VersionedTable
 from ledgerline.sources.landing import without_customer
@@ -19,6 +20,7 @@ from tests.test_expected_results import DAY, at
 
 CASES = [(corrections.restore_table_version, corrections.RESTORE_TABLE_VERSION_SQL),
          (corrections.erase_customer, corrections.ERASE_CUSTOMER_SQL),
+         (corrections.expire_old_loads, corrections.EXPIRE_OLD_LOADS_SQL),
          (landing.landing_batch_outcome, landing.LANDING_BATCH_OUTCOME_SQL)]
 
 
@@ -123,3 +125,42 @@ def test_fate_of_each_line(spark, tmp_path):
     spark.createDataFrame(rows, schemas.LANDING_LINE).write.parquet(f"{tmp_path}/landing_lines.parquet")
     assert contents(landing.landing_batch_outcome(spark, str(tmp_path))) == [
         (1, 5, 1, 2, 1, 1, 2.0), (2, 3, 0, 1, 0, 2, 7.0), (3, 0, 0, 0, 0, 0, 0.0), (4, 1, 1, 0, 0, 0, 0.0)]
+
+
+def logged(spark, *versions):
+    """A load log of (version, day of March, mode)."""
+    return spark.createDataFrame([(v, at(d), "WRITE", mode, None, "job", f"{v}.csv", "engine") for v, d, mode in versions],
+                                 schemas.LOAD_LOG)
+
+
+def test_expired_loads_leave_recent_versions_whole(spark, tmp_path, folder):
+    table = VersionedTable(spark, f"{tmp_path}/table")
+    table.add_stored_rows(spark.createDataFrame(
+        [(v, f"t{v}", "C1", 1.0, at(1), "S") for v in (1, 2, 3, 4, 5, 6, 7, 8)], schemas.STORED_TRANSACTION))
+    # Loads 2 and 7 crashed. Version 4 was still current a week before the last commit.
+    logged(spark, (1, 1, "Append"), (3, 2, "Overwrite"), (4, 3, "Append"), (5, 20, "Overwrite"), (6, 21, "Append"),
+           (8, 22, "Append")).write.partitionBy("version").parquet(table.log_dir)
+    fates = {1: "overwritten", 2: "abandoned", 3: "kept", 4: "kept", 5: "kept", 6: "kept", 7: "pending", 8: "kept"}
+    got = corrections.expire_old_loads(spark, folder, 7, table, f"{tmp_path}/smaller")
+    assert contents(got) == [(v, fate, 1) for v, fate in fates.items()]
+    smaller = VersionedTable(spark, f"{tmp_path}/smaller")
+    assert contents(smaller.log()) == contents(table.log())
+    for version in (3, 4, 5, 6, 8):
+        assert contents(smaller.snapshot(version)) == contents(table.snapshot(version))
+    with pytest.raises(ExpiredVersionError):
+        smaller.snapshot(1)
+    again = corrections.expire_old_loads(spark, folder, 7, smaller, f"{tmp_path}/same")
+    assert contents(again) == [(v, fate, 1) for v, fate in fates.items() if v > 2]
+    with pytest.raises(ExpiredVersionError):
+        VersionedTable(spark, f"{tmp_path}/same").snapshot(1)
+
+
+def test_totals_keep_their_history(spark):
+    rows = [(1, "a", "C1", 5.0, at(10), "S"), (1, "b", None, 1.0, None, "S"), (2, "a", "C1", 5.0, at(10), "S"),
+            (3, "c", "C1", 2.0, at(10), "S"), (4, "d", "C2", 1.0, at(10), "S"), (4, "b", None, 1.0, None, "S"),
+            (5, "a", "C1", 7.0, at(10), "S"), (9, "x", "C9", 1.0, at(10), "S")]
+    log = logged(spark, (1, 1, "Append"), (2, 2, "Append"), (3, 3, "Append"), (4, 4, "Overwrite"), (5, 5, "Append"),
+                 (6, 6, "Overwrite"))
+    got = totals_revisions(spark.createDataFrame(rows, schemas.STORED_TRANSACTION), log)
+    assert contents(got) == sorted([("C1", DAY, 1, 3, 5.0), ("C1", DAY, 3, 4, 7.0), ("C1", DAY, 5, 6, 7.0),
+                                    ("C2", DAY, 4, 6, 1.0), (None, None, 1, 6, 1.0)], key=str)

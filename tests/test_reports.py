@@ -21,6 +21,7 @@ CASES = [
     (R.heavy_customers, R.HEAVY_CUSTOMERS_SQL),
     (R.totals_change_between_versions, R.TOTALS_CHANGE_BETWEEN_VERSIONS_SQL),
     (R.version_total_series, R.VERSION_TOTAL_SERIES_SQL),
+    (R.totals_revision_history, R.TOTALS_REVISION_HISTORY_SQL),
 ]
 
 
