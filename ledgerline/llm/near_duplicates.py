@@ -21,7 +21,7 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,8 @@ BANDS, ROWS_PER_BAND = 30, 5
 ESTIMATE_MARGIN = 0.17
 # Documents of a bucket that are compared with each other in one tile are at most about twice as many.
 TILE_DOCS = 2_000
+# The same for the shingles of documents whose full sets are compared in one tile.
+TILE_SHINGLES = 1_000_000
 TILE = ["bucket", "low", "high"]
 SKETCH = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, signature binary"
 
@@ -123,6 +125,14 @@ def _confirmed(docs: DataFrame, firsts: DataFrame, pairs: DataFrame, percent: in
                 .select("u", "v"))
 
 
+def _near(i: int, marks: np.ndarray, sizes: np.ndarray, groups: np.ndarray, percent: int) -> np.ndarray:
+    """Those documents after the ``i``-th, and of another group, that its signature and size allow to be linked."""
+    rest = i + 1 + np.flatnonzero((groups[i + 1:] != groups[i])
+                                  & (100 * np.minimum(sizes[i + 1:], sizes[i])
+                                     >= percent * np.maximum(sizes[i + 1:], sizes[i])))
+    return rest[(marks[rest] == marks[i]).mean(axis=1) >= percent / 100 - ESTIMATE_MARGIN]
+
+
 def _close_documents(rows: list[tuple], percent: int) -> Iterator[tuple]:
     """Those documents of a tile that may be linked with one of another component."""
     ids, components, sizes, marks = zip(*rows)
@@ -130,10 +140,7 @@ def _close_documents(rows: list[tuple], percent: int) -> Iterator[tuple]:
     marks = np.frombuffer(b"".join(marks), np.uint8).reshape(len(ids), -1)
     close = np.zeros(len(ids), dtype=bool)
     for i in range(len(ids) - 1):
-        rest = i + 1 + np.flatnonzero((components[i + 1:] != components[i])
-                                      & (100 * np.minimum(sizes[i + 1:], sizes[i])
-                                         >= percent * np.maximum(sizes[i + 1:], sizes[i])))
-        near = rest[(marks[rest] == marks[i]).mean(axis=1) >= percent / 100 - ESTIMATE_MARGIN]
+        near = _near(i, marks, sizes, components, percent)
         close[near] = True
         close[i] |= len(near) > 0
     return ((ids[i], int(components[i])) for i in np.flatnonzero(close))
@@ -141,24 +148,35 @@ def _close_documents(rows: list[tuple], percent: int) -> Iterator[tuple]:
 
 def _joining_links(rows: list[tuple], percent: int) -> Iterator[tuple]:
     """Links, confirmed on the full sets, that join all linked documents of a tile."""
-    ids, components, sets = zip(*rows)
+    ids, components, marks, sets = zip(*rows)
+    marks = np.frombuffer(b"".join(marks), np.uint8).reshape(len(ids), -1)
     sets = [np.frombuffer(s, np.uint64) for s in sets]
     sizes = np.array([len(s) for s in sets])
-    starts = np.concatenate(([0], np.cumsum(sizes)))
-    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    held = np.zeros(starts[-1], dtype=bool)
-    group = np.unique(components, return_inverse=True)[1]
+    codes = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(sizes)[:-1])
+    held = np.zeros(sizes.sum(), dtype=bool)
+    groups = np.unique(components, return_inverse=True)[1]
     for i in range(len(ids) - 1):
-        own = codes[starts[i]:starts[i + 1]]
-        held[own] = True
-        shared = np.add.reduceat(held[codes[starts[i + 1]:]], starts[i + 1:-1] - starts[i + 1], dtype=np.int64)
-        held[own] = False
-        for j in i + 1 + np.flatnonzero(100 * shared >= percent * (sizes[i] + sizes[i + 1:] - shared)):
-            if group[i] != group[j]:
-                group[group == group[j]] = group[i]
+        near = _near(i, marks, sizes, groups, percent)
+        if not len(near):
+            continue
+        held[codes[i]] = True
+        shared = np.add.reduceat(held[np.concatenate([codes[j] for j in near])],
+                                 np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+        held[codes[i]] = False
+        for j in near[100 * shared >= percent * (sizes[i] + sizes[near] - shared)]:
+            if groups[i] != groups[j]:
+                groups[groups == groups[j]] = groups[i]
                 yield ids[i], ids[j]
 
 
+def _tiled(rows: DataFrame, weight: Column, limit: int) -> DataFrame:
+    """Part each ``bucket`` so that every two of its documents meet in a tile of about twice ``limit`` at most."""
+    parts = rows.groupBy("bucket").agg(F.ceil(F.sum(weight) / limit).alias("parts"))
+    own, other = F.pmod(F.xxhash64("doc_id"), "parts"), F.col("other")
+    return (rows.join(parts, "bucket").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)}).drop("parts", "other"))
+
+
 def _per_tile(rows: DataFrame, work: Callable, percent: int, names: list[str]) -> DataFrame:
     """Apply ``work`` to the rows of each tile; its results are whole numbers."""
     columns = [c for c in rows.columns if c not in TILE]
@@ -178,17 +196,17 @@ def _links_within_buckets(docs: DataFrame, firsts: DataFrame, placed: DataFrame,
     """Links between documents that share a bucket but not yet a component."""
     split = (placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"),
                                           F.count("*").alias("n"))
-             .where("least < most and n > 2").select("bucket", F.ceil(F.col("n") / TILE_DOCS).alias("parts")))
-    own, other = F.pmod(F.xxhash64("doc_id"), "parts"), F.col("other")
-    tiled = (placed.join(split, "bucket").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("bucket", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"),
-                     "doc_id", "component")
-             .join(firsts.select("doc_id", "n_shingles", "signature"), "doc_id")
-             .select(*TILE, "doc_id", "component", "n_shingles", "signature"))
-    close = keep(_per_tile(tiled, _close_documents, percent, ["id", "component"]))
-    sets = _full_sets(docs, close.select("id").distinct())
-    return keep(_per_tile(close.join(sets, "id").select(*TILE, "id", "component", "shingles"), _joining_links, percent,
-                          ["u", "v"]).select("u", "v").distinct())
+             .where("least < most and n > 2").select("bucket"))
+    marks = firsts.select("doc_id", "n_shingles", "signature")
+    tiled = _tiled(placed.join(split, "bucket", "left_semi"), F.lit(1), TILE_DOCS).join(marks, "doc_id")
+    close = keep(_per_tile(tiled.select(*TILE, "doc_id", "component", "n_shingles", "signature"), _close_documents,
+                           percent, ["doc_id", "component"]))
+    sets = _full_sets(docs, close.select(F.col("doc_id").alias("id")).distinct()).withColumnRenamed("id", "doc_id")
+    # Full sets take far more room than signatures, so each tile is parted again by their sizes.
+    apart = _tiled(close.select(F.xxhash64(*TILE).alias("bucket"), "doc_id", "component").join(marks, "doc_id"),
+                   F.col("n_shingles"), TILE_SHINGLES)
+    return keep(_per_tile(apart.join(sets, "doc_id").select(*TILE, "doc_id", "component", "signature", "shingles"),
+                          _joining_links, percent, ["u", "v"]).select("u", "v").distinct())
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
+from ledgerline.llm import near_duplicates as near_dup_module
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.decontamination import Pieces
 from ledgerline.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -137,12 +139,27 @@ def test_components_of_chains_and_stars(spark):
     assert connected_components(df.limit(0)).count() == 0
 
 
+def test_links_of_a_tile_join_what_belongs_together():
+    rng = np.random.default_rng(4)
+    sets = [np.unique(rng.integers(0, 2**63, 20_000, dtype=np.uint64)) for _ in range(100)]  # long and unlike
+    base = sets[0]
+    chain = [np.sort(np.concatenate([base[600 * i:], sets[1][:600 * i]])) for i in range(1, 6)]
+    sets += chain
+    marks = [m.astype(np.uint8).tobytes() for m in near_dup_module.signatures(sets)]
+    rows = list(zip(range(len(sets)), range(len(sets)), marks, (s.tobytes() for s in sets)))
+    links = list(near_dup_module._joining_links(rows, 85))
+    assert {i for link in links for i in link} == {0, *range(100, 105)} and len(links) == 5
+
+
 def _shingles(text):
     words = (text or "").encode().lower().split()
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} if len(words) >= 5 else {tuple(words)} - {()}
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("tile_docs, tile_shingles", [(2_000, 1_000_000), (3, 150)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, tile_docs, tile_shingles):
+    monkeypatch.setattr(near_dup_module, "TILE_DOCS", tile_docs)
+    monkeypatch.setattr(near_dup_module, "TILE_SHINGLES", tile_shingles)
     rng = random.Random(8)
     texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(rng.randrange(1, 150))) for _ in range(60)]
     for base in list(texts[:25]):  # chains of copies, each a little further from the first
