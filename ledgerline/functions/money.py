@@ -39,8 +39,16 @@ def exact(c) -> Column:
 
 
 def exact_sum(c) -> Column:
-    """Exact decimal sum of the non-NULL, non-NaN amounts, as a double."""
-    return F.sum(exact(c)).cast("double")
+    """Exact decimal sum of the non-NULL, non-NaN amounts, as a double.
+
+    Amounts that the decimal can't hold, below 1e-10 or from 1e18 on, are
+    summed as doubles and added, so one odd line neither gets lost nor stops a job.
+    """
+    c = usable(c)
+    size = F.abs(c)
+    fits = (size < 1e18) & ((size >= 1e-10) | (size == 0))
+    main, rest = F.sum(F.when(fits, c.try_cast(EXACT))).cast("double"), F.sum(F.when(~fits, c))
+    return F.coalesce(main + rest, main, rest)
 
 
 def exact_total(c) -> Column:

@@ -8,7 +8,7 @@ import pytest
 
 from ledgerline import schemas
 from ledgerline.jobs import reports, serving
-from ledgerline.operators import totals
+from ledgerline.operators import totals, versions
 from ledgerline.plans.serving_table import ServingTable
 from ledgerline.plans.versioned_table import VersionedTable
 from ledgerline.sources import csv_files, landing
@@ -31,16 +31,18 @@ def log_row(version, mode="Append"):
 
 
 @pytest.mark.parametrize("amounts, total", [
-    ([1.005, 1.005], 2.01), ([0.004], 0.004), ([1e17, 1.0], 1e17 + 1), ([0.1] * 10, 1.0), ([12.34, 0.66], 13.0)])
+    ([1.005, 1.005], 2.01), ([0.004], 0.004), ([1e17, 1.0], 1e17 + 1), ([0.1] * 10, 1.0), ([12.34, 0.66], 13.0),
+    ([2e18, 1.0], 2e18), ([3e40], 3e40), ([4e-12, 4e-12], 8e-12), ([6e-11, 1.0, None], 1.0 + 6e-11)])
 def test_totals_are_exact_for_any_amount(spark, amounts, total):
     rows = stored(spark, [(1, str(i), "C1", a, at(10), "S") for i, a in enumerate(amounts)])
     assert [r.daily_total for r in totals.sum_by_customer_day(rows).collect()] == [total]
 
 
-def test_amount_beyond_the_exact_range_is_named(spark):
+def test_changes_between_versions_name_an_amount_beyond_their_range(spark):
     rows = stored(spark, [(1, "a", "C1", 2e18, at(10), "S")])
+    log = spark.createDataFrame([log_row(1)], schemas.LOAD_LOG)
     with pytest.raises(Exception, match="amount out of range: 2.0E18"):
-        totals.sum_by_customer_day(rows).collect()
+        versions.version_total_series(rows, log).collect()
 
 
 def test_csv_text(spark, tmp_path):
