@@ -4,8 +4,8 @@ Three streams follow one another; each resumes from its own checkpoint:
 
 1. The table's audit log tells which versions were committed. Their rows are
    copied to a feed, one candidate per transaction id.
-2. The state of a transaction id is its surviving row. Where a load changes the
-   survivor, the old row's amount is taken back and the new one's is added.
+2. The state of a transaction id is its surviving row, and its candidates. Where a load
+   changes the survivor, the old row's amount is taken back and the new one's is added.
 3. These changes are summed per customer and day. Keys whose sum changed are
    upserted into the serving table.
 
@@ -16,12 +16,8 @@ micro-batch costs what its own rows cost. Nothing is dropped for lateness.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ledgerline import schemas
 from ledgerline.functions.money import exact, is_positive
@@ -35,36 +31,29 @@ from ledgerline.session import shared_root
 from ledgerline.streaming.sources import parquet_stream
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-SURVIVOR = "generation bigint, load_version bigint, customer_id string, amount double, micros bigint, merchant string"
-SURVIVOR_FIELDS = [field.split()[0] for field in SURVIVOR.split(", ")]
-CHANGE = "generation bigint, customer_id string, micros bigint, amount double, n int"
-
-
-def survivor_order(row) -> tuple:
-    """Sorts candidates of an id as the batch dedup does: newest generation, earliest time, then the rest; NULLs last."""
-    values = row["micros"], row["load_version"], row["amount"], row["customer_id"], row["merchant"]
-    return (-row["generation"], *((v is None, isinstance(v, float) and math.isnan(v), 0 if v is None or v != v else v) for v in values))
+CHANGE = "generation bigint, customer_id string, timestamp timestamp, amount double, n int"
 
 
-class Survivors(StatefulProcessor):
-    """Keeps each id's surviving row and emits what a new survivor changes."""
+def _survivors(feed: DataFrame) -> DataFrame:
+    """For each id of a micro-batch its surviving row, and its candidates with the epoch that brought them.
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.row = handle.getValueState("survivor", SURVIVOR)
+    Rows are structs that sort as the batch dedup does: newest generation first, then :data:`cleaning.SURVIVOR_ORDER`.
+    """
+    row = F.struct((-F.col("generation")).alias("age"), *cleaning.survivor_key(cleaning.SURVIVOR_ORDER))
+    return feed.groupBy("transaction_id").agg(F.min(row).alias("survivor"), F.collect_list(F.struct("epoch", row.alias("row"))).alias("candidates"))
 
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        held = dict(zip(SURVIVOR_FIELDS, self.row.get())) if self.row.exists() else None
-        best = min([*rows, *([held] if held else [])], key=survivor_order)
-        if best is held:
-            return
-        self.row.update(tuple(best[c] for c in SURVIVOR_FIELDS))
-        for row, n in ((held, -1), (best, 1)):
-            # Sums of an older generation are not used any more.
-            if row and row["generation"] == best["generation"] and row["amount"] is not None and row["amount"] > 0:
-                yield Row(generation=row["generation"], customer_id=row["customer_id"], micros=row["micros"], amount=row["amount"], n=n)
 
-    def close(self) -> None:
-        pass
+def _changes(survivors: DataFrame) -> DataFrame:
+    """What the newest epoch changes: amounts of new survivors to add (``n`` is 1), of former ones to take back (-1)."""
+    newest = F.array_max(F.col("candidates.epoch"))
+    earlier = survivors.withColumn("newest", newest).withColumn("earlier", F.filter("candidates", lambda c: c["epoch"] < F.col("newest")))
+    moved = earlier.withColumn("former", F.array_min(F.col("earlier.row"))).where(~F.col("former").eqNullSafe(F.col("survivor")))
+    signed = F.array(F.struct(F.col("former").alias("row"), F.lit(-1).alias("n")), F.struct(F.col("survivor").alias("row"), F.lit(1).alias("n")))
+    # Sums of an older generation are not used any more.
+    return (moved.select(F.col("survivor.age").alias("age"), F.inline(signed)).where(F.col("row.age") == F.col("age"))
+            .select((-F.col("age")).alias("generation"), F.col("row.v_customer_id").alias("customer_id"),
+                    F.col("row.v_timestamp").alias("timestamp"), F.col("row.v_amount").alias("amount"), "n")
+            .where(is_positive("amount")))
 
 
 class TotalsStream:
@@ -81,13 +70,19 @@ class TotalsStream:
         # Unknown after a start; the serving table is then written afresh once.
         self.served_generation: int | None = None
 
-    def _run(self, stream: DataFrame, name: str, mode: str = "append", handler=None) -> None:
-        writer = stream.writeStream.option("checkpointLocation", f"{self.root}/{name}-progress").outputMode(mode)
-        if handler:
-            writer = writer.foreachBatch(handler)
-        else:
-            writer = writer.format("parquet").option("path", f"{self.root}/{name}")
-        writer.trigger(availableNow=True).start().awaitTermination()
+    def _run(self, stream: DataFrame, name: str, mode: str, handler) -> None:
+        (stream.writeStream.option("checkpointLocation", f"{self.root}/{name}-progress").outputMode(mode)
+         .foreachBatch(handler).trigger(availableNow=True).start().awaitTermination())
+
+    def _take_in(self, new_log: DataFrame, epoch: int) -> None:
+        """Feed the rows of newly committed versions to the survivors, one epoch at a time."""
+        # A run that stopped here may have begun to read its feed, which must stay as it is.
+        if not fsutil.exists(self.spark, f"{self.root}/feed/epoch={epoch}/_SUCCESS"):
+            self._feed(new_log, epoch)
+        feed = parquet_stream(self.spark, f"{self.root}/feed", "generation bigint, epoch int, " + ", ".join(
+            f"{f.name} {f.dataType.simpleString()}" for f in schemas.STORED_TRANSACTION.fields))
+        self._run(_survivors(feed), "changes", "update", lambda survivors, batch: _changes(survivors).write.mode("overwrite")
+                  .parquet(f"{self.root}/changes/batch={batch}"))
 
     def _feed(self, new_log: DataFrame, epoch: int) -> None:
         """Copy what can survive of the rows of newly committed versions."""
@@ -120,15 +115,8 @@ class TotalsStream:
         log = logs[0]
         for other in logs[1:]:
             log = log.unionByName(other)
-        self._run(log, "committed", handler=self._feed)
-
-        feed = parquet_stream(spark, f"{self.root}/feed", "generation bigint, epoch int, " + ", ".join(
-            f"{f.name} {f.dataType.simpleString()}" for f in schemas.STORED_TRANSACTION.fields))
-        candidates = feed.select("transaction_id", "generation", "load_version", "customer_id", "amount",
-                                 F.unix_micros("timestamp").alias("micros"), "merchant")
-        self._run(candidates.groupBy("transaction_id").transformWithState(Survivors(), CHANGE, "Append", "None"), "changes")
-
-        changes = parquet_stream(spark, f"{self.root}/changes", CHANGE)
+        self._run(log, "committed", "append", self._take_in)
+        changes = parquet_stream(spark, f"{self.root}/changes", f"{CHANGE}, batch int")
         sums = _sums(changes)
         served = self.serving is not None and self.served_generation is not None
         self._run(sums, "sums", "update", self._serve if served else lambda changed, epoch: changed.write.format("noop").mode("append").save())
@@ -145,9 +133,10 @@ class TotalsStream:
         """One row per transaction id of the current snapshot, read from the state store."""
         if not fsutil.exists(self.spark, f"{self.root}/changes-progress/state/0"):
             return self.spark.createDataFrame([], schemas.STORED_TRANSACTION)
-        state = (self.spark.read.format("statestore").option("stateVarName", "survivor").load(f"{self.root}/changes-progress")
-                 .select("key.transaction_id", "value.*").where(F.col("generation") == self.generation()))
-        return state.withColumn("timestamp", F.timestamp_micros("micros")).select(*schemas.STORED_FIELDS)
+        state = (self.spark.read.format("statestore").load(f"{self.root}/changes-progress")
+                 .select("key.*", F.inline(F.array("value"))).toDF("transaction_id", "survivor", "candidates"))
+        return (state.where(F.col("survivor.age") == -self.generation())
+                .select(*[c if c == "transaction_id" else F.col(f"survivor.v_{c}").alias(c) for c in schemas.STORED_FIELDS]))
 
     def totals(self) -> DataFrame:
         """The daily totals of the current snapshot, read from the state store."""
@@ -163,7 +152,6 @@ class TotalsStream:
 def _sums(changes: DataFrame) -> DataFrame:
     """The exact sum, and the number, of the surviving amounts per generation, customer and day."""
     amount = exact("amount")
-    return (changes.where(is_positive("amount"))
-            .groupBy("generation", "customer_id", utc_date(F.timestamp_micros("micros")).alias("transaction_date"))
+    return (changes.groupBy("generation", "customer_id", utc_date("timestamp").alias("transaction_date"))
             .agg(F.sum(F.when(F.col("n") > 0, amount).otherwise(-amount)).cast("double").alias("daily_total"),
                  F.sum("n").alias("n")))

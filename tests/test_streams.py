@@ -87,6 +87,38 @@ def test_log_stream_over_several_micro_batches(spark):
     check()
 
 
+def made_up_batch(spark, *rows):
+    """Made-up transactions: (id, customer, amount, hour of 2026-03-10)."""
+    return spark.createDataFrame([(i, c, a, dt.datetime(2026, 3, 10, h, tzinfo=dt.timezone.utc), "S") for i, c, a, h in rows],
+                                 schemas.TRANSACTION)
+
+
+def test_survivors_are_kept_by_a_built_in_aggregation(spark):
+    """A Python call for each id and each access to its state would take most of the time."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = VersionedTable(spark, f"{work}/table")
+    table.append(made_up_batch(spark, ("a", "C1", 5.0, 1)))
+    TotalsStream(table, f"{work}/stream").advance()
+    operators = spark.read.format("state-metadata").load(f"{work}/stream/changes-progress")
+    assert {r["operatorName"] for r in operators.collect()} == {"stateStoreSave"}
+
+
+def test_a_stop_between_feed_and_survivors_loses_nothing(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = VersionedTable(spark, f"{work}/table")
+    table.append(made_up_batch(spark, ("a", "C1", 5.0, 9), ("b", "C2", 3.0, 9)))
+    TotalsStream(table, f"{work}/stream").advance()
+    table.append(made_up_batch(spark, ("a", "C3", 4.0, 8)))
+    with monkeypatch.context() as stopped:
+        run = TotalsStream._run
+        stopped.setattr(TotalsStream, "_run", lambda self, stream, name, *rest: 1 / 0 if name == "changes" else run(self, stream, name, *rest))
+        with pytest.raises(Exception):
+            TotalsStream(table, f"{work}/stream").advance()
+    table.append(made_up_batch(spark, ("a", "C4", 2.0, 7), ("b", "C2", 9.0, 10)))
+    got = TotalsStream(table, f"{work}/stream").advance().totals()
+    assert {(r[0], r[2]) for r in got.collect()} == {("C4", 2.0), ("C2", 3.0)}
+
+
 def test_totals_are_served_after_each_step(spark):
     """A key whose only transaction moves away gets back what was served before."""
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
