@@ -28,13 +28,25 @@ from ledgerline.plans.versioned_table import VersionedTable
 from ledgerline.sources import landing
 
 SKIPPED, REFUSED, COMMITTED = "skipped", "refused", "committed"
+LINES_TOGETHER = 500_000
+
+
+def write_by_batch(rows: DataFrame, path: str) -> None:
+    """Write rows with a batch_id and line_no into a folder per batch, replacing each batch's earlier rows.
+
+    The lines of a batch are brought together first, in runs of :data:`LINES_TOGETHER`. So the
+    number of written files follows the data, however the batches are spread over the input.
+    """
+    run = F.floor(F.col("line_no") / LINES_TOGETHER)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartition(tasks, "batch_id", run).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:
     """Write bad lines (batch_id, line_no, verdict, line), replacing each batch's earlier rows,
     so quarantining a batch again (after a restart) does not repeat its lines."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+    write_by_batch(rows, path)
 
 
 def batch_statuses(lines: DataFrame, log: DataFrame, skip_done: bool, text_columns: Sequence[str] = ()) -> DataFrame:

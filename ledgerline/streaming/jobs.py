@@ -30,8 +30,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 def write_accepted(judged: DataFrame, path: str) -> None:
     """Good rows with their batch and line, replacing each batch's earlier rows."""
-    (landing.good_rows(judged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+    ingest_plan.write_by_batch(landing.good_rows(judged), path)
 
 
 def ingest_landing_stream(spark: SparkSession, lines_path: str, table: VersionedTable, root: str,

@@ -56,6 +56,17 @@ def test_landing_stream_file_by_file_with_restart(spark, duck, sf001):
     assert own.count() == own.select("source_file").distinct().count()
 
 
+def test_accepted_lines_get_few_files(spark):
+    """Lines of three made-up landing files, spread over eight tasks, are stored in one file each."""
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/accepted"
+    lines = spark.range(240).select((F.col("id") % 3).alias("batch_id"), F.col("id").cast("int").alias("line_no"),
+                                    F.lit("ok").alias("verdict"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.TRANSACTION.fields])
+    S.write_accepted(lines.repartition(8), path)
+    stored = S.read_partitioned(spark, path, schemas.ACCEPTED_ROW)
+    assert stored.count() == 240
+    assert stored.select(F.input_file_name()).distinct().count() == 3
+
+
 def test_log_stream_over_several_micro_batches(spark):
     """Versions are committed between stream runs, including an Overwrite and a replay."""
     utc = dt.timezone.utc
