@@ -3,9 +3,11 @@
 Three streams follow one another; each resumes from its own checkpoint:
 
 1. The table's audit log tells which versions were committed. Their rows are
-   copied to a feed, one candidate per transaction id.
-2. The state of a transaction id is its surviving row, and its candidates. Where a load
-   changes the survivor, the old row's amount is taken back and the new one's is added.
+   copied to a feed.
+2. The state of a transaction id is its least settled row and its least recent row; the
+   lesser of them survives. Rows are recent in the epoch that brings them. They come again
+   in the next one, as settled, so the settled row is always the survivor from before. Where
+   a load changes the survivor, the old row's amount is taken back and the new one's is added.
 3. These changes are summed per customer and day. Keys whose sum changed are
    upserted into the serving table.
 
@@ -35,19 +37,20 @@ CHANGE = "generation bigint, customer_id string, timestamp timestamp, amount dou
 
 
 def _survivors(feed: DataFrame) -> DataFrame:
-    """For each id of a micro-batch its surviving row, and its candidates with the epoch that brought them.
+    """For each id of a micro-batch the least of its ``settled`` rows and the least of those that were new when they came.
 
     Rows are structs that sort as the batch dedup does: newest generation first, then :data:`cleaning.SURVIVOR_ORDER`.
     """
     row = F.struct((-F.col("generation")).alias("age"), *cleaning.survivor_key(cleaning.SURVIVOR_ORDER))
-    return feed.groupBy("transaction_id").agg(F.min(row).alias("survivor"), F.collect_list(F.struct("epoch", row.alias("row"))).alias("candidates"))
+    return feed.groupBy("transaction_id").agg(F.min(F.when(F.col("settled"), row)).alias("settled"),
+                                              F.min(F.when(~F.col("settled"), row)).alias("recent"))
 
 
-def _changes(survivors: DataFrame) -> DataFrame:
-    """What the newest epoch changes: amounts of new survivors to add (``n`` is 1), of former ones to take back (-1)."""
-    newest = F.array_max(F.col("candidates.epoch"))
-    earlier = survivors.withColumn("newest", newest).withColumn("earlier", F.filter("candidates", lambda c: c["epoch"] < F.col("newest")))
-    moved = earlier.withColumn("former", F.array_min(F.col("earlier.row"))).where(~F.col("former").eqNullSafe(F.col("survivor")))
+def _changes(survivors: DataFrame, epoch: int) -> DataFrame:
+    """What ``epoch`` changes: amounts of new survivors to add (``n`` is 1), of former ones to take back (-1)."""
+    survivor = F.least("settled", "recent")
+    former = F.col("settled") if epoch > 0 else F.lit(None).cast(survivors.schema["settled"].dataType)
+    moved = survivors.select(former.alias("former"), survivor.alias("survivor")).where(~F.col("former").eqNullSafe(F.col("survivor")))
     signed = F.array(F.struct(F.col("former").alias("row"), F.lit(-1).alias("n")), F.struct(F.col("survivor").alias("row"), F.lit(1).alias("n")))
     # Sums of an older generation are not used any more.
     return (moved.select(F.col("survivor.age").alias("age"), F.inline(signed)).where(F.col("row.age") == F.col("age"))
@@ -79,20 +82,26 @@ class TotalsStream:
         # A run that stopped here may have begun to read its feed, which must stay as it is.
         if not fsutil.exists(self.spark, f"{self.root}/feed/epoch={epoch}/_SUCCESS"):
             self._feed(new_log, epoch)
-        feed = parquet_stream(self.spark, f"{self.root}/feed", "generation bigint, epoch int, " + ", ".join(
+        feed = parquet_stream(self.spark, f"{self.root}/feed", "generation bigint, settled boolean, " + ", ".join(
             f"{f.name} {f.dataType.simpleString()}" for f in schemas.STORED_TRANSACTION.fields))
-        self._run(_survivors(feed), "changes", "update", lambda survivors, batch: _changes(survivors).write.mode("overwrite")
+        self._run(_survivors(feed), "changes", "update", lambda survivors, batch: _changes(survivors, epoch).write.mode("overwrite")
                   .parquet(f"{self.root}/changes/batch={batch}"))
 
     def _feed(self, new_log: DataFrame, epoch: int) -> None:
-        """Copy what can survive of the rows of newly committed versions."""
+        """Copy what can survive of the rows of newly committed versions, and the recent rows of the epoch before, now settled."""
         shared_root(self.spark)
         bases = snapshot.version_bases(self.table.log()).select(
             F.col("version").alias("load_version"), F.col("base_version").alias("generation"))
         committed = bases.join(new_log.select(F.col("version").alias("load_version")), "load_version", "left_semi").checkpoint(eager=True)
         newest = committed.agg(F.max("generation")).first()[0]
         versions = broadcast_if_small(committed.where(F.col("generation") == newest))
-        rows = cleaning.dedup(self.table.stored_rows().join(versions, "load_version"))
+        # Nothing survived before epoch 0, so its rows are settled at once.
+        rows = self.table.stored_rows().join(versions, "load_version").withColumn("settled", F.lit(epoch == 0))
+        if epoch > 0:
+            rows = cleaning.dedup(rows)
+        if epoch > 1:
+            before = self.spark.read.schema(rows.schema).parquet(f"{self.root}/feed/epoch={epoch - 1}")
+            rows = rows.unionByName(before.where(~F.col("settled")).withColumn("settled", F.lit(True)))
         rows.write.mode("overwrite").parquet(f"{self.root}/feed/epoch={epoch}")
 
     def _serve(self, changed: DataFrame, epoch: int) -> None:
@@ -111,6 +120,8 @@ class TotalsStream:
         """Take in every version committed since the last call."""
         spark = self.spark
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+        # Counting the keys would look up each one again before it is written.
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
         logs = [parquet_stream(spark, path, schemas.LOAD_LOG, max_files) for path in self.table.log_paths()]
         log = logs[0]
         for other in logs[1:]:
@@ -134,7 +145,8 @@ class TotalsStream:
         if not fsutil.exists(self.spark, f"{self.root}/changes-progress/state/0"):
             return self.spark.createDataFrame([], schemas.STORED_TRANSACTION)
         state = (self.spark.read.format("statestore").load(f"{self.root}/changes-progress")
-                 .select("key.*", F.inline(F.array("value"))).toDF("transaction_id", "survivor", "candidates"))
+                 .select("key.*", F.inline(F.array("value"))).toDF("transaction_id", "settled", "recent")
+                 .select("transaction_id", F.least("settled", "recent").alias("survivor")))
         return (state.where(F.col("survivor.age") == -self.generation())
                 .select(*[c if c == "transaction_id" else F.col(f"survivor.v_{c}").alias(c) for c in schemas.STORED_FIELDS]))
 

@@ -114,6 +114,20 @@ def test_survivors_are_kept_by_a_built_in_aggregation(spark):
     assert {r["operatorName"] for r in operators.collect()} == {"stateStoreSave"}
 
 
+def test_an_id_that_comes_again_and_again_keeps_its_state_small(spark):
+    """Loads keep bringing one id, mostly with an earlier time than before, so its amount moves each time."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = VersionedTable(spark, f"{work}/table")
+    sizes = []
+    for customer, hour in [("C1", 20), ("C2", 18), ("C3", 19), ("C4", 17), ("C5", 17), ("C6", 16)]:
+        table.append(made_up_batch(spark, ("a", customer, 5.0, hour), (f"only-{customer}", customer, 1.0, 9)))
+        got = TotalsStream(table, f"{work}/stream").advance().totals()
+        assert sorted(got.collect()) == sorted(totals.daily_customer_totals(table.snapshot()).collect())
+        state = spark.read.format("statestore").load(f"{work}/stream/changes-progress").where("key.transaction_id = 'a'")
+        sizes.append(state.select(F.length(F.to_json("value"))).first()[0])
+    assert len(set(sizes[1:])) == 1
+
+
 def test_a_stop_between_feed_and_survivors_loses_nothing(spark, monkeypatch):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     table = VersionedTable(spark, f"{work}/table")
