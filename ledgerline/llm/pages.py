@@ -159,9 +159,10 @@ def page_blocks(html: str | None) -> list[tuple[int, str]]:
     return [(kind, " ".join(words)) for kind, words in parser.blocks]
 
 
-def repeated_words(streams: list[list[str]], run: int = REPEATED_WORDS) -> list[np.ndarray]:
+def repeated_words(streams: list[list[str]], run: int = REPEATED_WORDS, pages: list | None = None) -> list[np.ndarray]:
     """For each page's words, whether they lie in a run of ``run`` words that differing pages have too.
 
+    Pages differ if their words do, or their ``pages`` where the words are only a part of them.
     Each result has two rows: words that at least half of the pages (and three) share, and
     words that any two share. Builds the suffix array of all streams by prefix doubling, up to the order
     by the first ``run`` words: suffixes of equal rank share that many.
@@ -169,9 +170,9 @@ def repeated_words(streams: list[list[str]], run: int = REPEATED_WORDS) -> list[
     sizes = [len(s) for s in streams]
     codes: dict[str, int] = {}
     ranks = np.array([codes.setdefault(w, len(codes) + 1) for s in streams for w in s], dtype=np.int64)
-    # Pages with the same words are copies of one page, not a sign of boilerplate.
-    same: dict[tuple[str, ...], int] = {}
-    page = np.repeat([same.setdefault(tuple(s), i) for i, s in enumerate(streams)], sizes)
+    # Copies of one page are not a sign of boilerplate.
+    same: dict[tuple, int] = {}
+    page = np.repeat([same.setdefault(tuple(p), i) for i, p in enumerate(streams if pages is None else pages)], sizes)
     end = np.repeat(np.cumsum(sizes), sizes)
     place, length = np.arange(len(ranks)), 1
     while length < run:
@@ -232,7 +233,7 @@ def host_texts(pages: list[list[tuple[int, str]]], repeated: Iterable[int] = ())
     ``repeated`` has the hashes of runs that the host's pages elsewhere share with these.
     """
     outside = [outside_words(blocks) for blocks in pages]
-    covered = repeated_words([[w for block in blocks for w in block] for blocks in outside])
+    covered = repeated_words([[w for block in blocks for w in block] for blocks in outside], pages=pages)
     known = np.array(list(repeated), dtype=np.int64)
     texts = []
     for blocks, others, (common, shared) in zip(pages, outside, covered):
@@ -268,7 +269,8 @@ def _repeated_runs(parted: DataFrame) -> DataFrame:
             blocks = page_blocks(html)
             outside = outside_words(blocks)
             found = np.unique(run_hashes(outside))
-            page = int.from_bytes(blake2b(_as_bytes(outside), digest_size=8).digest(), "little", signed=True)
+            whole = "\n".join(text for _, text in blocks).encode("utf-8", "surrogatepass")
+            page = int.from_bytes(blake2b(whole, digest_size=8).digest(), "little", signed=True)
             needed = needs_repeats(blocks)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([host] * len(found), pa.string()), pa.array([part] * len(found), pa.int64()), pa.array(found),
