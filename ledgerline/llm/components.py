@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import keep
+from ledgerline.llm.tables import keep_small
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -30,15 +30,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is linked with, for all nodes that have edges.
 
-    ``edges`` has the integer columns ``u`` and ``v``; repeated edges and
-    loops change nothing. Every step only moves edges towards smaller nodes,
+    ``edges`` has the integer columns ``u`` and ``v`` and is read twice;
+    repeated edges and loops change nothing. Every step only moves edges towards smaller nodes,
     so the work stays in proportion to the edges, and their number of steps
     grows with the logarithm of the longest chain.
     """
-    edges = keep(edges.where("u <> v").select("u", "v").distinct())
+    rows = edges.count()
+    edges = keep_small(edges.where("u <> v").select("u", "v").distinct(), rows)
     state = None
     while True:
-        edges = keep(_small_star(_large_star(edges)))
+        edges = keep_small(_small_star(_large_star(edges)), rows)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             break

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.tables import keep, with_ids
+from ledgerline.llm.tables import keep, keep_small, with_ids
 from ledgerline.llm.words import ascii_lower, mix, shingle_sets, slices
 
 SHINGLE_WORDS = 5
@@ -192,21 +192,23 @@ def _per_tile(rows: DataFrame, work: Callable, percent: int, names: list[str]) -
             .mapInArrow(run, ", ".join(f"{c} bigint" for c in [*TILE, *names])))
 
 
-def _links_within_buckets(docs: DataFrame, firsts: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
-    """Links between documents that share a bucket but not yet a component."""
+def _links_within_buckets(docs: DataFrame, firsts: DataFrame, placed: DataFrame, n_placed: int,
+                          percent: int) -> DataFrame:
+    """Links between documents that share a bucket but not yet a component; ``placed`` has ``n_placed`` rows."""
     split = (placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"),
                                           F.count("*").alias("n"))
              .where("least < most and n > 2").select("bucket"))
     marks = firsts.select("doc_id", "n_shingles", "signature")
     tiled = _tiled(placed.join(split, "bucket", "left_semi"), F.lit(1), TILE_DOCS).join(marks, "doc_id")
-    close = keep(_per_tile(tiled.select(*TILE, "doc_id", "component", "n_shingles", "signature"), _close_documents,
-                           percent, ["doc_id", "component"]))
+    close = keep_small(_per_tile(tiled.select(*TILE, "doc_id", "component", "n_shingles", "signature"),
+                                 _close_documents, percent, ["doc_id", "component"]), n_placed)
     sets = _full_sets(docs, close.select(F.col("doc_id").alias("id")).distinct()).withColumnRenamed("id", "doc_id")
     # Full sets take far more room than signatures, so each tile is parted again by their sizes.
     apart = _tiled(close.select(F.xxhash64(*TILE).alias("bucket"), "doc_id", "component").join(marks, "doc_id"),
                    F.col("n_shingles"), TILE_SHINGLES)
-    return keep(_per_tile(apart.join(sets, "doc_id").select(*TILE, "doc_id", "component", "signature", "shingles"),
-                          _joining_links, percent, ["u", "v"]).select("u", "v").distinct())
+    return keep_small(_per_tile(
+        apart.join(sets, "doc_id").select(*TILE, "doc_id", "component", "signature", "shingles"),
+        _joining_links, percent, ["u", "v"]).select("u", "v").distinct(), n_placed)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -218,24 +220,26 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     alone. Rows that repeat a ``doc_id`` share its component.
     """
     all_sketches = keep(sketches(docs))
+    n_docs = all_sketches.count()
     filled = all_sketches.where("n_shingles > 0")
     # Documents with equal sets are one class, held by its smallest id.
-    classes = keep(filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first")))
-    firsts = keep(filled.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-                  .dropDuplicates(["doc_id"]))
+    classes = keep_small(filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first")), n_docs)
+    firsts = keep_small(filled.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+                        .dropDuplicates(["doc_id"]), n_docs)
     buckets = firsts.select("doc_id", F.explode("bands").alias("bucket"))
     centres = (buckets.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n"))
                .where("n > 1").select("bucket", "centre"))
-    shared = keep(buckets.join(centres, "bucket"))
+    shared = keep_small(buckets.join(centres, "bucket"), BANDS * n_docs)
+    n_shared = shared.count()
     links = _confirmed(docs, firsts, shared.where("doc_id <> centre")
                        .select(F.col("centre").alias("u"), F.col("doc_id").alias("v")), percent)
-    groups = keep(connected_components(links))
+    groups = keep_small(connected_components(links), n_docs)
 
-    placed = keep(shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    more = _links_within_buckets(docs, firsts, placed, percent)
+    placed = keep_small(shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")), n_shared)
+    more = _links_within_buckets(docs, firsts, placed, n_shared, percent)
     if not more.isEmpty():
-        groups = keep(connected_components(links.union(more)))
+        groups = keep_small(connected_components(links.union(more)), n_docs)
 
     labels = classes.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         "set_a", "set_b", F.col("n_shingles").alias("n"), F.coalesce("component", "first").alias("component"))

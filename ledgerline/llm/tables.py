@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from ledgerline.session import apply_runtime_settings, shared_root
 from ledgerline.sources.tables import spread_few_splits
 
+# Small rows, such as ids and links, that one file of an intermediate table may hold before more files are used.
+ROWS_PER_FILE = 50_000
+
 
 def read_table(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
     """The named columns of ``<folder>/<table>.parquet``."""
@@ -26,6 +29,17 @@ def keep(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def keep_small(df: DataFrame, rows: int) -> DataFrame:
+    """As ``keep``, for about ``rows`` small rows: in a few files for each core, however many partitions a shuffle made.
+
+    Every file costs its writer a few calls to the file system, and every
+    later step a task, so many nearly empty ones take more time and memory
+    than their rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return keep(df.coalesce(max(3 * cores, rows // ROWS_PER_FILE + 1)))
+
+
 def keyed_labels(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """``doc_id``, ``text`` and, where the sample of labels has one, ``label``; texts are not shuffled."""
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -139,6 +140,23 @@ def test_components_of_chains_and_stars(spark):
     assert connected_components(df.limit(0)).count() == 0
 
 
+def test_components_of_few_links_are_kept_in_few_files(spark):
+    names = {"spark.sql.shuffle.partitions": "97", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in names}
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    old = set(folder.glob("rdd-*"))
+    edges = spark.createDataFrame([(i, i + 1) for i in range(40)], "u bigint, v bigint")
+    try:
+        for name, value in names.items():
+            spark.conf.set(name, value)
+        assert {r.component for r in connected_components(edges).collect()} == {0}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    files = [len(list(step.glob("part-*"))) for step in set(folder.glob("rdd-*")) - old]
+    assert files and max(files) <= 3 * spark.sparkContext.defaultParallelism
+
+
 def test_links_of_a_tile_join_what_belongs_together():
     rng = np.random.default_rng(4)
     sets = [np.unique(rng.integers(0, 2**63, 20_000, dtype=np.uint64)) for _ in range(100)]  # long and unlike
